@@ -22,11 +22,13 @@ def write_sale_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> No
     """Store report lines partitioned by report month, sorted by yard and date in each file.
 
     Month partitions let date-range queries prune whole folders; sorting inside the files
-    keeps row-group statistics tight for yard and date filters.
+    keeps row-group statistics tight for yard and date filters. The ``rebalance`` hint
+    clusters rows by month but lets adaptive execution split a large month into several
+    tasks and merge small ones, so no month is written by a single task.
     """
     (
         with_report_month(lines.select(*LINE_COLUMNS))
-        .repartition(MONTH)
+        .hint("rebalance", MONTH)
         .sortWithinPartitions(MONTH, "saleyard", "report_date")
         .write.mode(mode)
         .partitionBy(MONTH)
@@ -41,7 +43,7 @@ def write_by_category(lines: DataFrame, path: str, mode: str = "overwrite") -> D
     characters; two categories may share a label, never an output.
     """
     rows = lines.where(F.col("category").isNotNull())
-    rows.repartition("category").write.mode(mode).partitionBy("category").parquet(path)
+    rows.hint("rebalance", "category").write.mode(mode).partitionBy("category").parquet(path)
     return rows.select("category").distinct().withColumn("label", category_label("category"))
 
 
