@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 # the file/group/record/unit separators, space, next line, no-break space, Ogham space,
 # the en quad to hair space block, line and paragraph separators, narrow no-break space,
 # medium mathematical space and ideographic space.
-WHITESPACE = (
-    "\\x{9}-\\x{d}\\x{1c}-\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
-    "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
+WHITESPACE_CHARS = "".join(
+    chr(c)
+    for c in [0x9, 0xA, 0xB, 0xC, 0xD, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 )
 
-_EDGES = f"^[{WHITESPACE}]+|[{WHITESPACE}]+$"
+# The same set as a Java regular-expression character class body.
+WHITESPACE = "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE_CHARS)
+
 _ONLY_WHITESPACE = f"^[{WHITESPACE}]*$"
 
 
@@ -27,8 +31,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove leading and trailing white space, Unicode white space included."""
-    return F.regexp_replace(_col(c), _EDGES, "")
+    """Remove leading and trailing white space, Unicode white space included.
+
+    ``btrim`` with an explicit character set is a plain scan from both ends, much cheaper
+    than a regular expression on every value.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

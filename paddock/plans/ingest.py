@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import parse
 from paddock.schema import LINE_COLUMNS, SALE_LINES
-from paddock.session import checkpoint_root, fresh_work_dir
+from paddock.session import fresh_work_dir
 from paddock.sources.inbox import read_inbox
 from paddock.sources.sinks import write_by_category, write_sale_lines
 from paddock.sources.tables import Warehouse
@@ -69,15 +69,15 @@ def ingest_files(
 
     Writes under ``out_dir``: ``quarantine`` (rejected files and reasons), ``price_lines``
     (the merged table, partitioned by report month) and ``by_category`` (one folder per full
-    category value). The raw contents are parsed once and staged with ``checkpoint()`` in
-    the session's checkpoint folder, which also cuts the lineage to the inbox. ``archive``
+    category value). The raw contents are parsed once and staged as a written table under
+    ``out_dir``, which also cuts the lineage to the inbox. ``archive``
     receives the processed paths only after the table write has committed. If no file
     yields a line nothing is written to the table and the stored lines are returned as
     they stand. Returns the stored table as written.
     """
     spark = files.sparkSession
-    checkpoint_root(spark)
-    staged = parse.stage_reports(files).checkpoint()
+    parse.stage_reports(files).write.mode("overwrite").parquet(f"{out_dir}/staged")
+    staged = spark.read.parquet(f"{out_dir}/staged")
     rejects = staged.where(F.col("reason").isNotNull()).select("path", "file_name", "reason")
     rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     lines = staged.where(F.col("reason").isNull())
