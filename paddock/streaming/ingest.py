@@ -41,21 +41,44 @@ def init_table(lines: DataFrame, table_path: str) -> None:
     write_sale_lines(lines.select(*LINE_COLUMNS).distinct(), table_path)
 
 
+# Most distinct report dates one batch may list for the stored-side scan filter; above it
+# the batch is scoped by month alone.
+MAX_BATCH_DATES = 10_000
+# Most distinct (yard, date) reports one batch may broadcast to narrow the stored rows;
+# above it the same semi join runs as a shuffle join.
+MAX_BROADCAST_REPORTS = 100_000
+
+
 def append_new_rows(batch_lines: DataFrame, table_path: str) -> None:
     """Append the batch's distinct rows that the stored table lacks.
 
-    Only the months present in the batch are read back (partition pruning on
-    ``report_month``); the month list is bounded by the files per batch.
+    A stored row can only equal a new row of the same report, so the stored side is
+    narrowed before the NULL-safe anti join on all 14 columns: the batch's months prune
+    ``report_month`` folders, its report dates reach the Parquet scan as a pushed filter
+    (files are sorted by yard and date, so row groups are skipped), and a semi join on the
+    batch's (yard, date) keys leaves only rows of reports delivered again. The stored table
+    is therefore never shuffled whole, however much history it holds. The date list is
+    bounded by the files per batch and checked; the key table is broadcast only under its
+    checked bound.
     """
     spark = batch_lines.sparkSession
     new = batch_lines.select(*LINE_COLUMNS).distinct()
-    months = [r[0] for r in new.select(F.trunc("report_date", "month")).distinct().collect()]
+    dates = [r[0] for r in new.select("report_date").distinct().limit(MAX_BATCH_DATES + 1).collect()]
+    known = [d for d in dates if d is not None]
     stored = spark.read.schema(STORED_LINES).parquet(table_path)
-    month_known = [m for m in months if m is not None]
-    scope = F.col(MONTH).isin(month_known) if month_known else F.lit(False)
-    if len(month_known) < len(months):
-        scope = scope | F.col(MONTH).isNull()
-    have = stored.where(scope).select(*LINE_COLUMNS)
+    if len(dates) <= MAX_BATCH_DATES:
+        months = sorted({d.replace(day=1) for d in known})
+        scope = F.col(MONTH).isin(months) & F.col("report_date").isin(known) if known else F.lit(False)
+        if len(known) < len(dates):
+            scope = scope | F.col(MONTH).isNull()
+        have = stored.where(scope)
+    else:
+        have = stored
+    keys = new.select(F.col("saleyard").alias("k_yard"), F.col("report_date").alias("k_date")).distinct()
+    if keys.limit(MAX_BROADCAST_REPORTS + 1).count() <= MAX_BROADCAST_REPORTS:
+        keys = F.broadcast(keys)
+    same_report = F.col("saleyard").eqNullSafe(F.col("k_yard")) & F.col("report_date").eqNullSafe(F.col("k_date"))
+    have = have.select(*LINE_COLUMNS).join(keys, same_report, "left_semi")
     cond = [new[c].eqNullSafe(have[c]) for c in LINE_COLUMNS]
     missing = new.join(have, cond, "left_anti")
     (
@@ -68,45 +91,59 @@ def append_new_rows(batch_lines: DataFrame, table_path: str) -> None:
     )
 
 
-def _process_batch(table_path: str, quarantine_path: str):
+def _process_batch(table_path: str, quarantine_path: str, staging_path: str):
     def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         files = batch.withColumnRenamed("modificationTime", "modified_at")
-        staged = parse.stage_reports(files).persist()
-        try:
-            rejects = staged.where(F.col("reason").isNotNull()).select("path", "file_name", "reason")
-            rejects.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-            append_new_rows(staged.where(F.col("reason").isNull()), table_path)
-        finally:
-            staged.unpersist()
+        # Parse once into a written table: the raw files are read a single time, and the
+        # later steps (rejects, date list, key check, append) restart from it, not from the
+        # inbox, if a task or executor is lost. A replayed batch rewrites it first.
+        parse.stage_reports(files).write.mode("overwrite").parquet(staging_path)
+        staged = spark.read.parquet(staging_path)
+        rejects = staged.where(F.col("reason").isNotNull()).select("path", "file_name", "reason")
+        rejects.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        append_new_rows(staged.where(F.col("reason").isNull()), table_path)
 
     return run
 
 
 def ingest_stream(
     spark: SparkSession,
-    inbox_glob: str,
+    inbox_dir: str,
     table_path: str,
     checkpoint_path: str,
     quarantine_path: str,
     archive_dir: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    staging_path: str | None = None,
 ) -> StreamingQuery:
-    """Start the incremental ingest of ``inbox_glob`` (for example ``<inbox>/*``).
+    """Start the incremental ingest of every ``.csv`` file under ``inbox_dir``.
+
+    Files are found recursively from the one inbox folder, so each delivery may land in its
+    own subfolder; with ``archive_dir`` processed files leave the inbox, which keeps the
+    listing done on every trigger as small as the backlog.
 
     ``table_path`` must already hold the stored table (see :func:`init_table`). With
     ``archive_dir`` the file source moves processed files there once their batch has
     committed. ``max_files_per_trigger`` bounds each batch; ``available_now`` processes what
-    is there and stops, otherwise the query keeps running.
+    is there and stops, otherwise the query keeps running. ``staging_path`` holds each
+    micro-batch's parsed rows while it is processed (default: ``<checkpoint_path>-staged``).
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.csv")
+    staging_path = staging_path or f"{checkpoint_path.rstrip('/')}-staged"
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     writer = (
-        reader.load(inbox_glob)
-        .writeStream.foreachBatch(_process_batch(table_path, quarantine_path))
+        reader.load(inbox_dir)
+        .writeStream.foreachBatch(_process_batch(table_path, quarantine_path, staging_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
