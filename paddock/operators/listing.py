@@ -29,8 +29,9 @@ LISTING_COLUMNS = ("run_id", "yard_pos", "saleyard", "date_pos", "raw_date", "re
 def clean_listing(listing: DataFrame) -> DataFrame:
     """Trimmed names and labels; empty and repeated labels removed per yard; labels parsed.
 
-    A yard name seen at several positions of one run keeps its lowest position. Unparseable
-    labels stay, with a NULL date, because the walk still sees them.
+    A yard name seen at several positions of one run keeps its lowest position; a label seen
+    several times (copies of a row included) keeps its first position. Unparseable labels
+    stay, with a NULL date, because the walk still sees them.
     """
     trimmed = listing.select(
         "run_id",
@@ -39,14 +40,14 @@ def clean_listing(listing: DataFrame) -> DataFrame:
         "date_pos",
         strip_text("raw_date").alias("raw_date"),
     ).where(F.col("saleyard") != "")
-    # Both windows partition by (run, yard name) first, so the second reuses its shuffle.
+    # The window and the aggregate both cluster on (run, yard name): the aggregate reuses
+    # the window's shuffle and combines repeated labels map-side.
     by_name = Window.partitionBy("run_id", "saleyard")
-    by_label = Window.partitionBy("run_id", "saleyard", "yard_pos", "raw_date")
     return (
         trimmed.withColumn("_first_pos", F.min("yard_pos").over(by_name))
         .where((F.col("yard_pos") == F.col("_first_pos")) & (F.col("raw_date") != ""))
-        .withColumn("_first_seen", F.min("date_pos").over(by_label))
-        .where(F.col("date_pos") == F.col("_first_seen"))
+        .groupBy("run_id", "saleyard", "yard_pos", "raw_date")
+        .agg(F.min("date_pos").alias("date_pos"))
         .select(*LISTING_COLUMNS[:-1], parse_label_date("raw_date").alias("report_date"))
     )
 
