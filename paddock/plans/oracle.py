@@ -486,6 +486,55 @@ SELECT DISTINCT * FROM (
 """
 
 
+PRICE_MOVEMENT = f"""
+WITH {DASHBOARD_CTES},
+sales AS (
+  SELECT saleyard, category, weight_range, report_date, {SUMS}
+  FROM norm WHERE report_date IS NOT NULL
+  GROUP BY saleyard, category, weight_range, report_date
+),
+priced AS (
+  SELECT saleyard, category, weight_range, report_date, h AS heads, CAST(dl / h AS DOUBLE) AS av_per_head
+  FROM sales WHERE h <> 0
+)
+SELECT *, lag(report_date) OVER w AS prev_date, lag(av_per_head) OVER w AS prev_av_per_head,
+       av_per_head - lag(av_per_head) OVER w AS change,
+       CASE WHEN lag(av_per_head) OVER w <> 0
+            THEN (av_per_head - lag(av_per_head) OVER w) / lag(av_per_head) OVER w * 100 END AS change_pct
+FROM priced
+WINDOW w AS (PARTITION BY saleyard, category, weight_range ORDER BY report_date)
+"""
+
+LATE_REPORTS = f"""
+SELECT saleyard, count(*) AS files, count(*) FILTER (WHERE lag_days > 7) AS late_files,
+       CAST(count(*) FILTER (WHERE lag_days > 7) AS DOUBLE) / count(*) AS late_share,
+       max(lag_days) AS max_lag_days, avg(lag_days) AS mean_lag_days
+FROM ({REPORT_DELIVERY_LAG}) delivery
+GROUP BY saleyard
+"""
+
+MISSING_SALE_DATES = f"""
+WITH {DASHBOARD_CTES},
+reports AS (SELECT DISTINCT saleyard, report_date FROM norm WHERE report_date IS NOT NULL),
+per_yard AS (SELECT saleyard, count(*) AS yard_sales FROM reports GROUP BY saleyard),
+per_day AS (
+  SELECT saleyard, isodow(report_date) AS dow, count(*) AS sales,
+         min(report_date) AS first_sale, max(report_date) AS last_sale
+  FROM reports GROUP BY saleyard, isodow(report_date)
+),
+regular AS (
+  SELECT p.* FROM per_day p JOIN per_yard y USING (saleyard)
+  WHERE p.sales >= 2 AND p.sales >= y.yard_sales * 0.25
+),
+expected AS (
+  SELECT saleyard, CAST(unnest(generate_series(first_sale, last_sale, INTERVAL 7 DAY)) AS DATE) AS expected_date
+  FROM regular
+)
+SELECT e.saleyard, dayname(e.expected_date) AS weekday, e.expected_date
+FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM reports r WHERE r.saleyard = e.saleyard AND r.report_date = e.expected_date)
+"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job whose result SQL can state."""
     return {
@@ -523,4 +572,7 @@ def oracle_queries() -> dict[str, str]:
         "redelivered_files": REDELIVERED_FILES,
         "ingest_reports": INGEST_REPORTS,
         "ingest_reports_stream": INGEST_REPORTS,
+        "price_movement": PRICE_MOVEMENT,
+        "late_reports": LATE_REPORTS,
+        "missing_sale_dates": MISSING_SALE_DATES,
     }

@@ -70,12 +70,33 @@ def normalize_rows(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
+def _close(a, b) -> bool:
+    """Equal, floats to a relative 1e-9 (sums added in another order differ in the last bits)."""
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _exact(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_exact(x) for x in v)
+    return v if isinstance(v, float) else _norm(v)
+
+
+def sorted_rows(rows) -> list[tuple]:
+    """Rows ordered by their rounded values, keeping exact floats for comparison."""
+    keyed = [(tuple(_norm(v) for v in r), tuple(_exact(v) for v in r)) for r in rows]
+    return [exact for _, exact in sorted(keyed, key=lambda kv: _key(kv[0]))]
+
+
 def assert_same_rows(spark_df, sql: str, data_dir: str) -> None:
     """The Spark result equals the SQL result as a multiset of rows, with the same columns."""
     rel = duck(data_dir).sql(sql)
-    expected = normalize_rows(rel.fetchall())
+    expected = sorted_rows(rel.fetchall())
     assert list(spark_df.columns) == list(rel.columns)
-    actual = normalize_rows(spark_df.collect())
+    actual = sorted_rows(spark_df.collect())
     assert len(actual) == len(expected)
-    mismatches = [(a, e) for a, e in zip(actual, expected) if a != e]
+    mismatches = [(a, e) for a, e in zip(actual, expected) if not _close(a, e)]
     assert not mismatches, mismatches[:3]

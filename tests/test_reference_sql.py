@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from paddock.plans import acquisition, audit, dashboard, ingest
+from paddock.plans import acquisition, audit, dashboard, ingest, market
 from paddock.plans.oracle import oracle_queries
 from tests.conftest import assert_same_rows
 
@@ -43,6 +43,9 @@ JOBS = {
     "report_delivery_lag": ingest.report_delivery_lag,
     "redelivered_files": ingest.redelivered_files,
     "ingest_reports": ingest.ingest_reports,
+    "price_movement": market.price_movement,
+    "late_reports": market.late_reports,
+    "missing_sale_dates": market.missing_sale_dates,
 }
 
 SQL = oracle_queries()
