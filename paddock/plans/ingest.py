@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paddock.operators import parse
 from paddock.schema import LINE_COLUMNS, SALE_LINES
 from paddock.session import fresh_work_dir
-from paddock.sources.inbox import read_inbox
+from paddock.sources.inbox import move_files, read_inbox
 from paddock.sources.sinks import write_by_category, write_sale_lines
 from paddock.sources.tables import Warehouse
 
@@ -100,26 +100,6 @@ def ingest_reports(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return ingest_files(wh.report_files(), wh.price_lines(), out_dir or fresh_work_dir(spark, "ingest"))
 
 
-def move_files(spark: SparkSession, paths: DataFrame, source_root: str, archive_root: str) -> None:
-    """Move each listed file from under ``source_root`` to the same place under ``archive_root``.
-
-    Moves are file-system metadata operations through Hadoop's FileSystem API, streamed
-    partition by partition from the path listing.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path
-    src_root = hpath(source_root)
-    fs = src_root.getFileSystem(conf)
-    root = fs.makeQualified(src_root).toString().rstrip("/")
-    for row in paths.toLocalIterator():
-        src = fs.makeQualified(hpath(row["path"]))
-        rel = src.toString()[len(root) :].lstrip("/")
-        dst = hpath(f"{archive_root.rstrip('/')}/{rel}")
-        fs.mkdirs(dst.getParent())
-        fs.rename(src, dst)
-
-
 def ingest_inbox(
     spark: SparkSession,
     inbox_dir: str,
@@ -132,5 +112,5 @@ def ingest_inbox(
     after the table commits, move the processed files to ``archive_dir``."""
     files = read_inbox(spark, inbox_dir)
     stored = spark.read.schema(SALE_LINES).parquet(stored_path) if stored_path else spark.createDataFrame([], SALE_LINES)
-    archive = (lambda paths: move_files(spark, paths, inbox_dir, archive_dir)) if archive_dir else None
+    archive = (lambda paths: move_files(paths, inbox_dir, archive_dir)) if archive_dir else None
     return ingest_files(files, stored, out_dir, archive)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +28,37 @@ def scan_inbox(files: DataFrame) -> DataFrame:
     """Keep the files ingestion takes: names ending ``.csv`` (case counts), not ``combined*``."""
     name = file_name_of_path("path")
     return files.where(name.endswith(".csv") & ~name.startswith("combined"))
+
+
+def file_uri(path: str) -> str:
+    """A URI that names ``path`` on any file system: Spark's ``file:/x`` and bare local
+    paths become ``file:///x``; paths with a scheme (``hdfs://``, ``s3://``) are kept."""
+    if "://" in path:
+        return path
+    return "file://" + os.path.abspath(path.removeprefix("file:"))
+
+
+def move_files(paths: DataFrame, source_root: str, archive_root: str) -> None:
+    """Move each listed file (column ``path``) from under ``source_root`` to the same place
+    under ``archive_root``.
+
+    The moves run on the executors, partition by partition, each opening the file system
+    from the path's URI, so archiving many files neither loops on the driver nor collects the
+    listing there.
+    """
+    src_root = file_uri(source_root).rstrip("/")
+    dst_root = file_uri(archive_root).rstrip("/")
+
+    def move_partition(rows):
+        from pyarrow import fs
+
+        for row in rows:
+            src = file_uri(row["path"])
+            if not src.startswith(src_root + "/"):
+                raise ValueError(f"{src} is not under {src_root}")
+            filesystem, src_path = fs.FileSystem.from_uri(src)
+            _, dst_path = fs.FileSystem.from_uri(dst_root + src[len(src_root) :])
+            filesystem.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
+            filesystem.move(src_path, dst_path)
+
+    paths.select("path").foreachPartition(move_partition)
