@@ -207,15 +207,17 @@ def export_detail(lines: DataFrame, view: DashboardView, all_filters: bool = Fal
 
 
 def write_export(summary: DataFrame, detail: DataFrame, out_dir: str) -> None:
-    """Write the summary, the detail rows and the detail split by full category value."""
+    """Write the summary, the detail rows and the detail split by full category value.
+
+    The detail is computed once and written; the per-category split and its labels are read
+    from that written table, so they neither recompute the selection nor depend on cached
+    blocks that a lost executor would take with it.
+    """
     summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
-    detail = detail.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        detail.write.mode("overwrite").parquet(f"{out_dir}/detail")
-        labels = write_by_category(detail, f"{out_dir}/by_category")
-        labels.write.mode("overwrite").parquet(f"{out_dir}/category_labels")
-    finally:
-        detail.unpersist()
+    detail.write.mode("overwrite").parquet(f"{out_dir}/detail")
+    written = detail.sparkSession.read.parquet(f"{out_dir}/detail")
+    labels = write_by_category(written, f"{out_dir}/by_category")
+    labels.write.mode("overwrite").parquet(f"{out_dir}/category_labels")
 
 
 def export_report(
