@@ -424,7 +424,7 @@ stops AS (
   FROM afters
 ),
 bodies AS (SELECT *, CASE WHEN stop > 0 THEN after[1:stop - 1] ELSE after END AS body FROM stops),
-judged AS (
+checked AS (
   SELECT *, CASE
     WHEN length(file_name) <= 15 THEN 'short_name'
     WHEN report_date IS NULL THEN 'bad_date'
@@ -437,7 +437,7 @@ judged AS (
 ),
 body_rows AS (
   SELECT path, saleyard, report_date, header, hl, unnest(body) AS line, generate_subscripts(body, 1) AS i
-  FROM judged WHERE reason IS NULL
+  FROM checked WHERE reason IS NULL
 ),
 parsed AS (
   SELECT path, CAST(hl + i AS INTEGER) AS line_no, saleyard, report_date,
@@ -449,7 +449,7 @@ parsed AS (
 
 PARSE_REPORTS = f"WITH {PARSE_CTES} SELECT * FROM parsed"
 
-REJECT_REPORTS = f"WITH {PARSE_CTES} SELECT path, file_name, reason FROM judged WHERE reason IS NOT NULL"
+REJECT_REPORTS = f"WITH {PARSE_CTES} SELECT path, file_name, reason FROM checked WHERE reason IS NOT NULL"
 
 REPORT_PARSE_PROFILE = f"""
 WITH {PARSE_CTES}
@@ -460,14 +460,14 @@ SELECT path, hl AS header_line, header, CAST(len(body) AS INTEGER) AS body_lines
   CAST(len(list_filter(body, lambda x: len(string_split({_trim('x')}, ',')) > len(header))) AS INTEGER) AS cut_long,
   list_filter({_KNOWN_LIST}, lambda n: NOT list_contains(header, n)) AS missing,
   list_filter(header, lambda f: NOT list_contains({_KNOWN_LIST}, f)) AS extra
-FROM judged WHERE reason IS NULL OR reason = 'no_rows'
+FROM checked WHERE reason IS NULL OR reason = 'no_rows'
 """
 
 REPORT_DELIVERY_LAG = f"""
 WITH {PARSE_CTES}
 SELECT path, saleyard, report_date, CAST(timezone('UTC', modified_at) AS DATE) AS landed_on,
        CAST(CAST(timezone('UTC', modified_at) AS DATE) - report_date AS INTEGER) AS lag_days
-FROM judged WHERE reason IS NULL
+FROM checked WHERE reason IS NULL
 """
 
 REDELIVERED_FILES = """
