@@ -8,10 +8,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins and coalesces
-# shuffle partitions at run time, and splits skewed join partitions.
+# shuffle partitions at run time, and splits skewed join partitions. Shuffles start from
+# many partitions and are coalesced to about 128 MB each, so the same settings serve a
+# small test folder and a table of many terabytes; dates are read and written in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
