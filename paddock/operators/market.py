@@ -1,5 +1,6 @@
 """Market direction and report completeness: price movement between consecutive sales,
-reports that arrive late, and regular sale dates with no stored report."""
+each category's share of a yard's weekly heads, weekly price spread, reports that arrive
+late, and regular sale dates with no stored report."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.dates import week_start
 from paddock.operators.metrics import metrics_from_sums, partial_sums
 
 MOVEMENT_KEYS = ("saleyard", "category", "weight_range")
@@ -93,3 +95,53 @@ def missing_sale_dates(lines: DataFrame, min_share: float = REGULAR_DAY_SHARE) -
         reports.withColumnRenamed("report_date", "expected_date"), ["saleyard", "expected_date"], "left_anti"
     )
     return missing.select("saleyard", F.date_format("expected_date", "EEEE").alias("weekday"), "expected_date")
+
+
+def category_mix(lines: DataFrame) -> DataFrame:
+    """Per yard and Monday-start week, each category's heads and its share of the yard's
+    heads that week (NULL when the week has no heads).
+
+    Heads are summed per (yard, week, category) first, a partial aggregate; the weekly
+    total is a window over those few rows per yard and week, not over lines.
+    """
+    per_category = (
+        lines.where(F.col("report_date").isNotNull())
+        .groupBy("saleyard", week_start("report_date").alias("week"), "category")
+        .agg(F.coalesce(F.sum("head_count"), F.lit(0.0)).alias("heads"))
+    )
+    week_total = F.sum("heads").over(Window.partitionBy("saleyard", "week"))
+    return per_category.withColumn("share", F.when(week_total != 0, F.col("heads") / week_total))
+
+
+def price_spread(lines: DataFrame, by: Sequence[str] = ("weight_range",)) -> DataFrame:
+    """Per Monday-start week and group: the lowest minimum and highest maximum dollars per
+    head, and the head-weighted minimum, average and maximum.
+
+    Head-weighted values follow the dashboard's rule: a term with a missing price is
+    skipped but its heads stay in the denominator. Weeks whose groups have no heads are
+    left out. One partial aggregate.
+    """
+    h = F.col("head_count")
+    sums = (
+        lines.where(F.col("report_date").isNotNull())
+        .groupBy(week_start("report_date").alias("week"), *by)
+        .agg(
+            F.coalesce(F.sum(h), F.lit(0.0)).alias("heads"),
+            F.min("min_per_head").alias("low_per_head"),
+            F.max("max_per_head").alias("high_per_head"),
+            F.coalesce(F.sum(F.col("min_per_head") * h), F.lit(0.0)).alias("_min_sum"),
+            F.coalesce(F.sum(F.col("avg_per_head") * h), F.lit(0.0)).alias("_avg_sum"),
+            F.coalesce(F.sum(F.col("max_per_head") * h), F.lit(0.0)).alias("_max_sum"),
+        )
+        .where(F.col("heads") != 0)
+    )
+    return sums.select(
+        "week",
+        *by,
+        "heads",
+        "low_per_head",
+        "high_per_head",
+        (F.col("_min_sum") / F.col("heads")).alias("av_min_per_head"),
+        (F.col("_avg_sum") / F.col("heads")).alias("av_per_head"),
+        (F.col("_max_sum") / F.col("heads")).alias("av_max_per_head"),
+    )

@@ -27,3 +27,15 @@ def missing_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular weekly sale dates of each yard that have no stored report, to steer fetching."""
     lines = selection.normalize_lines(Warehouse(spark, data_dir).price_lines())
     return market.missing_sale_dates(lines)
+
+
+def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per yard and week, each category's share of the heads sold, over the normalized lines."""
+    lines = selection.normalize_lines(Warehouse(spark, data_dir).price_lines())
+    return market.category_mix(lines)
+
+
+def price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and weight range, the low, high and head-weighted dollars per head."""
+    lines = selection.normalize_lines(Warehouse(spark, data_dir).price_lines())
+    return market.price_spread(lines)

@@ -535,6 +535,36 @@ FROM expected e
 WHERE NOT EXISTS (SELECT 1 FROM reports r WHERE r.saleyard = e.saleyard AND r.report_date = e.expected_date)
 """
 
+CATEGORY_MIX = f"""
+WITH {DASHBOARD_CTES},
+per_category AS (
+  SELECT saleyard, CAST(date_trunc('week', report_date) AS DATE) AS week, category,
+         coalesce(sum(head_count), 0) AS heads
+  FROM norm WHERE report_date IS NOT NULL
+  GROUP BY saleyard, date_trunc('week', report_date), category
+)
+SELECT *, CASE WHEN sum(heads) OVER (PARTITION BY saleyard, week) <> 0
+               THEN heads / sum(heads) OVER (PARTITION BY saleyard, week) END AS share
+FROM per_category
+"""
+
+PRICE_SPREAD = f"""
+WITH {DASHBOARD_CTES},
+sums AS (
+  SELECT CAST(date_trunc('week', report_date) AS DATE) AS week, weight_range,
+         coalesce(sum(head_count), 0) AS heads,
+         min(min_per_head) AS low_per_head, max(max_per_head) AS high_per_head,
+         coalesce(sum(min_per_head * head_count), 0) AS mn,
+         coalesce(sum(avg_per_head * head_count), 0) AS av,
+         coalesce(sum(max_per_head * head_count), 0) AS mx
+  FROM norm WHERE report_date IS NOT NULL
+  GROUP BY date_trunc('week', report_date), weight_range
+)
+SELECT week, weight_range, heads, low_per_head, high_per_head,
+       mn / heads AS av_min_per_head, av / heads AS av_per_head, mx / heads AS av_max_per_head
+FROM sums WHERE heads <> 0
+"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job whose result SQL can state."""
     return {
@@ -575,4 +605,6 @@ def oracle_queries() -> dict[str, str]:
         "price_movement": PRICE_MOVEMENT,
         "late_reports": LATE_REPORTS,
         "missing_sale_dates": MISSING_SALE_DATES,
+        "category_mix": CATEGORY_MIX,
+        "price_spread": PRICE_SPREAD,
     }

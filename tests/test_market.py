@@ -54,3 +54,40 @@ def test_missing_sale_dates(spark):
     rows += [line("Roma", D(2025, 4, 2), "Cows", "400+", 1.0, 1.0, 1.0), line("Roma", None, "Cows", None, 1.0, 1.0, 1.0)]
     got = [tuple(r) for r in market.missing_sale_dates(spark.createDataFrame(rows, SALE_LINES)).collect()]
     assert got == [("Dubbo", "Tuesday", D(2025, 4, 15))]
+
+
+def spread_line(day, weight, heads, low, avg, high):
+    return ("Dubbo", day, "Cows", weight, "N", heads, None, None, None, None, None, low, high, avg)
+
+
+def test_category_mix(spark):
+    rows = [
+        line("Dubbo", D(2025, 4, 7), "Cows", "400+", 30.0, 1.0, 1.0),
+        line("Dubbo", D(2025, 4, 9), "Cows", "400+", 10.0, 1.0, 1.0),  # same Monday-start week
+        line("Dubbo", D(2025, 4, 9), "Steers", "400+", 60.0, 1.0, 1.0),
+        line("Dubbo", D(2025, 4, 9), "Heifers", "400+", None, 1.0, 1.0),  # no heads
+        line("Roma", D(2025, 4, 8), "Cows", "400+", 0.0, 1.0, 1.0),  # a week with no heads
+        line("Roma", None, "Cows", "400+", 5.0, 1.0, 1.0),  # no date: no week
+    ]
+    got = sorted(tuple(r) for r in market.category_mix(spark.createDataFrame(rows, SALE_LINES)).collect())
+    week = D(2025, 4, 7)
+    assert got == [
+        ("Dubbo", week, "Cows", 40.0, 0.4),
+        ("Dubbo", week, "Heifers", 0.0, 0.0),
+        ("Dubbo", week, "Steers", 60.0, 0.6),
+        ("Roma", week, "Cows", 0.0, None),
+    ]
+
+
+def test_price_spread(spark):
+    week = D(2025, 4, 7)
+    rows = [
+        spread_line(D(2025, 4, 7), "400+", 10.0, 900.0, 1000.0, 1100.0),
+        spread_line(D(2025, 4, 10), "400+", 30.0, 1100.0, 1200.0, 1500.0),
+        spread_line(D(2025, 4, 10), "400+", 10.0, None, None, None),  # heads without prices
+        spread_line(D(2025, 4, 8), "80-200", 0.0, 500.0, 600.0, 700.0),  # no heads: left out
+    ]
+    got = [tuple(r) for r in market.price_spread(spark.createDataFrame(rows, SALE_LINES)).collect()]
+    assert got == [
+        (week, "400+", 50.0, 900.0, 1500.0, (9000 + 33000) / 50, (10000 + 36000) / 50, (11000 + 45000) / 50)
+    ]

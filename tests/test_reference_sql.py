@@ -46,6 +46,8 @@ JOBS = {
     "price_movement": market.price_movement,
     "late_reports": market.late_reports,
     "missing_sale_dates": market.missing_sale_dates,
+    "category_mix": market.category_mix,
+    "price_spread": market.price_spread,
 }
 
 SQL = oracle_queries()
