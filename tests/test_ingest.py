@@ -108,6 +108,13 @@ def test_short_long_and_unknown_fields(spark):
     assert {(r["saleyard"], r["report_date"]) for r in got} == {("Roma", dt.date(2025, 4, 7))}
 
 
+def test_quotes_are_not_honoured(spark):
+    # A quoted thousands separator splits the field, so later fields shift by one.
+    text = b'Category,Head Count,Avg $/Head\nCows,"1,400",950\n'
+    df = spark.createDataFrame([file_row("in/Roma_07-04-2025.csv", text)], REPORT_FILES)
+    (got,) = parse.parse_reports(df).collect()
+    assert (got["category"], got["head_count"], got["avg_per_head"]) == ("Cows", None, None)
+
 def test_skip_reasons_and_catalog(spark):
     good = "Category,Head Count\nCows,3\n".encode()
     files = [
