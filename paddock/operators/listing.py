@@ -138,3 +138,13 @@ def plan_fetches_carry_over(listing: DataFrame, ledger: DataFrame, cutoff: dt.da
     the last date saved for an earlier yard of the run (every pending fetch counts as saved)."""
     pending = pending_reports(walk_yards(clean_listing(listing), cutoff), ledger)
     return skip_carried_over(pending).select(*LISTING_COLUMNS)
+
+
+def fetch_backlog(pending: DataFrame) -> DataFrame:
+    """Per listing run and yard: pending fetches and the oldest and newest pending report
+    date, to size a fetch run. One partial aggregate over the pending rows."""
+    return pending.groupBy("run_id", "yard_pos", "saleyard").agg(
+        F.count("*").alias("pending"),
+        F.min("report_date").alias("oldest_date"),
+        F.max("report_date").alias("newest_date"),
+    )

@@ -91,3 +91,9 @@ def unloaded_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger reports with no stored line."""
     wh = Warehouse(spark, data_dir)
     return landing.unloaded_downloads(wh.fetch_ledger(), wh.price_lines())
+
+
+def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing run and yard, how many reports the fetch plan has pending and their date span."""
+    wh = Warehouse(spark, data_dir)
+    return listing.fetch_backlog(listing.plan_fetches(wh.site_listing(), wh.fetch_ledger()))

@@ -565,6 +565,13 @@ SELECT week, weight_range, heads, low_per_head, high_per_head,
 FROM sums WHERE heads <> 0
 """
 
+FETCH_BACKLOG = f"""
+WITH {CLEAN_LISTING_CTES}
+SELECT run_id, yard_pos, saleyard, count(*) AS pending,
+       min(report_date) AS oldest_date, max(report_date) AS newest_date
+FROM pending GROUP BY run_id, yard_pos, saleyard
+"""
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job whose result SQL can state."""
     return {
@@ -607,4 +614,5 @@ def oracle_queries() -> dict[str, str]:
         "missing_sale_dates": MISSING_SALE_DATES,
         "category_mix": CATEGORY_MIX,
         "price_spread": PRICE_SPREAD,
+        "fetch_backlog": FETCH_BACKLOG,
     }

@@ -48,6 +48,7 @@ JOBS = {
     "missing_sale_dates": market.missing_sale_dates,
     "category_mix": market.category_mix,
     "price_spread": market.price_spread,
+    "fetch_backlog": acquisition.fetch_backlog,
 }
 
 SQL = oracle_queries()
