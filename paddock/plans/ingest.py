@@ -18,6 +18,7 @@ from paddock.session import fresh_work_dir
 from paddock.sources.inbox import move_files, read_inbox
 from paddock.sources.sinks import write_by_category, write_sale_lines
 from paddock.sources.tables import Warehouse
+from paddock.streaming.ingest import append_new_rows
 
 
 def inbox_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +115,35 @@ def ingest_inbox(
     stored = spark.read.schema(SALE_LINES).parquet(stored_path) if stored_path else spark.createDataFrame([], SALE_LINES)
     archive = (lambda paths: move_files(paths, inbox_dir, archive_dir)) if archive_dir else None
     return ingest_files(files, stored, out_dir, archive)
+
+
+def append_inbox(
+    spark: SparkSession,
+    inbox_dir: str,
+    table_path: str,
+    work_dir: str,
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Batch-ingest an inbox folder into a stored table this library wrote, appending only
+    the rows it lacks.
+
+    The full merge of :func:`ingest_inbox` rewrites and de-duplicates the whole table, a
+    shuffle of all history on every run. A table written by :func:`write_sale_lines` or
+    ``init_table`` already holds one copy of each row, so here the inbox is parsed once into
+    ``work_dir`` (rejects to ``work_dir/quarantine``) and only the missing rows are appended,
+    with the same narrowed anti join as the incremental stream: the stored side is read
+    only for the reports the inbox touches. Files move to ``archive_dir`` after the append
+    commits. Returns the stored table.
+    """
+    files = read_inbox(spark, inbox_dir)
+    parse.stage_reports(files).write.mode("overwrite").parquet(f"{work_dir}/staged")
+    staged = spark.read.parquet(f"{work_dir}/staged")
+    staged.where(F.col("reason").isNotNull()).select("path", "file_name", "reason").write.mode("overwrite").parquet(
+        f"{work_dir}/quarantine"
+    )
+    lines = staged.where(F.col("reason").isNull())
+    if not lines.isEmpty():
+        append_new_rows(lines, table_path)
+        if archive_dir:
+            move_files(lines.select("path").distinct(), inbox_dir, archive_dir)
+    return spark.read.parquet(table_path).select(*LINE_COLUMNS)

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators import parse
-from paddock.plans.ingest import ingest_inbox, merge_lines
+from paddock.plans.ingest import append_inbox, ingest_inbox, merge_lines
 from paddock.schema import DIMENSIONS, LINE_COLUMNS, MEASURES, REPORT_FILES, REPORT_HEADER_NAMES, SALE_LINES
 from paddock.streaming import ingest_stream, init_table
 from paddock.streaming.ingest import append_new_rows
@@ -242,3 +242,20 @@ def test_batch_ingest_of_a_folder_moves_files_after_commit(spark, tmp_path):
     by_category = spark.read.parquet(str(tmp_path / "out" / "by_category"))
     assert by_category.where(F.col("category").isNull()).count() == 0
     assert by_category.count() == out.where(F.col("category").isNotNull()).count()
+
+
+def test_append_inbox_equals_the_full_merge(spark, tmp_path):
+    files, _ = random_reports(13, 12)
+    stored_rows = [random_line(random.Random(14), "Dubbo", dt.date(2025, 2, 3)) for _ in range(5)]
+    # Part of the inbox repeats stored rows: a redelivered report must add nothing.
+    again = file_row("inbox/again/" + file_name("Dubbo", dt.date(2025, 2, 3)), render(stored_rows[:3], random.Random(15)))
+    inbox, table, archive = str(tmp_path / "inbox"), str(tmp_path / "table"), str(tmp_path / "archive")
+    write_inbox(inbox, files + [again])
+    init_table(lines_df(spark, stored_rows + stored_rows[:2]), table)
+    appended = append_inbox(spark, inbox, table, str(tmp_path / "work"), archive_dir=archive)
+    merged = merge_lines(lines_df(spark, stored_rows), parse.report_lines(spark.createDataFrame(files + [again], REPORT_FILES)))
+    assert normalize_rows(appended.collect()) == normalize_rows(merged.collect())
+    assert [n for _, _, names in os.walk(inbox) for n in names] == []
+    # Nothing new on a second run: the table stays as it is.
+    again_run = append_inbox(spark, inbox, table, str(tmp_path / "work2"))
+    assert normalize_rows(again_run.collect()) == normalize_rows(merged.collect())
