@@ -4,7 +4,7 @@ The inbox is read as a file stream; each delivery lands in its own subfolder, so
 file name under a new folder is a new path and is parsed again, while the checkpoint makes
 sure every path is processed once across stops and restarts. Each micro-batch is parsed and
 de-duplicated, then anti-joined (NULL-safe, all 14 columns) against the stored rows of the
-months it touches, and only the missing rows are appended. Replaying a batch after a failure
+reports it touches, and only the missing rows are appended. Replaying a batch after a failure
 therefore adds nothing. No watermark is used: reports months late are normal and must count.
 
 File sources skip zero-byte files and names starting with ``_`` or ``.``; such files add no
@@ -49,8 +49,8 @@ MAX_BATCH_DATES = 10_000
 MAX_BROADCAST_REPORTS = 100_000
 
 
-def append_new_rows(batch_lines: DataFrame, table_path: str) -> None:
-    """Append the batch's distinct rows that the stored table lacks.
+def missing_rows(batch_lines: DataFrame, table_path: str) -> DataFrame:
+    """The batch's distinct rows that the stored table at ``table_path`` lacks.
 
     A stored row can only equal a new row of the same report, so the stored side is
     narrowed before the NULL-safe anti join on all 14 columns: the batch's months prune
@@ -80,9 +80,14 @@ def append_new_rows(batch_lines: DataFrame, table_path: str) -> None:
     same_report = F.col("saleyard").eqNullSafe(F.col("k_yard")) & F.col("report_date").eqNullSafe(F.col("k_date"))
     have = have.select(*LINE_COLUMNS).join(keys, same_report, "left_semi")
     cond = [new[c].eqNullSafe(have[c]) for c in LINE_COLUMNS]
-    missing = new.join(have, cond, "left_anti")
+    return new.join(have, cond, "left_anti")
+
+
+def append_new_rows(batch_lines: DataFrame, table_path: str) -> None:
+    """Append the batch's distinct rows that the stored table lacks (see :func:`missing_rows`),
+    clustered by month and sorted by yard and date like the rest of the table."""
     (
-        with_report_month(missing)
+        with_report_month(missing_rows(batch_lines, table_path))
         .hint("rebalance", MONTH)
         .sortWithinPartitions(MONTH, "saleyard", "report_date")
         .write.mode("append")

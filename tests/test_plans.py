@@ -1,5 +1,6 @@
 """Physical-plan checks: no Python in any job, filters and columns reach the scans, the
-summary and its total come from one scan, and the listing walk shuffles once."""
+summary and its total come from one scan, the listing walk shuffles once, and an append reads
+back only the stored rows of the reports it touches."""
 
 from __future__ import annotations
 
@@ -8,8 +9,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.plans import acquisition, audit, dashboard, ingest, market
+from paddock.sources.tables import Warehouse
+from paddock.streaming.ingest import init_table, missing_rows
 
 READ_ONLY_JOBS = {
     "normalized_lines": dashboard.normalized_lines,
@@ -112,3 +116,16 @@ def test_redelivery_check_shuffles_digests_not_contents(spark, data_dir):
     plan = plan_text(ingest.redelivered_files(spark, data_dir))
     first_exchange = re.search(r"\(\d+\) Exchange\n(.*?)(?=\n\(\d+\) )", plan, re.S).group(1)
     assert "content" not in first_exchange
+
+
+def test_append_reads_back_only_the_touched_reports(spark, data_dir, tmp_path):
+    lines = Warehouse(spark, data_dir).price_lines()
+    table = str(tmp_path / "table")
+    init_table(lines, table)
+    day = lines.where(F.col("report_date").isNotNull()).agg(F.max("report_date")).first()[0]
+    plan = plan_text(missing_rows(lines.where(F.col("report_date") == F.lit(day)), table))
+    stored = [s for s in re.split(r"\n(?=\(\d+\) )", plan) if re.match(r"\(\d+\) Scan parquet", s) and "PartitionFilters" in s]
+    (scan,) = [s for s in stored if "report_month" in s]
+    assert str(day.replace(day=1)) in scan
+    assert re.search(rf"PushedFilters: \[.*report_date,{day}", scan)
+    assert "LeftSemi" in plan and "BroadcastExchange" in plan
