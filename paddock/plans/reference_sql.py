@@ -572,7 +572,7 @@ SELECT run_id, yard_pos, saleyard, count(*) AS pending,
 FROM pending GROUP BY run_id, yard_pos, saleyard
 """
 
-def oracle_queries() -> dict[str, str]:
+def sql_by_job() -> dict[str, str]:
     """Query name -> reference SQL, for every job whose result SQL can state."""
     return {
         "normalized_lines": NORMALIZED_LINES,

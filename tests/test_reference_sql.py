@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from paddock.plans import acquisition, audit, dashboard, ingest, market
-from paddock.plans.oracle import oracle_queries
+from paddock.plans.reference_sql import sql_by_job
 from tests.conftest import assert_same_rows
 
 JOBS = {
@@ -51,7 +51,7 @@ JOBS = {
     "fetch_backlog": acquisition.fetch_backlog,
 }
 
-SQL = oracle_queries()
+SQL = sql_by_job()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
