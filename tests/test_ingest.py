@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paddock.operators import parse
 from paddock.plans.ingest import append_inbox, ingest_inbox, merge_lines
-from paddock.schema import DIMENSIONS, LINE_COLUMNS, MEASURES, REPORT_FILES, REPORT_HEADER_NAMES, SALE_LINES
+from paddock.schema import LINE_COLUMNS, MEASURES, REPORT_FILES, REPORT_HEADER_NAMES, SALE_LINES
 from paddock.streaming import ingest_stream, init_table
 from paddock.streaming.ingest import append_new_rows
 from tests.conftest import normalize_rows
