@@ -1,6 +1,7 @@
 """Market direction and report completeness: price movement between consecutive sales,
-each category's share of a yard's weekly heads, weekly price spread, reports that arrive
-late, and regular sale dates with no stored report."""
+each yard's prices against the all-yards figure, each category's share of a yard's weekly
+heads, weekly price spread, reports that arrive late, and regular sale dates with no stored
+report."""
 
 from __future__ import annotations
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import week_start
-from paddock.operators.metrics import metrics_from_sums, partial_sums
+from paddock.operators.metrics import combined_sums, metrics_from_sums, partial_sums
 
 MOVEMENT_KEYS = ("saleyard", "category", "weight_range")
 
@@ -145,3 +146,28 @@ def price_spread(lines: DataFrame, by: Sequence[str] = ("weight_range",)) -> Dat
         (F.col("_avg_sum") / F.col("heads")).alias("av_per_head"),
         (F.col("_max_sum") / F.col("heads")).alias("av_max_per_head"),
     )
+
+
+def yard_price_index(lines: DataFrame) -> DataFrame:
+    """Per yard, Monday-start week and weight range: head-weighted dollars per head, the
+    all-yards figure for the same week and weight range, and the yard's figure as a
+    percentage of it (NULL when the all-yards figure is 0).
+
+    Lines are reduced once to partial sums per (yard, week, weight range); the all-yards
+    sums are added up from those few rows, not from lines, and joined back on (week, weight
+    range). Groups without heads carry no price and are left out, as in the weekly series.
+    """
+    keys = ["week", "weight_range"]
+    per_yard = (
+        lines.where(F.col("report_date").isNotNull())
+        .groupBy("saleyard", week_start("report_date").alias("week"), "weight_range")
+        .agg(*partial_sums())
+        .where(F.col("heads") != 0)
+    )
+    market = per_yard.groupBy(*keys).agg(*combined_sums()).select(
+        *keys, metrics_from_sums(wanted=("av_per_head",))[0].alias("market_av_per_head")
+    )
+    yards = per_yard.select("saleyard", *keys, "heads", *metrics_from_sums(wanted=("av_per_head",)))
+    joined = yards.join(market, keys)
+    index = F.when(F.col("market_av_per_head") != 0, F.col("av_per_head") / F.col("market_av_per_head") * 100)
+    return joined.select("saleyard", *keys, "heads", "av_per_head", "market_av_per_head", index.alias("index"))

@@ -39,3 +39,9 @@ def price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week and weight range, the low, high and head-weighted dollars per head."""
     lines = selection.normalize_lines(Warehouse(spark, data_dir).price_lines())
     return market.price_spread(lines)
+
+
+def yard_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per yard, week and weight range, dollars per head against the all-yards figure."""
+    lines = selection.normalize_lines(Warehouse(spark, data_dir).price_lines())
+    return market.yard_price_index(lines)

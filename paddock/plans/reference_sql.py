@@ -572,6 +572,24 @@ SELECT run_id, yard_pos, saleyard, count(*) AS pending,
 FROM pending GROUP BY run_id, yard_pos, saleyard
 """
 
+YARD_PRICE_INDEX = f"""
+WITH {DASHBOARD_CTES},
+per_yard AS (
+  SELECT saleyard, CAST(date_trunc('week', report_date) AS DATE) AS week, weight_range, {SUMS}
+  FROM norm WHERE report_date IS NOT NULL
+  GROUP BY saleyard, date_trunc('week', report_date), weight_range
+  HAVING coalesce(sum(head_count), 0) <> 0
+),
+market AS (
+  SELECT week, weight_range, CAST(sum(dl) / sum(h) AS DOUBLE) AS market_av_per_head
+  FROM per_yard GROUP BY week, weight_range
+)
+SELECT y.saleyard, y.week, y.weight_range, y.h AS heads, CAST(y.dl / y.h AS DOUBLE) AS av_per_head,
+       m.market_av_per_head,
+       CASE WHEN m.market_av_per_head <> 0 THEN y.dl / y.h / m.market_av_per_head * 100 END AS index
+FROM per_yard y JOIN market m USING (week, weight_range)
+"""
+
 def sql_by_job() -> dict[str, str]:
     """Query name -> reference SQL, for every job whose result SQL can state."""
     return {
@@ -615,4 +633,5 @@ def sql_by_job() -> dict[str, str]:
         "category_mix": CATEGORY_MIX,
         "price_spread": PRICE_SPREAD,
         "fetch_backlog": FETCH_BACKLOG,
+        "yard_price_index": YARD_PRICE_INDEX,
     }

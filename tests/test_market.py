@@ -91,3 +91,20 @@ def test_price_spread(spark):
     assert got == [
         (week, "400+", 50.0, 900.0, 1500.0, (9000 + 33000) / 50, (10000 + 36000) / 50, (11000 + 45000) / 50)
     ]
+
+
+def test_yard_price_index(spark):
+    week = D(2025, 4, 7)
+    rows = [
+        line("Dubbo", D(2025, 4, 7), "Cows", "400+", 30.0, 1.0, 1000.0),  # a yard with most heads
+        line("Dubbo", D(2025, 4, 9), "Cows", "400+", 10.0, 1.0, None),  # heads without a price
+        line("Roma", D(2025, 4, 8), "Cows", "400+", 10.0, 1.0, 1200.0),
+        line("Roma", D(2025, 4, 8), "Cows", "0-280", 0.0, 1.0, 500.0),  # no heads: no price
+    ]
+    got = {r["saleyard"]: r for r in market.yard_price_index(spark.createDataFrame(rows, SALE_LINES)).collect()}
+    assert set(got) == {"Dubbo", "Roma"}
+    whole = (30000 + 12000) / 50
+    assert got["Dubbo"]["week"] == week and got["Dubbo"]["av_per_head"] == 750.0
+    assert got["Dubbo"]["market_av_per_head"] == pytest.approx(whole)
+    assert got["Dubbo"]["index"] == pytest.approx(750.0 / whole * 100)
+    assert got["Roma"]["index"] == pytest.approx(1200.0 / whole * 100)

@@ -53,6 +53,7 @@ READ_ONLY_JOBS = {
     "category_mix": market.category_mix,
     "price_spread": market.price_spread,
     "fetch_backlog": acquisition.fetch_backlog,
+    "yard_price_index": market.yard_price_index,
 }
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF", "MapInArrow")

@@ -49,6 +49,7 @@ JOBS = {
     "category_mix": market.category_mix,
     "price_spread": market.price_spread,
     "fetch_backlog": acquisition.fetch_backlog,
+    "yard_price_index": market.yard_price_index,
 }
 
 SQL = sql_by_job()
