@@ -171,3 +171,24 @@ def yard_price_index(lines: DataFrame) -> DataFrame:
     joined = yards.join(market, keys)
     index = F.when(F.col("market_av_per_head") != 0, F.col("av_per_head") / F.col("market_av_per_head") * 100)
     return joined.select("saleyard", *keys, "heads", "av_per_head", "market_av_per_head", index.alias("index"))
+
+
+def seasonal_profile(lines: DataFrame, by: Sequence[str] = ("saleyard", "weight_range")) -> DataFrame:
+    """Per group and calendar month (1 to 12) across all years: heads, head-weighted dollars
+    per head, and how many reports and years they come from.
+
+    Sums are partial (map-side); the two distinct counts are planned by Spark as a two-step
+    aggregation, so a yard with most of the lines is still reduced in parallel. Groups
+    without heads carry no price and are left out.
+    """
+    sums = (
+        lines.where(F.col("report_date").isNotNull())
+        .groupBy(*by, F.month("report_date").alias("month"))
+        .agg(
+            *partial_sums(),
+            F.countDistinct("report_date").alias("reports"),
+            F.countDistinct(F.year("report_date")).alias("years"),
+        )
+        .where(F.col("heads") != 0)
+    )
+    return sums.select(*by, "month", "heads", *metrics_from_sums(wanted=("av_per_head",)), "reports", "years")

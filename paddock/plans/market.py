@@ -45,3 +45,9 @@ def yard_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per yard, week and weight range, dollars per head against the all-yards figure."""
     lines = selection.normalize_lines(Warehouse(spark, data_dir).price_lines())
     return market.yard_price_index(lines)
+
+
+def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per yard, weight range and calendar month, heads and dollars per head across years."""
+    lines = selection.normalize_lines(Warehouse(spark, data_dir).price_lines())
+    return market.seasonal_profile(lines)

@@ -590,6 +590,18 @@ SELECT y.saleyard, y.week, y.weight_range, y.h AS heads, CAST(y.dl / y.h AS DOUB
 FROM per_yard y JOIN market m USING (week, weight_range)
 """
 
+SEASONAL_PROFILE = f"""
+WITH {DASHBOARD_CTES},
+sums AS (
+  SELECT saleyard, weight_range, month(report_date) AS month, {SUMS},
+         count(DISTINCT report_date) AS reports, count(DISTINCT year(report_date)) AS years
+  FROM norm WHERE report_date IS NOT NULL
+  GROUP BY saleyard, weight_range, month(report_date)
+)
+SELECT saleyard, weight_range, month, h AS heads, CAST(dl / h AS DOUBLE) AS av_per_head, reports, years
+FROM sums WHERE h <> 0
+"""
+
 def sql_by_job() -> dict[str, str]:
     """Query name -> reference SQL, for every job whose result SQL can state."""
     return {
@@ -634,4 +646,5 @@ def sql_by_job() -> dict[str, str]:
         "price_spread": PRICE_SPREAD,
         "fetch_backlog": FETCH_BACKLOG,
         "yard_price_index": YARD_PRICE_INDEX,
+        "seasonal_profile": SEASONAL_PROFILE,
     }

@@ -108,3 +108,15 @@ def test_yard_price_index(spark):
     assert got["Dubbo"]["market_av_per_head"] == pytest.approx(whole)
     assert got["Dubbo"]["index"] == pytest.approx(750.0 / whole * 100)
     assert got["Roma"]["index"] == pytest.approx(1200.0 / whole * 100)
+
+
+def test_seasonal_profile(spark):
+    rows = [
+        line("Dubbo", D(2024, 4, 2), "Cows", "400+", 10.0, 1.0, 1000.0),
+        line("Dubbo", D(2025, 4, 8), "Cows", "400+", 30.0, 1.0, 1400.0),  # April again, next year
+        line("Dubbo", D(2025, 4, 8), "Steers", "400+", 10.0, 1.0, None),  # same report, no price
+        line("Dubbo", D(2025, 5, 6), "Cows", "400+", 0.0, 1.0, 900.0),  # May: no heads, left out
+        line("Dubbo", None, "Cows", "400+", 5.0, 1.0, 900.0),  # no date: no month
+    ]
+    got = [tuple(r) for r in market.seasonal_profile(spark.createDataFrame(rows, SALE_LINES)).collect()]
+    assert got == [("Dubbo", "400+", 4, 50.0, (10000 + 42000) / 50, 2, 2)]

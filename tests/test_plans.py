@@ -54,6 +54,7 @@ READ_ONLY_JOBS = {
     "price_spread": market.price_spread,
     "fetch_backlog": acquisition.fetch_backlog,
     "yard_price_index": market.yard_price_index,
+    "seasonal_profile": market.seasonal_profile,
 }
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF", "MapInArrow")

@@ -50,6 +50,7 @@ JOBS = {
     "price_spread": market.price_spread,
     "fetch_backlog": acquisition.fetch_backlog,
     "yard_price_index": market.yard_price_index,
+    "seasonal_profile": market.seasonal_profile,
 }
 
 SQL = sql_by_job()
