@@ -1,5 +1,5 @@
 """Market direction and report completeness: price movement between consecutive sales,
-each yard's prices against the all-yards figure, each category's share of a yard's weekly
+each yard's and each sale prefix's prices against the all-values figure, each category's share of a yard's weekly
 heads, weekly price spread, reports that arrive late, and regular sale dates with no stored
 report."""
 
@@ -148,29 +148,41 @@ def price_spread(lines: DataFrame, by: Sequence[str] = ("weight_range",)) -> Dat
     )
 
 
-def yard_price_index(lines: DataFrame) -> DataFrame:
-    """Per yard, Monday-start week and weight range: head-weighted dollars per head, the
-    all-yards figure for the same week and weight range, and the yard's figure as a
-    percentage of it (NULL when the all-yards figure is 0).
+def _against_all(lines: DataFrame, part: str) -> DataFrame:
+    """Per ``part`` value, Monday-start week and weight range: heads, head-weighted dollars
+    per head, and the figure over all values of ``part`` for the same week and weight range.
 
-    Lines are reduced once to partial sums per (yard, week, weight range); the all-yards
+    Lines are reduced once to partial sums per (part, week, weight range); the all-values
     sums are added up from those few rows, not from lines, and joined back on (week, weight
     range). Groups without heads carry no price and are left out, as in the weekly series.
     """
     keys = ["week", "weight_range"]
-    per_yard = (
+    per_part = (
         lines.where(F.col("report_date").isNotNull())
-        .groupBy("saleyard", week_start("report_date").alias("week"), "weight_range")
+        .groupBy(part, week_start("report_date").alias("week"), "weight_range")
         .agg(*partial_sums())
         .where(F.col("heads") != 0)
     )
-    market = per_yard.groupBy(*keys).agg(*combined_sums()).select(
+    market = per_part.groupBy(*keys).agg(*combined_sums()).select(
         *keys, metrics_from_sums(wanted=("av_per_head",))[0].alias("market_av_per_head")
     )
-    yards = per_yard.select("saleyard", *keys, "heads", *metrics_from_sums(wanted=("av_per_head",)))
-    joined = yards.join(market, keys)
+    parts = per_part.select(part, *keys, "heads", *metrics_from_sums(wanted=("av_per_head",)))
+    return parts.join(market, keys).select(part, *keys, "heads", "av_per_head", "market_av_per_head")
+
+
+def yard_price_index(lines: DataFrame) -> DataFrame:
+    """Per yard, Monday-start week and weight range: head-weighted dollars per head, the
+    all-yards figure for the same week and weight range, and the yard's figure as a
+    percentage of it (NULL when the all-yards figure is 0)."""
     index = F.when(F.col("market_av_per_head") != 0, F.col("av_per_head") / F.col("market_av_per_head") * 100)
-    return joined.select("saleyard", *keys, "heads", "av_per_head", "market_av_per_head", index.alias("index"))
+    return _against_all(lines, "saleyard").withColumn("index", index)
+
+
+def prefix_premium(lines: DataFrame) -> DataFrame:
+    """Per sale prefix, Monday-start week and weight range: head-weighted dollars per head,
+    the figure over all prefixes for the same week and weight range, and the difference in
+    dollars per head (the prefix's premium, negative for a discount)."""
+    return _against_all(lines, "sale_prefix").withColumn("premium", F.col("av_per_head") - F.col("market_av_per_head"))
 
 
 def seasonal_profile(lines: DataFrame, by: Sequence[str] = ("saleyard", "weight_range")) -> DataFrame:

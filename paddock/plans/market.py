@@ -51,3 +51,9 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per yard, weight range and calendar month, heads and dollars per head across years."""
     lines = selection.normalize_lines(Warehouse(spark, data_dir).price_lines())
     return market.seasonal_profile(lines)
+
+
+def prefix_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale prefix, week and weight range, dollars per head against all prefixes."""
+    lines = selection.normalize_lines(Warehouse(spark, data_dir).price_lines())
+    return market.prefix_premium(lines)

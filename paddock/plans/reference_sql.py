@@ -602,6 +602,23 @@ SELECT saleyard, weight_range, month, h AS heads, CAST(dl / h AS DOUBLE) AS av_p
 FROM sums WHERE h <> 0
 """
 
+PREFIX_PREMIUM = f"""
+WITH {DASHBOARD_CTES},
+per_prefix AS (
+  SELECT sale_prefix, CAST(date_trunc('week', report_date) AS DATE) AS week, weight_range, {SUMS}
+  FROM norm WHERE report_date IS NOT NULL
+  GROUP BY sale_prefix, date_trunc('week', report_date), weight_range
+  HAVING coalesce(sum(head_count), 0) <> 0
+),
+market AS (
+  SELECT week, weight_range, CAST(sum(dl) / sum(h) AS DOUBLE) AS market_av_per_head
+  FROM per_prefix GROUP BY week, weight_range
+)
+SELECT p.sale_prefix, p.week, p.weight_range, p.h AS heads, CAST(p.dl / p.h AS DOUBLE) AS av_per_head,
+       m.market_av_per_head, p.dl / p.h - m.market_av_per_head AS premium
+FROM per_prefix p JOIN market m USING (week, weight_range)
+"""
+
 def sql_by_job() -> dict[str, str]:
     """Query name -> reference SQL, for every job whose result SQL can state."""
     return {
@@ -647,4 +664,5 @@ def sql_by_job() -> dict[str, str]:
         "fetch_backlog": FETCH_BACKLOG,
         "yard_price_index": YARD_PRICE_INDEX,
         "seasonal_profile": SEASONAL_PROFILE,
+        "prefix_premium": PREFIX_PREMIUM,
     }

@@ -120,3 +120,13 @@ def test_seasonal_profile(spark):
     ]
     got = [tuple(r) for r in market.seasonal_profile(spark.createDataFrame(rows, SALE_LINES)).collect()]
     assert got == [("Dubbo", "400+", 4, 50.0, (10000 + 42000) / 50, 2, 2)]
+
+
+def test_prefix_premium(spark):
+    rows = [
+        ("Dubbo", D(2025, 4, 7), "Cows", "400+", "N", 30.0) + (None,) * 7 + (1000.0,),
+        ("Roma", D(2025, 4, 9), "Cows", "400+", "F", 10.0) + (None,) * 7 + (1400.0,),
+    ]
+    got = {r["sale_prefix"]: r["premium"] for r in market.prefix_premium(spark.createDataFrame(rows, SALE_LINES)).collect()}
+    whole = (30000 + 14000) / 40
+    assert got == {"N": pytest.approx(1000.0 - whole), "F": pytest.approx(1400.0 - whole)}

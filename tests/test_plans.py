@@ -55,6 +55,7 @@ READ_ONLY_JOBS = {
     "fetch_backlog": acquisition.fetch_backlog,
     "yard_price_index": market.yard_price_index,
     "seasonal_profile": market.seasonal_profile,
+    "prefix_premium": market.prefix_premium,
 }
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF", "MapInArrow")

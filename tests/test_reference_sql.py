@@ -51,6 +51,7 @@ JOBS = {
     "fetch_backlog": acquisition.fetch_backlog,
     "yard_price_index": market.yard_price_index,
     "seasonal_profile": market.seasonal_profile,
+    "prefix_premium": market.prefix_premium,
 }
 
 SQL = sql_by_job()
