@@ -1,6 +1,6 @@
 """Near duplicates from bottom-k sketches made with one hash function.
 
-A document's sketch is the ``SKETCH`` smallest hashes of its word shingles. Inverted lists of
+A document's sketch is the smallest hashes of its word shingles. Inverted lists of
 retained hashes propose pairs, the sketch of each pair's union estimates their similarity, and the
 full shingle sets of the pairs that pass decide.
 """
@@ -11,18 +11,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm import hashing
 from paddock.llm.components import connected_components
-from paddock.session import checkpoint_root
+from paddock.session import fresh_work_dir
 
-SKETCH = 64
-# Two sets with a similarity of 0.8 share 51 of 64 retained hashes on average, with a standard
-# deviation of 3.2. Both bounds lie six deviations below what such a pair shows.
-LEAST_SHARED = 32
-LEAST_ESTIMATE = 0.5
+# Hashes retained for every document, and for the ones that share enough of them with others.
+COARSE, FINE = 64, 512
+
+
+def least_shared(size: int) -> int:
+    """Retained hashes, of ``size``, that two sets with a similarity of 0.8 share but for one pair in a billion.
+
+    They share ``0.8 * size`` on average; the bound lies six standard deviations below.
+    """
+    return int(0.8 * size - 6 * (0.16 * size) ** 0.5)
 
 
 def shingle_sets(part: hashing.Slice, shingle: int) -> list[np.ndarray]:
@@ -40,7 +45,7 @@ def shingle_sets(part: hashing.Slice, shingle: int) -> list[np.ndarray]:
     return sets
 
 
-def sketches(docs: DataFrame, shingle: int) -> DataFrame:
+def sketches(docs: DataFrame, shingle: int, size: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_1`` and ``set_2`` (digest of the whole set), ``sketch``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +60,7 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(digest[:, 0]),
                         pa.array(digest[:, 1]),
-                        pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                        pa.array([s[:size].view(np.int64) for s in sets], pa.list_(pa.int64())),
                     ],
                     ["doc_id", "n_shingles", "set_1", "set_2", "sketch"],
                 )
@@ -65,37 +70,40 @@ def sketches(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, fields)
 
 
-def _least_shared(n: Column) -> Column:
-    """Retained hashes that a document of ``n`` shingles shares with any near duplicate.
-
-    Up to ``0.8 * SKETCH`` shingles, both sketches are whole sets and the bound is exact.
-    """
-    return F.when(n <= SKETCH * 4 // 5, F.ceil(n * F.lit(4) / F.lit(5))).otherwise(LEAST_SHARED)
-
-
-def telling_hashes(sketched: DataFrame) -> DataFrame:
-    """``doc_id``, ``hash``: the rarest retained hashes, enough that near duplicates share one.
+def telling_hashes(sketched: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``rank``, ``hash``, ``common``: the rarest retained hashes, enough that near duplicates share one.
 
-    Two sketches that share ``s`` hashes also share one among each one's ``size - s + 1`` rarest. So
-    hashes from passages that many documents contain propose no pairs, unless most of a document is such.
+    Two sketches that share ``s`` hashes also share one among each one's ``length - s + 1`` rarest. So
+    hashes from passages that many documents contain propose no pairs, unless most of a document is
+    such. Up to ``0.8 * size`` shingles, both sketches are whole sets and the bound is exact. ``rank``
+    counts a document's hashes from the rarest, from 1, with the ones no other document has. ``common``
+    tells how many other documents have a document's hashes, on average.
     """
     hashes = sketched.select("doc_id", "n_shingles", F.explode("sketch").alias("hash"))
     shared = hashes.groupBy("hash").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
     ranked = (
         hashes.join(shared, "hash")
         .groupBy("doc_id", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("n_docs", "hash"))).alias("by_rarity"))
+        .agg(F.sort_array(F.collect_list(F.struct("n_docs", "hash"))).alias("by_rarity"), F.sum("n_docs").alias("total"))
     )
-    size = F.least("n_shingles", F.lit(SKETCH))
-    alone = size - F.size("by_rarity")
-    length = (size - _least_shared(F.col("n_shingles")) + 1 - alone).cast("int")
-    return ranked.where(length > 0).select("doc_id", "n_shingles", F.explode(F.slice("by_rarity", F.lit(1), length)).alias("h")).select(
-        "doc_id", "n_shingles", "h.hash"
+    n = F.col("n_shingles")
+    length = F.least(n, F.lit(size))
+    needed = F.when(n <= size * 4 // 5, F.ceil(n * F.lit(4) / F.lit(5))).otherwise(least_shared(size))
+    alone = length - F.size("by_rarity")
+    telling = F.slice("by_rarity", F.lit(1), F.greatest(length - needed + 1 - alone, F.lit(0)).cast("int"))
+    common = (F.col("total") / length).alias("common")
+    return ranked.select("doc_id", n, alone.alias("alone"), common, F.posexplode(telling).alias("place", "h")).select(
+        "doc_id", n, (F.col("alone") + F.col("place") + 1).alias("rank"), "h.hash", "common"
     )
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (``a``, ``b``) whose full sets have a similarity of ``percent`` or more."""
+def similar_pairs(pairs: DataFrame, texts: DataFrame, sketched: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The rows of ``pairs`` (``a``, ``b``) whose full sets have a similarity of ``percent`` or more.
+
+    The smallest hashes of a pair's union estimate its similarity first; only pairs within six
+    standard deviations of 0.8 or above meet with their texts.
+    """
+    lowest = least_shared(COARSE) / COARSE
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,8 +112,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, shingl
             )
             likely = []
             for x, y in zip(left, right):
-                union = np.union1d(x, y)[:SKETCH]
-                likely.append(np.isin(union, x).sum() + np.isin(union, y).sum() - len(union) >= LEAST_ESTIMATE * len(union))
+                union = np.union1d(x, y)[:COARSE]
+                likely.append(np.isin(union, x).sum() + np.isin(union, y).sum() - len(union) >= lowest * len(union))
             yield batch.select(["a", "b"]).filter(pa.array(likely, pa.bool_()))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,12 +127,10 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, shingl
                 total = np.array([len(x) + len(y) for x, y in zip(left, right)], np.int64) - common
                 yield some.select(["a", "b"]).filter(pa.array(common * 100 >= total * percent))
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    id_type = texts.schema["doc_id"].dataType.simpleString()
     side = lambda table, name, value: table.select(F.col("doc_id").alias(name), F.col(value).alias(f"{value}_{name}"))
     sketch_pairs = pairs.join(side(sketched, "a", "sketch"), "a").join(side(sketched, "b", "sketch"), "b")
-    likely = sketch_pairs.mapInArrow(estimate, f"a {id_type}, b {id_type}").checkpoint()
-    wanted = likely.select("a").union(likely.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    texts = docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").checkpoint()
+    likely = sketch_pairs.mapInArrow(estimate, f"a {id_type}, b {id_type}")
     text_pairs = likely.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
     return text_pairs.mapInArrow(verify, f"a {id_type}, b {id_type}").distinct()
 
@@ -137,34 +143,51 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     each component is ``kept``. Equal sets are linked without a comparison. Documents without words
     are linked to nothing and kept, as are rows without an id.
 
-    Pairs are tried in two steps so that a large group of copies costs few comparisons: first
-    each document with the smallest and the largest id on each of its lists, then, where a list
-    still holds several components, the members of different ones.
+    Only documents that share enough hashes with others are looked at closely. Pairs are tried in two
+    steps, so that a large group of copies costs few comparisons: first each document with the smallest id on
+    each of its lists and with the document most like all others there, then, where a list still
+    holds several components, the members of different ones.
     """
-    checkpoint_root(docs.sparkSession)
-    sketched = sketches(docs, shingle).checkpoint()
+    spark = docs.sparkSession
+    folder = fresh_work_dir(spark, "near-duplicates")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    sketched = stored(sketches(docs, shingle, COARSE), "sketches")
     same_set = ["n_shingles", "set_1", "set_2"]
-    classes = sketched.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id")).checkpoint()
+    classes = stored(sketched.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("first_id")), "classes")
     firsts = classes.select(F.col("first_id").alias("doc_id"))
-    telling = telling_hashes(sketched.join(firsts, "doc_id", "left_semi")).checkpoint()
+    active = telling_hashes(sketched.join(firsts, "doc_id", "left_semi"), COARSE).select("doc_id").distinct()
+    texts = stored(docs.select("doc_id", "text").join(active, "doc_id", "left_semi"), "texts")
+    fine = sketches(texts, shingle, FINE)
+    telling = stored(telling_hashes(fine, FINE), "telling")
 
-    ends = telling.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    listed = telling.join(ends, "hash").select("doc_id", F.explode(F.array("low", "high")).alias("end"))
-    tried = listed.where("doc_id != end").select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b")).distinct().checkpoint()
-    links = similar_pairs(tried, docs, sketched, shingle, percent).checkpoint()
+    ends = telling.groupBy("hash").agg(
+        F.min("doc_id").alias("low"), F.max_by("doc_id", F.struct("common", "doc_id")).alias("hub"), F.max("doc_id").alias("high")
+    )
+    listed = telling.join(ends.where("low < high"), "hash").select("doc_id", F.explode(F.array("low", "hub")).alias("end"))
+    tried = listed.where("doc_id != end").select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b"))
+    tried = stored(tried.distinct(), "tried")
+    links = stored(similar_pairs(tried, texts, sketched, shingle, percent), "links")
     found = connected_components(links)
 
     placed = telling.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
     open_lists = placed.groupBy("hash").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("hash")
-    members = placed.join(open_lists, "hash").checkpoint()
-    left = members.select("hash", F.col("doc_id").alias("a"), F.col("component").alias("x"), F.col("n_shingles").alias("n"))
-    right = members.select("hash", F.col("doc_id").alias("b"), F.col("component").alias("y"), F.col("n_shingles").alias("m"))
+    members = stored(placed.join(open_lists, "hash"), "members")
+    left = members.select("hash", F.col("doc_id").alias("a"), F.col("component").alias("x"), F.col("n_shingles").alias("n"), F.col("rank").alias("i"))
+    right = members.select("hash", F.col("doc_id").alias("b"), F.col("component").alias("y"), F.col("n_shingles").alias("m"), F.col("rank").alias("j"))
     near_size = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-    rest = left.join(right, "hash").where((F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & near_size)
-    rest = rest.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
-    more = similar_pairs(rest, docs, sketched, shingle, percent).checkpoint()
+    # The first hash two whole sets share leaves room for at most this many shared ones.
+    room = F.least(F.col("n") - F.col("i"), F.col("m") - F.col("j")) + 1
+    enough = (F.greatest("n", "m") > FINE) | (room * (100 + percent) >= (F.col("n") + F.col("m")) * percent)
+    apart = (F.col("a") < F.col("b")) & (F.col("x") != F.col("y"))
+    rest = left.join(right, (left["hash"] == right["hash"]) & apart & near_size & enough)
+    rest = stored(rest.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "rest")
+    more = stored(similar_pairs(rest, texts, sketched, shingle, percent), "more")
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
