@@ -9,7 +9,9 @@ stretches through them. Stretches that many documents share travel once.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate, compress
 
 import ahocorasick
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm import hashing
-from paddock.session import checkpoint_root
+from paddock.session import fresh_work_dir
 
 ANCHOR_WORDS = 5
 # Stretches compiled into one automaton, and documents per anchor above which its windows are
@@ -61,41 +63,55 @@ def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
     return marks.join(counts, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "n_docs")).alias("shared"))
 
 
+def _single_spaced(part: hashing.Slice, found: hashing.Words) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The words of a slice with one space between them, and where each starts and ends."""
+    lengths = found.ends - found.starts
+    ends = np.cumsum(lengths + 1) - 1
+    inside = ~hashing.IS_SPACE[part.data]
+    spaced = np.full(int(lengths.sum()) + len(lengths), 32, np.uint8)
+    kept = np.ones(len(spaced), bool)
+    kept[ends] = False
+    spaced[kept] = part.data[inside]
+    return spaced.tobytes(), ends - lengths, ends
+
+
 def stretches(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame:
     """``shard``, ``stretch`` (words), ``doc_id``, ``place`` (first word) around the shared anchors."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                (part,) = hashing.slices(batch.column(1).slice(row, 1))
+            bounds = batch.column(2).offsets.to_numpy()
+            entries = batch.column(2).values
+            known = np.asarray(entries.field("anchor"), np.int64).view(np.uint64)
+            counts = np.asarray(entries.field("n_docs"), np.int64)
+            for part in hashing.slices(batch.column(1)):
                 found = hashing.words(part)
                 anchors, at = _anchors(found, size)
-                entry = batch.column(2)[row].values
-                wanted = np.asarray(entry.field("anchor"), np.int64).view(np.uint64)
+                doc = found.doc[at]
+                # A document's number takes part in the hash, so that one search serves the whole slice.
+                low, high = bounds[part.first], bounds[part.first + part.n]
+                owner = np.repeat(np.arange(part.n), np.diff(bounds[part.first : part.first + part.n + 1]))
+                wanted = hashing.mixed(known[low:high] + hashing.mixed(owner.astype(np.uint64)))
                 order = np.argsort(wanted)
-                wanted, n_docs = wanted[order], np.asarray(entry.field("n_docs"), np.int64)[order]
-                slot = np.minimum(np.searchsorted(wanted, anchors), len(wanted) - 1)
-                hit = wanted[slot] == anchors
+                wanted, n_docs = wanted[order], counts[low:high][order]
+                keys = hashing.mixed(anchors + hashing.mixed(doc.astype(np.uint64)))
+                slot = np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)
+                hit = wanted[slot] == keys
                 # Neighbouring windows with one anchor make one stretch, unless the anchor is split.
                 split = n_docs[slot] > SPLIT_ABOVE
-                opens = hit.copy()
-                opens[1:] &= (anchors[1:] != anchors[:-1]) | split[1:] | (at[1:] != at[:-1] + 1)
-                first = np.flatnonzero(opens)
-                if not len(first):
-                    continue
-                closes = hit.copy()
-                closes[:-1] &= (anchors[1:] != anchors[:-1]) | split[:-1] | (at[1:] != at[:-1] + 1)
-                start, end = at[first], at[np.flatnonzero(closes)] + size
+                new = np.ones(len(at) + 1, bool)
+                new[1:-1] = (keys[1:] != keys[:-1]) | split[1:] | split[:-1]
+                first, last = np.flatnonzero(hit & new[:-1]), np.flatnonzero(hit & new[1:])
                 whole, _ = hashing.windows(found.hashes, found.doc, size)
                 shard = np.where(split[first], hashing.mixed(whole[first]), anchors[first]).view(np.int64)
-                words = part.data.tobytes().decode().translate(_SPACES).split(" ")
-                words = [w for w in words if w]
+                text, starts, ends = _single_spaced(part, found)
+                spans = zip(starts[at[first]].tolist(), ends[at[last] + size - 1].tolist())
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(shard),
-                        pa.array([" ".join(words[a:b]) for a, b in zip(start.tolist(), end.tolist())], pa.string()),
-                        batch.column(0).take(pa.array(np.full(len(first), row))),
-                        pa.array(start),
+                        pa.array([text[a:b] for a, b in spans], pa.binary()).cast(pa.string()),
+                        batch.column(0).take(pa.array(part.first + doc[first])),
+                        pa.array(at[first] - found.first[doc[first]]),
                     ],
                     ["shard", "stretch", "doc_id", "place"],
                 )
@@ -105,9 +121,6 @@ def stretches(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").join(shared, "doc_id").mapInArrow(cut, fields)
 
 
-_SPACES = dict.fromkeys((9, 10, 11, 12, 13), " ")
-
-
 def _locate(rows: list[tuple[int, str, int, int]], size: int) -> Iterator[tuple[int, str, list[int], list[int]]]:
     """For stretches (shard, words, first and last document with them): where windows lie that several documents have.
 
@@ -115,29 +128,29 @@ def _locate(rows: list[tuple[int, str, int, int]], size: int) -> Iterator[tuple[
     """
     first_doc: dict[str, int] = {}
     several = set()
+    edges = []
     for _, stretch, low, high in rows:
-        words = stretch.split(" ")
-        for i in range(len(words) - size + 1):
-            window = " ".join(words[i : i + size])
+        # Places of the spaces around each word, with one before and one after the stretch.
+        spaces = list(accumulate(map(len, stretch.split(" ")), lambda at, n: at + n + 1, initial=0))
+        edges.append(spaces)
+        padded = f" {stretch} "
+        for start, end in zip(spaces, spaces[size:]):
+            window = padded[start : end + 1]
             known = first_doc.setdefault(window, low)
             if known != low or low != high:
                 several.add(window)
-                first_doc[window] = min(known, low)
+                if low < known:
+                    first_doc[window] = low
     if not several:
         return
     automaton = ahocorasick.Automaton()
     for window in several:
-        automaton.add_word(f" {window} ", (len(window) + 1, first_doc[window]))
+        automaton.add_word(window, (len(window) - 1, first_doc[window]))
     automaton.make_automaton()
-    for shard, stretch, _, high in rows:
-        places, firsts = [], []
-        text = f" {stretch} "
-        for end, (length, first) in automaton.iter(text):
-            if first < high:
-                places.append(text.count(" ", 0, end - length))
-                firsts.append(first)
-        if places:
-            yield shard, stretch, places, firsts
+    for (shard, stretch, _, high), spaces in zip(rows, edges):
+        found = [(end - length, first) for end, (length, first) in automaton.iter(f" {stretch} ") if first < high]
+        if found:
+            yield shard, stretch, [bisect_left(spaces, start) for start, _ in found], [first for _, first in found]
 
 
 def locate_repeats(dealt: DataFrame, size: int) -> DataFrame:
@@ -173,8 +186,11 @@ def drop_repeated_phrases(docs: DataFrame, size: int = 13) -> DataFrame:
     keep their case and are joined by one space. A null or empty text gives no words and an empty
     text. ``doc_id`` must be a whole number; rows without one keep all their words.
     """
-    checkpoint_root(docs.sparkSession)
-    dealt = stretches(docs, shared_anchors(docs, size), size).checkpoint()
+    spark = docs.sparkSession
+    dealt = stretches(docs, shared_anchors(docs, size), size)
+    folder = fresh_work_dir(spark, "phrases")
+    dealt.write.parquet(folder)
+    dealt = spark.read.schema(dealt.schema).parquet(folder)
     repeats = locate_repeats(dealt, size)
     marks = dealt.select("doc_id", "place", "shard", F.xxhash64("stretch").alias("stretch_hash")).join(repeats, ["shard", "stretch_hash"])
     earlier = F.filter(F.arrays_zip("places", "firsts"), lambda w: w["firsts"] < F.col("doc_id"))
@@ -190,20 +206,19 @@ def drop_repeated_phrases(docs: DataFrame, size: int = 13) -> DataFrame:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, gone, texts = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2)):
-                words = [w for w in (text.as_py() or "").translate(_SPACES).split(" ") if w]
+            for text, starts in zip(batch.column(1).fill_null("").cast(pa.binary()).to_pylist(), batch.column(2)):
+                words = text.split()
                 counts.append(len(words))
                 if starts.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
                     at = np.unique(np.asarray(starts.values, np.int64))
                     change[at] += 1
                     change[at + size] -= 1
-                    stays = np.cumsum(change)[:-1] == 0
-                    words = [w for w, s in zip(words, stays.tolist()) if s]
+                    words = list(compress(words, (np.cumsum(change)[:-1] == 0).tolist()))
                 gone.append(counts[-1] - len(words))
-                texts.append(" ".join(words))
+                texts.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()), pa.array(texts, pa.string())],
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(gone, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept_text"],
             )
 
