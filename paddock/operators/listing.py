@@ -83,8 +83,8 @@ def walk_yards(cleaned: DataFrame, cutoff: dt.date = FETCH_CUTOFF) -> DataFrame:
 
 
 def ledger_pairs(ledger: DataFrame) -> DataFrame:
-    """Ledger rows as ``(saleyard, report_date)``: yards trimmed, labels read day-first."""
-    return ledger.select(strip_text("saleyard").alias("saleyard"), parse_label_date("report_date").alias("report_date"))
+    """Ledger rows as ``(saleyard, report_date)``: yards and labels trimmed, labels read day-first."""
+    return ledger.select(strip_text("saleyard").alias("saleyard"), parse_label_date(strip_text("report_date")).alias("report_date"))
 
 
 def pending_reports(walked: DataFrame, ledger: DataFrame) -> DataFrame:

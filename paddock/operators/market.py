@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import week_start
+from paddock.functions.text import strip_text
 from paddock.operators.metrics import combined_sums, metrics_from_sums, partial_sums
 
 MOVEMENT_KEYS = ("saleyard", "category", "weight_range")
@@ -204,3 +205,14 @@ def seasonal_profile(lines: DataFrame, by: Sequence[str] = ("saleyard", "weight_
         .where(F.col("heads") != 0)
     )
     return sums.select(*by, "month", "heads", *metrics_from_sums(wanted=("av_per_head",)), "reports", "years")
+
+
+def head_change_trend(lines: DataFrame) -> DataFrame:
+    """Per yard and Monday-start week, the summed head changes that reports give, and heads sold.
+
+    The change is NULL where no line of the week reports one; heads are then still counted.
+    """
+    dated = lines.where(F.col("report_date").isNotNull())
+    return dated.groupBy(strip_text("saleyard").alias("saleyard"), week_start("report_date").alias("week")).agg(
+        F.sum("head_change").alias("head_change"), F.coalesce(F.sum("head_count"), F.lit(0.0)).alias("heads")
+    )

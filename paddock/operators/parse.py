@@ -63,25 +63,14 @@ def _evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
-# Tasks per core a file listing is packed into when it arrives split finer than that.
-TASKS_PER_CORE = 4
-
-
 def spread(files: DataFrame) -> DataFrame:
-    """Fit a file listing to the cluster's cores before parsing.
+    """Spread a file listing over the cores before parsing, if it arrives in fewer partitions.
 
-    Parsing is CPU-bound per file; a listing read from one small file would otherwise be
-    parsed by one task, so it is spread over the cores. A listing split finer than a few
-    tasks per core (a file stream plans one task per file) is packed with a narrow
-    ``coalesce``, which moves no data and saves the cost of thousands of tiny tasks.
+    Parsing is CPU-bound per file; a listing read from one small file would otherwise be parsed by
+    one task. A listing in more partitions stays as it is, since its size is not known here.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    parts = files.rdd.getNumPartitions()
-    if parts < cores:
-        return files.repartition(cores)
-    if parts > cores * TASKS_PER_CORE:
-        return files.coalesce(cores * TASKS_PER_CORE)
-    return files
+    return files.repartition(cores) if files.rdd.getNumPartitions() < cores else files
 
 
 def split_tables(catalogued: DataFrame) -> DataFrame:

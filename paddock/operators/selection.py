@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.dates import week_start
 from paddock.functions.text import strip_text
-from paddock.schema import FAVOURITE_SLOTS, LINE_COLUMNS
+from paddock.schema import FAVOURITE_SLOTS, LINE_COLUMNS, MONTH
 
 # The day ranges the dashboard offers.
 DAY_RANGES = (7, 30, 60, 90, 180)
@@ -67,15 +67,15 @@ def normalize_lines(lines: DataFrame, missing: str = MISSING_TEXT) -> DataFrame:
     return lines.select(
         *[
             F.coalesce(strip_text(c), F.lit(missing)).alias(c) if c in TEXT_DIMENSIONS else F.col(c)
-            for c in LINE_COLUMNS
+            for c in [*LINE_COLUMNS, *(c for c in lines.columns if c == MONTH)]
         ]
     )
 
 
 def month_bound(lines: DataFrame, first_date: dt.date) -> Column | None:
     """A partition-pruning predicate for tables stored with a ``report_month`` column."""
-    if "report_month" in lines.columns:
-        return F.col("report_month") >= F.lit(first_date.replace(day=1))
+    if MONTH in lines.columns:
+        return F.col(MONTH) >= F.lit(first_date.replace(day=1))
     return None
 
 
@@ -83,7 +83,7 @@ def trailing_days(lines: DataFrame, view: DashboardView) -> DataFrame:
     """Lines dated in the view's day range; NULL dates drop out and there is no upper bound."""
     cond = F.col("report_date") >= F.lit(view.first_date)
     bound = month_bound(lines, view.first_date)
-    return lines.where(cond if bound is None else bound & cond)
+    return lines.where(cond if bound is None else bound & cond).drop(MONTH)
 
 
 def in_list(column: str, values: Sequence[str]) -> Column | None:
@@ -154,7 +154,7 @@ def history_scope(normalized: DataFrame, view: DashboardView) -> DataFrame:
     """The view's four filters over all dates on or after the series floor, ignoring the day range."""
     cond = F.col("report_date") >= F.lit(view.floor)
     bound = month_bound(normalized, view.floor)
-    scoped = normalized.where(cond if bound is None else bound & cond)
+    scoped = normalized.where(cond if bound is None else bound & cond).drop(MONTH)
     return filter_dimensions(scoped, view.yard_filter, view.categories, view.weights, view.prefixes)
 
 

@@ -6,7 +6,9 @@ itself (a browser session against the source site) happens outside Spark.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from paddock.operators import landing, listing
 from paddock.schema import FETCH_LEDGER, FETCH_LEDGER_TYPED
@@ -64,26 +66,30 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.fetch_outcomes(wh.fetch_requests(), wh.landed_files())
 
 
+def _existing(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    """The table at ``path``, or an empty one if there is none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def record_downloads(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Update the fetch ledger with every attempt that landed a file.
 
     The stored ledger (typed, one row per pair) at ``ledger_path`` gets only the pairs it
-    lacks appended. It starts from the data folder's ledger; an absent stored ledger counts
-    as empty. Returns the updated ledger as stored.
+    lacks appended: those of the data folder's ledger and those just landed. An absent ledger
+    counts as empty; one that cannot be read is an error and stays as it is. Returns the updated
+    ledger as stored.
     """
     wh = Warehouse(spark, data_dir)
-    ledger = wh.fetch_ledger()
+    ledger = _existing(spark, FETCH_LEDGER, wh.path("fetch_ledger"))
     landed = landing.latest_landed(wh.fetch_requests(), wh.landed_files())
     path = ledger_path or fresh_work_dir(spark, "fetch_ledger")
-    try:
-        stored = spark.read.schema(FETCH_LEDGER_TYPED).parquet(path)
-        stored.limit(1).collect()
-    except Exception:
-        stored = None
-    if stored is None:
-        landing.record_downloads(ledger, landed).write.mode("overwrite").parquet(path)
-    else:
-        landing.new_ledger_rows(stored, landed).write.mode("append").parquet(path)
+    stored = _existing(spark, FETCH_LEDGER_TYPED, path)
+    landing.new_ledger_rows(stored, landing.record_downloads(ledger, landed)).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from paddock.operators import facets, metrics, reports, selection
 from paddock.operators.metrics import METRICS
 from paddock.operators.selection import DAY_RANGES, DashboardView
+from paddock.schema import LINE_COLUMNS
 from paddock.session import fresh_work_dir
 from paddock.sources.sinks import write_by_category
 from paddock.sources.tables import Warehouse
 
-# Upper bound on the rows of an all-yards summary (one per weight range plus the total)
-# that summary_per_user hands to every user without favourites.
-MAX_SUMMARY_ROWS = 10_000
+# Keys that the all-yards summary is dealt over when users without favourites meet it.
+SUMMARY_SLOTS = 16
 
 
 def default_view(wh: Warehouse, days: int = 7) -> DashboardView:
@@ -38,7 +38,7 @@ def default_view(wh: Warehouse, days: int = 7) -> DashboardView:
 def _load(spark: SparkSession, data_dir: str, view: DashboardView | None):
     wh = Warehouse(spark, data_dir)
     view = selection.resolve_view(view or default_view(wh), wh.favourites())
-    return wh, view, selection.normalize_lines(wh.price_lines())
+    return wh, view, selection.normalize_lines(wh.price_lines(with_month=True))
 
 
 def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def summary_per_user(spark: SparkSession, data_dir: str, view: DashboardView | N
 
     Lines in the day range are first reduced to partial sums per (yard, weight range); only
     those few rows meet the (user, yard) favourites, and the per-user sums are added up from
-    them. A user without favourites gets the all-yards summary.
+    them. A user without favourites gets the all-yards summary, joined on a key that splits its rows.
     """
     wh, view, lines = _load(spark, data_dir, view)
     partials = metrics.metric_partials(selection.trailing_days(lines, view), ["saleyard", "weight_range"])
@@ -127,19 +127,11 @@ def summary_per_user(spark: SparkSession, data_dir: str, view: DashboardView | N
             *metrics.metrics_from_sums(),
         )
     )
-    rows = everyone.limit(MAX_SUMMARY_ROWS + 1).collect()
-    if len(rows) > MAX_SUMMARY_ROWS:
-        raise ValueError(f"more than {MAX_SUMMARY_ROWS} weight ranges in the day range")
+    slot = F.pmod(F.hash("weight_range"), F.lit(SUMMARY_SLOTS))
     unlisted = wh.favourites().select("user").distinct().join(favs.select("user").distinct(), "user", "left_anti")
-    schema = everyone.schema
-    summary_rows = F.array(
-        *[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]) for r in rows]
-    )
-    if rows:
-        unlisted_rows = unlisted.select("user", F.explode(summary_rows).alias("r")).select(
-            "user", *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields]
-        )
-        listed = listed.unionByName(unlisted_rows)
+    slots = unlisted.select("user", F.explode(F.sequence(F.lit(0), F.lit(SUMMARY_SLOTS - 1))).alias("slot"))
+    everyone_else = slots.join(everyone.withColumn("slot", slot), "slot").select(*listed.columns)
+    listed = listed.unionByName(everyone_else)
     return metrics.order_summary(listed, partition=["user"])
 
 
@@ -185,7 +177,9 @@ def weekly_pivot(
 ) -> DataFrame:
     """The weekly series of one metric as a matrix: a row per week, a column per weight range."""
     _, view, lines = _load(spark, data_dir, view)
-    return metrics.weekly_pivot(_weekly(lines, view, ["weight_range"], [metric]), metric)
+    weekly = _weekly(lines, view, ["weight_range"], [metric])
+    columns = weekly.select("weight_range").distinct().orderBy("weight_range").collect()
+    return metrics.weekly_pivot(weekly, metric, [row["weight_range"] for row in columns])
 
 
 def export_detail(lines: DataFrame, view: DashboardView, all_filters: bool = False) -> DataFrame:
@@ -203,7 +197,7 @@ def export_detail(lines: DataFrame, view: DashboardView, all_filters: bool = Fal
     dates = sel.select("report_date").distinct()
     yards = sel.select("saleyard").distinct()
     scope = selection.filter_dimensions(selection.trailing_days(lines, view), view.yard_filter)
-    return scope.join(dates, "report_date", "left_semi").join(yards, "saleyard", "left_semi").select(*lines.columns)
+    return scope.join(dates, "report_date", "left_semi").join(yards, "saleyard", "left_semi").select(*LINE_COLUMNS)
 
 
 def write_export(summary: DataFrame, detail: DataFrame, out_dir: str) -> None:

@@ -72,7 +72,7 @@ def ingest_files(
     (the merged table, partitioned by report month) and ``by_category`` (one folder per full
     category value). The raw contents are parsed once and staged as a written table under
     ``out_dir``, which also cuts the lineage to the inbox. ``archive``
-    receives the processed paths only after the table write has committed. If no file
+    receives all processed paths, rejected ones too, only after the table write has committed. If no file
     yields a line nothing is written to the table and the stored lines are returned as
     they stand. Returns the stored table as written.
     """
@@ -83,6 +83,8 @@ def ingest_files(
     rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     lines = staged.where(F.col("reason").isNull())
     if lines.isEmpty():
+        if archive is not None:
+            archive(staged.select("path").distinct())
         return stored.select(*LINE_COLUMNS)
     table = f"{out_dir}/price_lines.parquet"
     write_sale_lines(merge_lines(stored, lines), table)
@@ -91,7 +93,7 @@ def ingest_files(
         f"{out_dir}/category_labels"
     )
     if archive is not None:
-        archive(lines.select("path").distinct())
+        archive(staged.select("path").distinct())
     return written
 
 
@@ -111,7 +113,7 @@ def ingest_inbox(
     """Batch-ingest an inbox folder: read every file with its name and bytes, merge into the
     stored table at ``stored_path`` (absent counts as empty), write under ``out_dir`` and,
     after the table commits, move the processed files to ``archive_dir``."""
-    files = read_inbox(spark, inbox_dir)
+    files = read_inbox(spark, inbox_dir, "*.csv")
     stored = spark.read.schema(SALE_LINES).parquet(stored_path) if stored_path else spark.createDataFrame([], SALE_LINES)
     archive = (lambda paths: move_files(paths, inbox_dir, archive_dir)) if archive_dir else None
     return ingest_files(files, stored, out_dir, archive)
@@ -135,7 +137,7 @@ def append_inbox(
     only for the reports the inbox touches. Files move to ``archive_dir`` after the append
     commits. Returns the stored table.
     """
-    files = read_inbox(spark, inbox_dir)
+    files = read_inbox(spark, inbox_dir, "*.csv")
     parse.stage_reports(files).write.mode("overwrite").parquet(f"{work_dir}/staged")
     staged = spark.read.parquet(f"{work_dir}/staged")
     staged.where(F.col("reason").isNotNull()).select("path", "file_name", "reason").write.mode("overwrite").parquet(
@@ -144,6 +146,6 @@ def append_inbox(
     lines = staged.where(F.col("reason").isNull())
     if not lines.isEmpty():
         append_new_rows(lines, table_path)
-        if archive_dir:
-            move_files(lines.select("path").distinct(), inbox_dir, archive_dir)
+    if archive_dir:
+        move_files(staged.select("path").distinct(), inbox_dir, archive_dir)
     return spark.read.parquet(table_path).select(*LINE_COLUMNS)

@@ -57,3 +57,8 @@ def prefix_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale prefix, week and weight range, dollars per head against all prefixes."""
     lines = selection.normalize_lines(Warehouse(spark, data_dir).price_lines())
     return market.prefix_premium(lines)
+
+
+def head_change_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per yard and week, reported changes in head numbers beside heads sold."""
+    return market.head_change_trend(Warehouse(spark, data_dir).price_lines())

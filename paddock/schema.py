@@ -123,3 +123,6 @@ TABLES = {
     "landed_files": LANDED_FILES,
     "favourites": FAVOURITES,
 }
+
+# Partition column of the stored table: the first day of the report's month.
+MONTH = "report_month"

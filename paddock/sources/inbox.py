@@ -1,27 +1,49 @@
-"""The report inbox: raw files as Spark's binary-file source lists them."""
+"""The report inbox: a folder of raw files, read and archived on the executors."""
 
 from __future__ import annotations
 
 import os
+from fnmatch import fnmatchcase
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.functions.names import file_name_of_path
+from paddock.schema import REPORT_FILES
 
 
-def read_inbox(spark: SparkSession, inbox_dir: str, glob: str | None = None) -> DataFrame:
+def read_inbox(spark: SparkSession, inbox_dir: str, glob: str = "*") -> DataFrame:
     """Every file under ``inbox_dir`` (subfolders included) as ``(path, modified_at, length, content)``.
 
     Each delivery lands in its own subfolder, so a corrected file under an old name is a new
-    path. ``glob`` narrows the listing by file name before any file is opened.
+    path. ``glob`` narrows the listing by file name before any file is opened. The driver lists only
+    the inbox folder itself; executors list and read each delivery. Empty files and names
+    starting with ``_`` or ``.``, which Spark's own file source hides, are read like any other.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(inbox_dir).select(
-        "path", F.col("modificationTime").alias("modified_at"), "length", "content"
-    )
+    scheme = inbox_dir.partition("://")[0] + "://" if "://" in inbox_dir else ""
+    authority = inbox_dir.removeprefix(scheme).partition("/")[0] if scheme not in ("", "file://") else ""
+
+    def read(batches):
+        filesystem, _ = open_path(inbox_dir)
+        for batch in batches:
+            for entry in batch.column(0).to_pylist():
+                (top,) = filesystem.get_file_info([entry])
+                deep = top.type == FileType.Directory
+                for info in filesystem.get_file_info(FileSelector(entry, recursive=True)) if deep else [top]:
+                    if info.type != FileType.File or not fnmatchcase(info.base_name, glob):
+                        continue
+                    with filesystem.open_input_stream(info.path) as stream:
+                        content = stream.read()
+                    path = f"{scheme}{authority}{info.path}" if info.path.startswith("/") else f"{scheme}{info.path}"
+                    columns = [[path], [info.mtime], [len(content)], [content]]
+                    types = [pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], REPORT_FILES.names)
+
+    filesystem, root = open_path(inbox_dir)
+    entries = [(info.path,) for info in filesystem.get_file_info(FileSelector(root))]
+    listed = spark.createDataFrame(entries, "entry string")
+    return listed.repartition(max(len(entries), 1)).mapInArrow(read, REPORT_FILES)
 
 
 def scan_inbox(files: DataFrame) -> DataFrame:
@@ -30,35 +52,39 @@ def scan_inbox(files: DataFrame) -> DataFrame:
     return files.where(name.endswith(".csv") & ~name.startswith("combined"))
 
 
-def file_uri(path: str) -> str:
-    """A URI that names ``path`` on any file system: Spark's ``file:/x`` and bare local
-    paths become ``file:///x``; paths with a scheme (``hdfs://``, ``s3://``) are kept."""
-    if "://" in path:
-        return path
-    return "file://" + os.path.abspath(path.removeprefix("file:"))
+def open_path(path: str):
+    """The file system of ``path`` and the path on it. Names are taken as they are, not as URLs, so
+    spaces, ``#`` and letters of any script are fine."""
+    scheme, found, rest = path.partition("://")
+    if not found or scheme == "file":
+        return LocalFileSystem(), os.path.abspath(rest if found else path.removeprefix("file:"))
+    authority, _, inner = rest.partition("/")
+    filesystem, root = FileSystem.from_uri(f"{scheme}://{authority}/")
+    return filesystem, f"{root.rstrip('/')}/{inner}"
 
 
 def move_files(paths: DataFrame, source_root: str, archive_root: str) -> None:
     """Move each listed file (column ``path``) from under ``source_root`` to the same place
     under ``archive_root``.
 
-    The moves run on the executors, partition by partition, each opening the file system
-    from the path's URI, so archiving many files neither loops on the driver nor collects the
-    listing there.
+    The moves run on the executors, partition by partition, so archiving many files neither loops
+    on the driver nor collects the listing there. A task that runs again skips what its first
+    attempt has moved.
     """
-    src_root = file_uri(source_root).rstrip("/")
-    dst_root = file_uri(archive_root).rstrip("/")
 
     def move_partition(rows):
-        from pyarrow import fs
-
+        filesystem, source = open_path(source_root)
+        _, target = open_path(archive_root)
         for row in rows:
-            src = file_uri(row["path"])
-            if not src.startswith(src_root + "/"):
-                raise ValueError(f"{src} is not under {src_root}")
-            filesystem, src_path = fs.FileSystem.from_uri(src)
-            _, dst_path = fs.FileSystem.from_uri(dst_root + src[len(src_root) :])
-            filesystem.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
-            filesystem.move(src_path, dst_path)
+            _, path = open_path(row["path"])
+            inner = path.removeprefix(source.rstrip("/") + "/")
+            if inner == path:
+                raise ValueError(f"{path} is not under {source}")
+            moved = f"{target.rstrip('/')}/{inner}"
+            here, there = (info.type != FileType.NotFound for info in filesystem.get_file_info([path, moved]))
+            if there and not here:
+                continue
+            filesystem.create_dir(moved.rsplit("/", 1)[0], recursive=True)
+            filesystem.move(path, moved)
 
     paths.select("path").foreachPartition(move_partition)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.functions.dates import format_report_date
+from paddock.functions.dates import format_report_date, parse_label_date
 from paddock.functions.names import category_label
-from paddock.schema import LINE_COLUMNS
-
-MONTH = "report_month"
+from paddock.schema import LINE_COLUMNS, MONTH
 
 
 def with_report_month(lines: DataFrame) -> DataFrame:
@@ -37,13 +36,17 @@ def write_sale_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> No
 
 
 def write_by_category(lines: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """One output per non-null category, split on the full value, in one pass.
+    """One output folder per non-null category, split on the full value, in one pass.
+
+    The folder name comes from a copy of the column, so the files keep the value itself, also a blank
+    one, which no folder name can hold.
 
     Returns the label table ``(category, label)`` naming each output by its first 31
     characters; two categories may share a label, never an output.
     """
     rows = lines.where(F.col("category").isNotNull())
-    rows.hint("rebalance", "category").write.mode(mode).partitionBy("category").parquet(path)
+    named = rows.withColumn("category_folder", F.col("category"))
+    named.hint("rebalance", "category_folder").write.mode(mode).partitionBy("category_folder").parquet(path)
     return rows.select("category").distinct().withColumn("label", category_label("category"))
 
 
@@ -59,10 +62,22 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a header CSV with a fixed schema; an absent path counts as an empty table."""
+    """Read a header CSV with a fixed schema, columns matched by name and dates read day-first.
+
+    An absent path counts as an empty table; columns the file lacks are NULL.
+    """
     try:
-        return spark.read.schema(schema).option("header", True).csv(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        rows = spark.read.option("header", True).csv(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
+    read = {"date": parse_label_date}
+    return rows.select(
+        *[
+            (read.get(f.dataType.typeName(), F.col)(f.name) if f.name in rows.columns else F.lit(None))
+            .cast(f.dataType)
+            .alias(f.name)
+            for f in schema.fields
+        ]
+    )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.schema import LINE_COLUMNS, TABLES
+from paddock.schema import LINE_COLUMNS, MONTH, TABLES
 
 
 @dataclass(frozen=True)
@@ -27,9 +27,15 @@ class Warehouse:
         schema = TABLES[name]
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def price_lines(self) -> DataFrame:
-        """The stored report lines, 14 columns (a partition column, if any, dropped)."""
-        return self.spark.read.parquet(self.path("price_lines")).select(*LINE_COLUMNS)
+    def price_lines(self, with_month: bool = False) -> DataFrame:
+        """The stored report lines, 14 columns.
+
+        ``with_month`` also keeps ``report_month`` where the table is partitioned by it, so that date
+        bounds can leave out whole folders.
+        """
+        lines = self.spark.read.parquet(self.path("price_lines"))
+        month = [MONTH] if with_month and MONTH in lines.columns else []
+        return lines.select(*LINE_COLUMNS, *month)
 
     def report_files(self) -> DataFrame:
         return self.table("report_files")

@@ -7,8 +7,8 @@ de-duplicated, then anti-joined (NULL-safe, all 14 columns) against the stored r
 reports it touches, and only the missing rows are appended. Replaying a batch after a failure
 therefore adds nothing. No watermark is used: reports months late are normal and must count.
 
-File sources skip zero-byte files and names starting with ``_`` or ``.``; such files add no
-rows either way, but they are not listed in the quarantine by the stream.
+Spark's file source never lists empty files or names starting with ``_`` or ``.``. Deliveries packed
+as Parquet rows (``packed``) lose none of them, and one task reads many reports.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from paddock.operators import parse
-from paddock.schema import LINE_COLUMNS, SALE_LINES
+from paddock.schema import LINE_COLUMNS, REPORT_FILES, SALE_LINES
 from paddock.sources.sinks import MONTH, with_report_month, write_sale_lines
 
 BINARY_FILE = StructType(
@@ -41,42 +41,26 @@ def init_table(lines: DataFrame, table_path: str) -> None:
     write_sale_lines(lines.select(*LINE_COLUMNS).distinct(), table_path)
 
 
-# Most distinct report dates one batch may list for the stored-side scan filter; above it
-# the batch is scoped by month alone.
-MAX_BATCH_DATES = 10_000
-# Most distinct (yard, date) reports one batch may broadcast to narrow the stored rows;
-# above it the same semi join runs as a shuffle join.
-MAX_BROADCAST_REPORTS = 100_000
-
-
 def missing_rows(batch_lines: DataFrame, table_path: str) -> DataFrame:
     """The batch's distinct rows that the stored table at ``table_path`` lacks.
 
-    A stored row can only equal a new row of the same report, so the stored side is
-    narrowed before the NULL-safe anti join on all 14 columns: the batch's months prune
-    ``report_month`` folders, its report dates reach the Parquet scan as a pushed filter
-    (files are sorted by yard and date, so row groups are skipped), and a semi join on the
-    batch's (yard, date) keys leaves only rows of reports delivered again. The stored table
-    is therefore never shuffled whole, however much history it holds. The date list is
-    bounded by the files per batch and checked; the key table is broadcast only under its
-    checked bound.
+    A stored row can only equal a new row of the same report, so the stored side is narrowed before
+    the NULL-safe anti join on all 14 columns: the batch's months prune ``report_month`` folders (their
+    number is bounded by the calendar), its first and last date reach the Parquet scan, and a semi join on the batch's (yard, date) keys, of
+    the type Spark finds fit, leaves only rows of reports delivered again.
     """
     spark = batch_lines.sparkSession
     new = batch_lines.select(*LINE_COLUMNS).distinct()
-    dates = [r[0] for r in new.select("report_date").distinct().limit(MAX_BATCH_DATES + 1).collect()]
-    known = [d for d in dates if d is not None]
+    month = F.trunc("report_date", "month").alias("month")
+    spans = new.groupBy(month).agg(F.min("report_date").alias("first"), F.max("report_date").alias("last")).collect()
+    dated = [span for span in spans if span["month"] is not None]
+    scope = F.lit(False)
+    if dated:
+        within = F.col("report_date").between(min(s["first"] for s in dated), max(s["last"] for s in dated))
+        scope = F.col(MONTH).isin([s["month"] for s in dated]) & within
     stored = spark.read.schema(STORED_LINES).parquet(table_path)
-    if len(dates) <= MAX_BATCH_DATES:
-        months = sorted({d.replace(day=1) for d in known})
-        scope = F.col(MONTH).isin(months) & F.col("report_date").isin(known) if known else F.lit(False)
-        if len(known) < len(dates):
-            scope = scope | F.col(MONTH).isNull()
-        have = stored.where(scope)
-    else:
-        have = stored
+    have = stored.where(scope | F.col(MONTH).isNull() if len(dated) < len(spans) else scope)
     keys = new.select(F.col("saleyard").alias("k_yard"), F.col("report_date").alias("k_date")).distinct()
-    if keys.limit(MAX_BROADCAST_REPORTS + 1).count() <= MAX_BROADCAST_REPORTS:
-        keys = F.broadcast(keys)
     same_report = F.col("saleyard").eqNullSafe(F.col("k_yard")) & F.col("report_date").eqNullSafe(F.col("k_date"))
     have = have.select(*LINE_COLUMNS).join(keys, same_report, "left_semi")
     cond = [new[c].eqNullSafe(have[c]) for c in LINE_COLUMNS]
@@ -122,8 +106,12 @@ def ingest_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     staging_path: str | None = None,
+    packed: bool = False,
 ) -> StreamingQuery:
-    """Start the incremental ingest of every ``.csv`` file under ``inbox_dir``.
+    """Start the incremental ingest of every report under ``inbox_dir``.
+
+    With ``packed`` the inbox holds Parquet files, each a delivery with a row ``(path, modified_at,
+    length, content)`` for every report file; otherwise it holds the ``.csv`` files themselves.
 
     Files are found recursively from the one inbox folder, so each delivery may land in its
     own subfolder; with ``archive_dir`` processed files leave the inbox, which keeps the
@@ -136,12 +124,11 @@ def ingest_stream(
     micro-batch's parsed rows while it is processed (default: ``<checkpoint_path>-staged``).
     """
     staging_path = staging_path or f"{checkpoint_path.rstrip('/')}-staged"
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-    )
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if packed:
+        reader = reader.format("parquet").schema(REPORT_FILES).option("pathGlobFilter", "*.parquet")
+    else:
+        reader = reader.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if archive_dir:

@@ -259,3 +259,14 @@ def test_append_inbox_equals_the_full_merge(spark, tmp_path):
     # Nothing new on a second run: the table stays as it is.
     again_run = append_inbox(spark, inbox, table, str(tmp_path / "work2"))
     assert normalize_rows(again_run.collect()) == normalize_rows(merged.collect())
+
+
+def test_folder_ingest_reads_hidden_and_empty_files(spark, tmp_path):
+    rng = random.Random(21)
+    lines = [random_line(rng, "Roma", dt.date(2025, 4, 7))]
+    files = [file_row("inbox/a/_" + file_name("Roma", dt.date(2025, 4, 7)), render(lines, rng)), file_row("inbox/a/" + file_name("Dalby", dt.date(2025, 4, 8)), b"")]
+    inbox, archive, out = str(tmp_path / "inbox"), str(tmp_path / "archive"), str(tmp_path / "out")
+    write_inbox(inbox, files)
+    assert ingest_inbox(spark, inbox, None, out, archive_dir=archive).count() == 1
+    assert [r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["no_table"]
+    assert sorted(os.listdir(f"{archive}/a")) == sorted(f[0].rsplit("/", 1)[1] for f in files)

@@ -130,3 +130,20 @@ def test_prefix_premium(spark):
     got = {r["sale_prefix"]: r["premium"] for r in market.prefix_premium(spark.createDataFrame(rows, SALE_LINES)).collect()}
     whole = (30000 + 14000) / 40
     assert got == {"N": pytest.approx(1000.0 - whole), "F": pytest.approx(1400.0 - whole)}
+
+
+def test_head_change_trend_sums_both_sides_apart(spark):
+    rows = [
+        ("Roma ", dt.date(2025, 4, 8), 5.0, None),
+        ("Roma", dt.date(2025, 4, 13), None, 3.0),
+        ("Dalby", dt.date(2025, 4, 7), 4.0, None),
+        ("Dalby", None, 9.0, 9.0),
+        ("Emerald", dt.date(2025, 4, 14), None, -2.0),
+    ]
+    lines = spark.createDataFrame(rows, "saleyard string, report_date date, head_count double, head_change double")
+    found = {tuple(r) for r in market.head_change_trend(lines).collect()}
+    assert found == {
+        ("Roma", dt.date(2025, 4, 7), 3.0, 5.0),
+        ("Dalby", dt.date(2025, 4, 7), None, 4.0),
+        ("Emerald", dt.date(2025, 4, 14), -2.0, 0.0),
+    }
