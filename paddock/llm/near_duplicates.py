@@ -97,24 +97,28 @@ def telling_hashes(sketched: DataFrame, size: int) -> DataFrame:
     )
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, sketched: DataFrame, shingle: int, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, fine: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``b``) whose full sets have a similarity of ``percent`` or more.
 
-    The smallest hashes of a pair's union estimate its similarity first; only pairs within six
-    standard deviations of 0.8 or above meet with their texts.
+    Sketches with fewer than ``FINE`` hashes are full sets and decide at once. For longer documents the
+    smallest hashes of the pair's union estimate the similarity, and only pairs within six standard
+    deviations of 0.8 or above meet with their texts.
     """
-    lowest = least_shared(COARSE) / COARSE
+    lowest = least_shared(FINE) / FINE
 
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (
                 [np.asarray(x.values, np.int64).view(np.uint64) for x in batch.column(name)] for name in ("sketch_a", "sketch_b")
             )
-            likely = []
+            passed, whole = [], []
             for x, y in zip(left, right):
-                union = np.union1d(x, y)[:COARSE]
-                likely.append(np.isin(union, x).sum() + np.isin(union, y).sum() - len(union) >= lowest * len(union))
-            yield batch.select(["a", "b"]).filter(pa.array(likely, pa.bool_()))
+                whole.append(len(x) < FINE and len(y) < FINE)
+                union = np.union1d(x, y)[: None if whole[-1] else FINE]
+                common = np.isin(union, x, assume_unique=True).sum() + np.isin(union, y, assume_unique=True).sum() - len(union)
+                passed.append(common * 100 >= len(union) * percent if whole[-1] else common >= len(union) * lowest)
+            found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(whole, pa.bool_())], ["a", "b", "sure"])
+            yield found.filter(pa.array(passed, pa.bool_()))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,10 +133,11 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, sketched: DataFrame, shing
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
     side = lambda table, name, value: table.select(F.col("doc_id").alias(name), F.col(value).alias(f"{value}_{name}"))
-    sketch_pairs = pairs.join(side(sketched, "a", "sketch"), "a").join(side(sketched, "b", "sketch"), "b")
-    likely = sketch_pairs.mapInArrow(estimate, f"a {id_type}, b {id_type}")
-    text_pairs = likely.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
-    return text_pairs.mapInArrow(verify, f"a {id_type}, b {id_type}").distinct()
+    sketch_pairs = pairs.join(side(fine, "a", "sketch"), "a").join(side(fine, "b", "sketch"), "b")
+    compared = sketch_pairs.mapInArrow(compare, f"a {id_type}, b {id_type}, sure boolean").checkpoint()
+    text_pairs = compared.where("not sure").join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
+    verified = text_pairs.mapInArrow(verify, f"a {id_type}, b {id_type}")
+    return compared.where("sure").select("a", "b").union(verified).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -161,7 +166,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     firsts = classes.select(F.col("first_id").alias("doc_id"))
     active = telling_hashes(sketched.join(firsts, "doc_id", "left_semi"), COARSE).select("doc_id").distinct()
     texts = stored(docs.select("doc_id", "text").join(active, "doc_id", "left_semi"), "texts")
-    fine = sketches(texts, shingle, FINE)
+    fine = stored(sketches(texts, shingle, FINE), "fine")
     telling = stored(telling_hashes(fine, FINE), "telling")
 
     ends = telling.groupBy("hash").agg(
@@ -170,7 +175,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     listed = telling.join(ends.where("low < high"), "hash").select("doc_id", F.explode(F.array("low", "hub")).alias("end"))
     tried = listed.where("doc_id != end").select(F.least("doc_id", "end").alias("a"), F.greatest("doc_id", "end").alias("b"))
     tried = stored(tried.distinct(), "tried")
-    links = stored(similar_pairs(tried, texts, sketched, shingle, percent), "links")
+    links = stored(similar_pairs(tried, texts, fine, shingle, percent), "links")
     found = connected_components(links)
 
     placed = telling.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
@@ -187,7 +192,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     apart = (F.col("a") < F.col("b")) & (F.col("x") != F.col("y"))
     rest = left.join(right, (left["hash"] == right["hash"]) & apart & near_size & enough)
     rest = stored(rest.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "rest")
-    more = stored(similar_pairs(rest, texts, sketched, shingle, percent), "more")
+    more = stored(similar_pairs(rest, texts, fine, shingle, percent), "more")
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
