@@ -72,6 +72,8 @@ def _surrogate(kind: Column, value: Column, gender: Column, attempt: Column, key
     pick = lambda letters, i: F.substr(F.lit(letters), F.pmod(_byte(digest, i), F.lit(len(letters))) + 1, F.lit(1))
     character = lambda c, i: (
         F.when(c.rlike("[0-9]"), pick("0123456789", i))
+        .when(value.rlike("^[0-9a-f]+$"), pick("abcdef", i))
+        .when(value.rlike("^[0-9A-F]+$"), pick("ABCDEF", i))
         .when(c.rlike("[A-Z]"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", i))
         .when(c.rlike(r"\p{IsCyrillic}"), pick("абвгдежзиклмнопрстуфхцчшэюя", i))
         .when(c.rlike(r"\p{IsGreek}"), pick("αβγδεζηθικλμνξοπρστυφχψω", i))

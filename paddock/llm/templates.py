@@ -155,14 +155,10 @@ def find_benchmark_items(
         F.countDistinct("item_place").alias("matched"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
-    distinct = lambda side: F.size(F.array_distinct(F.col(f"pairs.{side}")))
-    one_to_one = (F.size("pairs") == distinct("0")) & (F.size("pairs") == distinct("1"))
-    names = dict(zip(("0", "1"), [f.name for f in stretches.schema["pairs"].dataType.elementType]))
-    one_to_one = (F.size("pairs") == F.size(F.array_distinct(F.col("pairs")[names["0"]]))) & (
-        F.size("pairs") == F.size(F.array_distinct(F.col("pairs")[names["1"]]))
-    )
+    sides = stretches.schema["pairs"].dataType.elementType.names
+    one_to_one = [F.size("pairs") == F.size(F.array_distinct(F.col("pairs")[side])) for side in sides]
     return (
-        stretches.where(one_to_one)
+        stretches.where(one_to_one[0] & one_to_one[1])
         .join(sizes, "item_id")
         .where(F.col("matched") >= F.col("n_windows") * min_share)
         .groupBy("doc_id", "item_id")
