@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.names import category_label
 from paddock.functions.text import strip_text
-from paddock.schema import LINE_COLUMNS
+from paddock.schema import LINE_COLUMNS, MEASURES
 
 REPORT_LINE_KEY = ("saleyard", "report_date", "category", "weight_range", "sale_prefix")
 
@@ -59,6 +59,35 @@ def conflicting_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def line_audit(lines: DataFrame) -> DataFrame:
+    """Lines that distort or drop out of the published averages, with ``problems``, all that apply.
+
+    * ``no_date``: no day range includes the line.
+    * ``no_heads``: its prices carry no weight.
+    * ``no_price``: it has heads but lacks an average price, so its heads pull an average down.
+    * ``zero_ckg``: no liveweight follows from a price per head and 0 cents per kg.
+    * ``disorder``: of minimum, average and maximum, an earlier one is above a later one.
+
+    NaN counts as missing. Repeated lines are listed each time.
+    """
+    known = {c: F.nanvl(c, F.lit(None).cast("double")) for c in MEASURES}
+    heads, ckg, per_head = known["head_count"], known["avg_lwt_ckg"], known["avg_per_head"]
+    above = F.lit(False)
+    for unit in ("lwt_ckg", "per_head"):
+        low, mean, high = (known[f"{part}_{unit}"] for part in ("min", "avg", "max"))
+        for earlier, later in ((low, mean), (mean, high), (low, high)):
+            above = above | F.coalesce(earlier > later, F.lit(False))
+    checks = {
+        "no_date": F.col("report_date").isNull(),
+        "no_heads": heads.isNull(),
+        "no_price": (heads > 0) & (ckg.isNull() | per_head.isNull()),
+        "zero_ckg": (ckg == 0) & (per_head > 0),
+        "disorder": above,
+    }
+    problems = F.array_compact(F.array(*[F.when(found, F.lit(name)) for name, found in checks.items()]))
+    return lines.select(*LINE_COLUMNS, problems.alias("problems")).where(F.size("problems") > 0)
+
+
 def category_sheet_labels(lines: DataFrame) -> DataFrame:
     """Each stored category (as stored), its 31-character output label, and whether another
     category shares that label."""

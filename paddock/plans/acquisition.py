@@ -6,6 +6,8 @@ itself (a browser session against the source site) happens outside Spark.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -66,10 +68,10 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.fetch_outcomes(wh.fetch_requests(), wh.landed_files())
 
 
-def _existing(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
-    """The table at ``path``, or an empty one if there is none."""
+def _existing(spark: SparkSession, schema: StructType, read: Callable[[], DataFrame]) -> DataFrame:
+    """The table that ``read`` opens, or an empty one if its path does not exist."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return read()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -85,10 +87,10 @@ def record_downloads(spark: SparkSession, data_dir: str, ledger_path: str | None
     ledger as stored.
     """
     wh = Warehouse(spark, data_dir)
-    ledger = _existing(spark, FETCH_LEDGER, wh.path("fetch_ledger"))
+    ledger = _existing(spark, FETCH_LEDGER, wh.fetch_ledger)
     landed = landing.latest_landed(wh.fetch_requests(), wh.landed_files())
     path = ledger_path or fresh_work_dir(spark, "fetch_ledger")
-    stored = _existing(spark, FETCH_LEDGER_TYPED, path)
+    stored = _existing(spark, FETCH_LEDGER_TYPED, lambda: spark.read.schema(FETCH_LEDGER_TYPED).parquet(path))
     landing.new_ledger_rows(stored, landing.record_downloads(ledger, landed)).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

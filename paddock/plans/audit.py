@@ -23,6 +23,11 @@ def conflicting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.conflicting_lines(Warehouse(spark, data_dir).price_lines())
 
 
+def line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored lines that distort or drop out of the averages, each with all its problems."""
+    return quality.line_audit(Warehouse(spark, data_dir).price_lines())
+
+
 def category_sheet_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's 31-character output label and whether it is shared."""
     return quality.category_sheet_labels(Warehouse(spark, data_dir).price_lines())

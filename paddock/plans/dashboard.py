@@ -26,11 +26,16 @@ from paddock.sources.tables import Warehouse
 SUMMARY_SLOTS = 16
 
 
+def after_latest_report(lines: DataFrame) -> dt.datetime:
+    """Midnight at the start of the day after the latest report."""
+    latest = lines.agg(F.max("report_date")).first()[0]
+    return dt.datetime.combine((latest or dt.date(1970, 1, 1)) + dt.timedelta(days=1), dt.time(0))
+
+
 def default_view(wh: Warehouse, days: int = 7) -> DashboardView:
     """The view a user first sees: as of midnight after the latest stored report date, the
     first-listed user's favourites as yard filter, no other filter."""
-    latest = wh.price_lines().agg(F.max("report_date")).first()[0]
-    as_of = dt.datetime.combine((latest or dt.date(1970, 1, 1)) + dt.timedelta(days=1), dt.time(0))
+    as_of = after_latest_report(wh.price_lines())
     first = wh.favourites().orderBy("row_no").select("user").first()
     return DashboardView(as_of=as_of, days=days, user=first["user"] if first else None)
 
@@ -98,15 +103,20 @@ def summary_all_ranges(spark: SparkSession, data_dir: str, view: DashboardView |
 
 
 def summary_per_user(spark: SparkSession, data_dir: str, view: DashboardView | None = None) -> DataFrame:
-    """The summary for every user's favourite yards, in one run.
+    """The summary for every user's favourite yards, in one run."""
+    wh, view, lines = _load(spark, data_dir, view)
+    return summarise_users(lines, wh.favourites(), view)
+
+
+def summarise_users(lines: DataFrame, favourites: DataFrame, view: DashboardView) -> DataFrame:
+    """The summary of normalized lines in the view's day range for every user's favourite yards.
 
     Lines in the day range are first reduced to partial sums per (yard, weight range); only
     those few rows meet the (user, yard) favourites, and the per-user sums are added up from
     them. A user without favourites gets the all-yards summary, joined on a key that splits its rows.
     """
-    wh, view, lines = _load(spark, data_dir, view)
     partials = metrics.metric_partials(selection.trailing_days(lines, view), ["saleyard", "weight_range"])
-    favs = selection.user_favourites(wh.favourites()).select("user", "saleyard").distinct()
+    favs = selection.user_favourites(favourites).select("user", "saleyard").distinct()
     per_user = (
         partials.join(favs, "saleyard")
         .groupingSets([["user", "weight_range"], ["user"]], "user", "weight_range")
@@ -128,7 +138,7 @@ def summary_per_user(spark: SparkSession, data_dir: str, view: DashboardView | N
         )
     )
     slot = F.pmod(F.hash("weight_range"), F.lit(SUMMARY_SLOTS))
-    unlisted = wh.favourites().select("user").distinct().join(favs.select("user").distinct(), "user", "left_anti")
+    unlisted = favourites.select("user").distinct().join(favs.select("user").distinct(), "user", "left_anti")
     slots = unlisted.select("user", F.explode(F.sequence(F.lit(0), F.lit(SUMMARY_SLOTS - 1))).alias("slot"))
     everyone_else = slots.join(everyone.withColumn("slot", slot), "slot").select(*listed.columns)
     listed = listed.unionByName(everyone_else)

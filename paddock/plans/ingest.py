@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.functions.text import strip_text
 from paddock.operators import parse
 from paddock.schema import LINE_COLUMNS, SALE_LINES
 from paddock.session import fresh_work_dir
@@ -98,9 +99,47 @@ def ingest_files(
 
 
 def ingest_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the data folder's inbox files into its stored lines; return the merged table."""
+    """Merge the data folder's inbox files into its stored lines; return the merged table.
+
+    The inbox is a table here, so its processed files are archived as a list of paths, ``archived``.
+    """
+    wh = Warehouse(spark, data_dir)
+    out_dir = out_dir or fresh_work_dir(spark, "ingest")
+    archive = lambda paths: paths.write.mode("overwrite").parquet(f"{out_dir}/archived")
+    return ingest_files(wh.report_files(), wh.price_lines(), out_dir, archive)
+
+
+def latest_deliveries(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``path``, ``saleyard`` and ``report_date`` of the file that counts for each delivered report.
+
+    That is the one that landed last; between files of the same time, the last path.
+    """
+    delivered = lines.select("path", "saleyard", "report_date").distinct().join(files.select("path", "modified_at"), "path")
+    newest = F.max_by("path", F.struct("modified_at", "path")).alias("path")
+    return delivered.groupBy("saleyard", "report_date").agg(newest)
+
+
+def replace_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored lines with every report that was delivered again replaced by its latest delivery.
+
+    Stored lines of a delivered yard (trimmed) and date go, also those the new delivery lacks; lines
+    without a date stay. Whole rows are kept once. Writes ``price_lines.parquet`` and the rejected files,
+    which replace nothing, to ``quarantine`` under ``out_dir``. Returns the table as written.
+    """
     wh = Warehouse(spark, data_dir)
-    return ingest_files(wh.report_files(), wh.price_lines(), out_dir or fresh_work_dir(spark, "ingest"))
+    out_dir = out_dir or fresh_work_dir(spark, "corrections")
+    parse.stage_reports(wh.report_files()).write.mode("overwrite").parquet(f"{out_dir}/staged")
+    staged = spark.read.parquet(f"{out_dir}/staged")
+    rejects = staged.where(F.col("reason").isNotNull()).select("path", "file_name", "reason")
+    rejects.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    lines = staged.where(F.col("reason").isNull())
+    latest = latest_deliveries(lines, wh.report_files())
+    reports = latest.select(F.col("saleyard").alias("yard"), F.col("report_date").alias("date"))
+    same_report = (strip_text("saleyard") == F.col("yard")) & (F.col("report_date") == F.col("date"))
+    others = wh.price_lines().join(reports, same_report, "left_anti")
+    table = f"{out_dir}/price_lines.parquet"
+    write_sale_lines(merge_lines(others, lines.join(latest.select("path"), "path", "left_semi")), table)
+    return spark.read.parquet(table).select(*LINE_COLUMNS)
 
 
 def ingest_inbox(

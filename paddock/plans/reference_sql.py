@@ -485,6 +485,60 @@ SELECT DISTINCT * FROM (
 )
 """
 
+DAILY_UPDATE = (
+    f"WITH merged AS ({INGEST_REPORTS}), {SUMMARY_PER_USER.strip().removeprefix('WITH').replace('price_lines', 'merged')}"
+)
+
+REPLACE_REPORTS = f"""
+WITH {PARSE_CTES},
+delivered AS (
+  SELECT p.saleyard, p.report_date, p.path FROM parsed p JOIN report_files f USING (path)
+  GROUP BY p.saleyard, p.report_date, p.path, f.modified_at
+  QUALIFY row_number() OVER (PARTITION BY p.saleyard, p.report_date ORDER BY f.modified_at DESC, p.path DESC) = 1
+)
+SELECT DISTINCT * FROM (
+  SELECT {LINE_COLS} FROM price_lines l WHERE NOT EXISTS (
+    SELECT 1 FROM delivered d WHERE d.saleyard = {_trim('l.saleyard')} AND d.report_date = l.report_date
+  )
+  UNION ALL
+  SELECT {LINE_COLS} FROM parsed WHERE path IN (SELECT path FROM delivered)
+)
+"""
+
+_NUMBERS = {c: f"CASE WHEN NOT isnan({c}) THEN {c} END" for c in _MEASURES}
+_OUT_OF_ORDER = " OR ".join(
+    f"coalesce({_NUMBERS[f'{a}_{unit}']} > {_NUMBERS[f'{b}_{unit}']}, false)"
+    for unit in ("lwt_ckg", "per_head")
+    for a, b in (("min", "avg"), ("avg", "max"), ("min", "max"))
+)
+
+LINE_AUDIT = f"""
+SELECT * FROM (
+  SELECT {LINE_COLS}, list_filter([
+    CASE WHEN report_date IS NULL THEN 'no_date' END,
+    CASE WHEN ({_NUMBERS['head_count']}) IS NULL THEN 'no_heads' END,
+    CASE WHEN ({_NUMBERS['head_count']}) > 0
+      AND (({_NUMBERS['avg_lwt_ckg']}) IS NULL OR ({_NUMBERS['avg_per_head']}) IS NULL) THEN 'no_price' END,
+    CASE WHEN avg_lwt_ckg = 0 AND ({_NUMBERS['avg_per_head']}) > 0 THEN 'zero_ckg' END,
+    CASE WHEN {_OUT_OF_ORDER} THEN 'disorder' END
+  ], lambda p: p IS NOT NULL) AS problems
+  FROM price_lines
+) WHERE len(problems) > 0
+"""
+
+HEAD_CHANGE_TREND = f"""
+SELECT {_trim('saleyard')} AS saleyard, CAST(date_trunc('week', report_date) AS DATE) AS week,
+       sum(head_change) AS head_change, coalesce(sum(head_count), 0) AS heads
+FROM price_lines WHERE report_date IS NOT NULL GROUP BY 1, 2
+"""
+
+_CSV_TEXT = ", ".join(f"nullif({c}, '') AS {c}" for c in _DIMS)
+_CSV_MEASURES = ", ".join(f"CASE WHEN isfinite({c}) THEN {c} END AS {c}" for c in _MEASURES)
+
+EXPORT_CSV_STORE = f"""
+SELECT nullif(saleyard, '') AS saleyard, strftime(report_date, '%d/%m/%Y') AS report_date, {_CSV_TEXT}, {_CSV_MEASURES}
+FROM price_lines
+"""
 
 PRICE_MOVEMENT = f"""
 WITH {DASHBOARD_CTES},
@@ -656,6 +710,11 @@ def sql_by_job() -> dict[str, str]:
         "redelivered_files": REDELIVERED_FILES,
         "ingest_reports": INGEST_REPORTS,
         "ingest_reports_stream": INGEST_REPORTS,
+        "daily_update": DAILY_UPDATE,
+        "replace_reports": REPLACE_REPORTS,
+        "line_audit": LINE_AUDIT,
+        "head_change_trend": HEAD_CHANGE_TREND,
+        "export_csv_store": EXPORT_CSV_STORE,
         "price_movement": PRICE_MOVEMENT,
         "late_reports": LATE_REPORTS,
         "missing_sale_dates": MISSING_SALE_DATES,

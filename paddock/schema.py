@@ -55,6 +55,15 @@ REPORT_HEADER_NAMES = (
 # Report header name -> line table column.
 HEADER_TO_COLUMN = dict(zip(REPORT_HEADER_NAMES, DIMENSIONS + MEASURES))
 
+# Line table, ledger and favourites column -> its name in a header CSV file.
+CSV_HEADERS = {
+    "saleyard": "Saleyard",
+    "report_date": "Report Date",
+    **{column: name for name, column in HEADER_TO_COLUMN.items()},
+    "user": "User",
+    **{f"favourite_{i}": f"Favourite_{i}" for i in range(1, 6)},
+}
+
 SALE_LINES = StructType(
     [StructField("saleyard", StringType()), StructField("report_date", DateType())]
     + [StructField(c, StringType()) for c in DIMENSIONS]

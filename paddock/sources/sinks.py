@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from paddock.functions.dates import format_report_date, parse_label_date
 from paddock.functions.names import category_label
-from paddock.schema import LINE_COLUMNS, MONTH
+from paddock.functions.text import blank_to_null
+from paddock.functions.values import parse_measure
+from paddock.schema import CSV_HEADERS, LINE_COLUMNS, MONTH
+
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"'}
+CSV_FILE_ROWS = 1_000_000
 
 
 def with_report_month(lines: DataFrame) -> DataFrame:
@@ -51,33 +56,57 @@ def write_by_category(lines: DataFrame, path: str, mode: str = "overwrite") -> D
 
 
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a header CSV; dates are written day-first as ``dd/MM/yyyy``."""
-    out = df.select(
-        *[
-            format_report_date(f.name).alias(f.name) if f.dataType.typeName() == "date" else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
-    out.write.mode(mode).option("header", True).csv(path)
+    """Write header CSV files, with the column names users see and dates as ``dd/MM/yyyy``.
+
+    Fields are quoted where they need it, with inner quotes doubled, and keep their white space and line
+    breaks. NULL, empty text and measures that are not finite are empty fields. Files are kept to
+    ``CSV_FILE_ROWS`` rows, since a file whose fields hold line breaks is read by one task.
+    """
 
+    def written(f: StructField) -> Column:
+        if f.dataType.typeName() == "date":
+            return format_report_date(f.name)
+        if f.dataType.typeName() == "double":
+            return F.when(F.abs(f.name) < float("inf"), F.col(f.name))
+        return F.col(f.name)
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a header CSV with a fixed schema, columns matched by name and dates read day-first.
+    out = df.select(*[written(f).alias(CSV_HEADERS.get(f.name, f.name)) for f in df.schema.fields])
+    options = {"emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode(mode).options(**CSV_FORMAT, **options, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
 
-    An absent path counts as an empty table; columns the file lacks are NULL.
+
+def number_rows(rows: DataFrame, name: str) -> DataFrame:
+    """Adds each row's position in its files, from 1, in the order of the file names.
+
+    ``rows`` must come straight from files that are not split. Only one row per file is ordered.
+    """
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    files = placed.groupBy("_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_file")) - F.col("_rows")
+    files = files.select("_file", (before - F.col("_first") + 1).alias("_shift"))
+    return placed.join(files, "_file").withColumn(name, F.col("_at") + F.col("_shift")).drop("_file", "_at", "_shift")
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, row_number: str | None = None) -> DataFrame:
+    """Read header CSV files with a fixed schema, columns matched by header name in any order.
+
+    Dates are read day-first and measures as decimal literals; anything else is NULL there. Text stays as
+    written, and an empty field is NULL. An absent path counts as an empty table; columns the file
+    lacks are NULL and unknown ones are left out. ``row_number`` names a column for the row's position.
     """
     try:
-        rows = spark.read.option("header", True).csv(path)
+        rows = spark.read.options(**CSV_FORMAT, multiLine=True).csv(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
-    read = {"date": parse_label_date}
-    return rows.select(
-        *[
-            (read.get(f.dataType.typeName(), F.col)(f.name) if f.name in rows.columns else F.lit(None))
-            .cast(f.dataType)
-            .alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    if row_number:
+        rows = number_rows(rows.drop(row_number), row_number)
+    parsers = {"date": parse_label_date, "double": parse_measure, "string": blank_to_null}
+
+    def column(f: StructField) -> Column:
+        name = CSV_HEADERS.get(f.name, f.name)
+        found = parsers.get(f.dataType.typeName(), F.col)(name) if name in rows.columns else F.lit(None)
+        return found.cast(f.dataType).alias(f.name)
+
+    return rows.select(*[column(f) for f in schema.fields])

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paddock.functions.dates import format_report_date
 from paddock.schema import LINE_COLUMNS, MONTH, TABLES
 
 
@@ -44,7 +45,10 @@ class Warehouse:
         return self.table("site_listing")
 
     def fetch_ledger(self) -> DataFrame:
-        return self.table("fetch_ledger")
+        """Yards and date labels. An updated ledger holds dates; they are read as labels too."""
+        ledger = self.spark.read.parquet(self.path("fetch_ledger"))
+        dated = ledger.schema["report_date"].dataType.typeName() == "date"
+        return ledger.select("saleyard", format_report_date("report_date").alias("report_date") if dated else "report_date")
 
     def fetch_requests(self) -> DataFrame:
         return self.table("fetch_requests")

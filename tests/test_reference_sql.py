@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from paddock.plans import acquisition, audit, dashboard, ingest, market
+from paddock.plans import acquisition, audit, csv_store, daily, dashboard, ingest, market
 from paddock.plans.reference_sql import sql_by_job
 from tests.conftest import assert_same_rows
 
@@ -43,6 +43,11 @@ JOBS = {
     "report_delivery_lag": ingest.report_delivery_lag,
     "redelivered_files": ingest.redelivered_files,
     "ingest_reports": ingest.ingest_reports,
+    "daily_update": daily.daily_update,
+    "replace_reports": ingest.replace_reports,
+    "line_audit": audit.line_audit,
+    "head_change_trend": market.head_change_trend,
+    "export_csv_store": csv_store.export_csv_store,
     "price_movement": market.price_movement,
     "late_reports": market.late_reports,
     "missing_sale_dates": market.missing_sale_dates,

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.selection import DashboardView
-from paddock.plans import acquisition, dashboard
-from paddock.schema import FAVOURITE_SLOTS, FETCH_LEDGER, SALE_LINES
+from paddock.plans import acquisition, csv_store, daily, dashboard, ingest
+from paddock.schema import FAVOURITE_SLOTS, FAVOURITES, FETCH_LEDGER, REPORT_FILES, SALE_LINES
 from paddock.sources.inbox import move_files
 from paddock.sources.sinks import read_csv_table, write_by_category, write_csv_table, write_sale_lines
+from tests.conftest import normalize_rows
 
 
 def acquisition_folder(data_root: str, folder: str, with_ledger: bool = True) -> str:
@@ -85,6 +86,67 @@ def test_csv_round_trip_with_other_column_order(spark, tmp_path):
     assert read_csv_table(spark, str(tmp_path / "absent"), FETCH_LEDGER).count() == 0
 
 
+def test_csv_files_keep_odd_text_and_number_favourites(spark, tmp_path):
+    texts = [' a, "b" ', "back\\slash\\", "two\nlines", "carriage\rreturn", "both\r\nends", '"', "\tx\u00a0", "#x", "'", ""]
+    dated = {"saleyard": "Roma", "report_date": dt.date(2025, 4, 7)}
+    rows = [{**dated, "category": t, "sale_prefix": t, "avg_per_head": 0.1 + 0.2} for t in texts]
+    lines = stored_lines(spark, [*rows, rows[0], {"saleyard": "Roma", "head_count": float("nan"), "head_change": float("inf")}])
+    lines.write.parquet(str(tmp_path / "price_lines.parquet"))
+    ledger = [("Roma", " 7/4/2025 "), ("Roma", " 7/4/2025 "), ("Roma", "n/a")]
+    spark.createDataFrame(ledger, FETCH_LEDGER).write.parquet(str(tmp_path / "fetch_ledger.parquet"))
+    written = csv_store.export_csv_store(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted(r["category"] or "" for r in written) == sorted([*texts, texts[0], ""])
+    assert {r["report_date"] for r in written} == {"07/04/2025", None}
+    assert {r["avg_per_head"] for r in written} == {0.1 + 0.2, None} and {r["head_count"] for r in written} == {None}
+
+    # Made up for the test: a favourites file with other columns, in another order.
+    users = tmp_path / "favourites.csv"
+    users.write_text("Favourite_2,Note,User\nRoma,x, ann\n,y,bob\nDalby,,cy\n")
+    for _ in range(2):
+        loaded = csv_store.import_csv_store(
+            spark, str(tmp_path / "out/lines.csv"), str(tmp_path / "out/ledger.csv"), str(users), str(tmp_path / "store")
+        )
+        assert loaded.count() == len(texts) + 1
+    found = spark.read.parquet(str(tmp_path / "store/favourites.parquet")).orderBy("row_no")
+    assert [(r["row_no"], r["user"], r["favourite_2"]) for r in found.collect()] == [(1, " ann", "Roma"), (2, "bob", None), (3, "cy", "Dalby")]
+    assert spark.read.parquet(str(tmp_path / "store/fetch_ledger.parquet")).count() == 2
+
+
+def test_rows_are_numbered_across_files(spark, tmp_path):
+    for name, rows in (("b.csv", range(3, 9)), ("a.csv", range(3))):
+        (tmp_path / name).write_text("User\n" + "".join(f"u{i}\n" for i in rows))
+    found = read_csv_table(spark, str(tmp_path), FAVOURITES, row_number="row_no").collect()
+    assert {(r["row_no"], r["user"]) for r in found} == {(i + 1, f"u{i}") for i in range(9)}
+
+
+def test_latest_delivery_replaces_a_report(spark, tmp_path):
+    day = dt.date(2025, 4, 7)
+    stored = [(" Roma", day, "Old"), ("Roma", None, "Undated"), ("roma", day, "Other yard"), ("Roma", dt.date(2025, 4, 8), "Next day")]
+    rows = [{"saleyard": y, "report_date": d, "category": c} for y, d, c in stored]
+    stored_lines(spark, rows).write.parquet(str(tmp_path / "price_lines.parquet"))
+    at = dt.datetime(2025, 5, 1)
+    files = [("1", at, "First"), ("2", at, "Second"), ("3", at - dt.timedelta(1), "Early")]
+    contents = [(f"inbox/{f}/Roma_07-04-2025.csv", t, 9, f"Category,Head Count\n{c},5\n".encode()) for f, t, c in files]
+    contents.append(("inbox/4/Roma_08-04-2025.csv", at, 0, b""))
+    spark.createDataFrame(contents, REPORT_FILES).write.parquet(str(tmp_path / "report_files.parquet"))
+    found = ingest.replace_reports(spark, str(tmp_path), str(tmp_path / "out"))
+    assert {r["category"] for r in found.collect()} == {"Second", "Undated", "Other yard", "Next day"}
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 1
+
+
+def test_daily_update_can_run_on_its_own_tables(spark, data_root, tmp_path):
+    data, again = f"{data_root}/sf0.001", tmp_path / "again"
+    first = daily.daily_update(spark, data, str(tmp_path / "first")).collect()
+    again.mkdir()
+    for table in ("report_files", "fetch_requests", "landed_files", "site_listing", "favourites"):
+        shutil.copy(f"{data}/{table}.parquet", again)
+    for table in ("price_lines", "fetch_ledger"):
+        shutil.copytree(tmp_path / f"first/{table}.parquet", again / f"{table}.parquet")
+    assert normalize_rows(daily.daily_update(spark, str(again)).collect()) == normalize_rows(first)
+    archived = spark.read.parquet(str(tmp_path / "first/archived")).count()
+    assert archived == ingest.inbox_catalog(spark, data).where("taken").count()
+
+
 def test_summary_for_users_without_favourites_has_no_size_limit(spark, tmp_path):
     lines = spark.range(12_000).select(
         F.lit("Roma").alias("saleyard"),
