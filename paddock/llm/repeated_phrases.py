@@ -9,9 +9,8 @@ stretches through them. Stretches that many documents share travel once.
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate, compress
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -23,9 +22,11 @@ from paddock.llm import hashing
 from paddock.session import fresh_work_dir
 
 ANCHOR_WORDS = 5
-# Stretches compiled into one automaton, and documents per anchor above which its windows are
-# dealt one by one, so that no anchor fills a shard.
-AUTOMATON_STRETCHES, SPLIT_ABOVE = 20_000, 20_000
+# Stretches compiled into one automaton (small ones stay in the processor's cache), and documents per
+# anchor above which its windows are dealt one by one, so that no anchor fills a shard.
+AUTOMATON_STRETCHES, SPLIT_ABOVE = 200, 20_000
+# Characters that stand for one word in an automaton.
+CODE_LENGTH = 3
 
 
 def _anchors(found: hashing.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,21 +122,29 @@ def stretches(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").join(shared, "doc_id").mapInArrow(cut, fields)
 
 
+def _word_code(n: int) -> str:
+    """``CODE_LENGTH`` characters for the n-th word; each position has its own range, so matches start at words."""
+    return chr(0x100 + (n & 127)) + chr(0x200 + (n >> 7 & 127)) + chr(0x300 + (n >> 14))
+
+
 def _locate(rows: list[tuple[int, str, int, int]], size: int) -> Iterator[tuple[int, str, list[int], list[int]]]:
     """For stretches (shard, words, first and last document with them): where windows lie that several documents have.
 
     Yields shard, stretch, the windows' places in it and the first document that has each.
     """
+    codes: dict[str, str] = {}
     first_doc: dict[str, int] = {}
     several = set()
-    edges = []
+    texts = []
     for _, stretch, low, high in rows:
-        # Places of the spaces around each word, with one before and one after the stretch.
-        spaces = list(accumulate(map(len, stretch.split(" ")), lambda at, n: at + n + 1, initial=0))
-        edges.append(spaces)
-        padded = f" {stretch} "
-        for start, end in zip(spaces, spaces[size:]):
-            window = padded[start : end + 1]
+        words = stretch.split(" ")
+        for word in words:
+            if word not in codes:
+                codes[word] = _word_code(len(codes))
+        text = "".join([codes[word] for word in words])
+        texts.append(text)
+        for start in range(0, len(text) - size * CODE_LENGTH + 1, CODE_LENGTH):
+            window = text[start : start + size * CODE_LENGTH]
             known = first_doc.setdefault(window, low)
             if known != low or low != high:
                 several.add(window)
@@ -145,12 +154,12 @@ def _locate(rows: list[tuple[int, str, int, int]], size: int) -> Iterator[tuple[
         return
     automaton = ahocorasick.Automaton()
     for window in several:
-        automaton.add_word(window, (len(window) - 1, first_doc[window]))
+        automaton.add_word(window, first_doc[window])
     automaton.make_automaton()
-    for (shard, stretch, _, high), spaces in zip(rows, edges):
-        found = [(end - length, first) for end, (length, first) in automaton.iter(f" {stretch} ") if first < high]
+    for (shard, stretch, _, high), text in zip(rows, texts):
+        found = [((end + 1) // CODE_LENGTH - size, first) for end, first in automaton.iter(text) if first < high]
         if found:
-            yield shard, stretch, [bisect_left(spaces, start) for start, _ in found], [first for _, first in found]
+            yield shard, stretch, [place for place, _ in found], [first for _, first in found]
 
 
 def locate_repeats(dealt: DataFrame, size: int) -> DataFrame:
