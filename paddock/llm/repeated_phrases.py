@@ -59,8 +59,9 @@ def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, pa.array(anchors[new].view(np.int64))], ["doc_id", "anchor"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    marks = docs.select("doc_id", "text").mapInArrow(mark, f"doc_id {id_type}, anchor long")
-    counts = marks.groupBy("anchor").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
+    # Counting ids needs both columns, so that the count and the join read one and the same shuffle.
+    marks = docs.select("doc_id", "text").mapInArrow(mark, f"doc_id {id_type}, anchor long").repartition("anchor")
+    counts = marks.groupBy("anchor").agg(F.count("doc_id").alias("n_docs")).where("n_docs > 1")
     return marks.join(counts, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "n_docs")).alias("shared"))
 
 
