@@ -29,8 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops the lines that ten or more documents share; documents left without text go."""
-    cleaned = line_runs.drop_repeated_lines(docs)
+    """Drops the lines that ten or more documents share from all but the first; documents left without text go."""
+    cleaned = line_runs.drop_repeated_lines(docs, keep_first=True)
     cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.where(F.btrim("text", F.lit(line_runs.EDGE_SPACE)) != "").select(docs.columns)
 

@@ -76,14 +76,17 @@ class LineRuns:
         return self._merged(runs).where(F.col("n_docs") >= self.min_docs).select(*HASH)
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, n_batches: int = 2) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, n_batches: int = 2, keep_first: bool = False
+) -> DataFrame:
     """Every document without the lines whose key occurs in at least ``min_docs`` documents.
 
     Returns the columns of ``docs`` with ``text`` cleaned, and a struct ``line_counts``
     (``n_lines`` before, ``n_dropped``). Documents enter the runs in ``n_batches`` batches, and
     the result does not depend on how many. A line counts once per row it occurs in. A null or
     empty text has one empty line and is returned as empty. Blank lines stay unless ``min_chars``
-    is 0. Columns that the operator also uses (``line_counts``) are replaced.
+    is 0. With ``keep_first``, a repeated line stays in the document with the smallest id that has it, so
+    that a text with many copies is not lost whole. Columns that the operator also uses (``line_counts``) are replaced.
     """
     spark = docs.sparkSession
     folder = fresh_work_dir(spark, "line-runs")
@@ -97,8 +100,12 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     for batch in range(n_batches):
         runs.add(hashes.where(F.col("batch") == batch))
     lines = hashes.select("doc_id", F.explode("hashes").alias("h")).select("doc_id", "h.*")
+    repeated = runs.repeated()
+    if keep_first:
+        repeated = repeated.join(lines.groupBy(*HASH).agg(F.min("doc_id").alias("first_id")), HASH)
+    marks = lines.join(repeated, HASH)
     found = (
-        lines.join(runs.repeated(), HASH)
+        (marks.where(~F.col("doc_id").eqNullSafe(F.col("first_id"))) if keep_first else marks)
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct(*HASH)).alias("_repeated"))
         .withColumnRenamed("doc_id", "_id")
