@@ -12,8 +12,19 @@ from pyspark.sql import functions as F
 from paddock.session import checkpoint_root
 
 # Titles that announce a person's name, by the gender they carry.
-MALE_TITLES = ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Господин", "Κύριος")
-FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "Κυρία")
+MALE_TITLES = (
+    "Mr", "Mister", "Sir", "Lord", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Signor", "Senhor", "Господин", "г-н", "Κύριος", "Κύριε",
+)
+FEMALE_TITLES = (
+    "Mrs", "Ms", "Miss", "Madam", "Lady", "Dame", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta",
+    "Dra", "Signora", "Senhora", "Госпожа", "г-жа", "Κυρία",
+)
+OTHER_TITLES = ("Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Mx", "Rev", "Reverend", "Judge", "Captain", "Доктор", "Профессор", "Δρ")
+# Capitalised words that are no part of a name, as in a headline.
+NO_NAMES = (
+    "The An And Or But If Of In On At To For From With By As Is Are Was Were Has Had Have Do Does Did Not No You Your My Me His Her He "
+    "She It Its We Our They Their This That These Those What When Where Who Why How Der Die Das Und Le La Les Et El Los Las Y"
+).split()
 
 # Syllables that names are built from, by script; a last syllable shows the gender.
 SYLLABLES = {
@@ -23,19 +34,27 @@ SYLLABLES = {
 }
 ENDINGS = {"latin": ("n", "na"), "cyrillic": ("н", "на"), "greek": ("ς", "να")}
 
-TITLES = "|".join(MALE_TITLES + FEMALE_TITLES)
+TITLES = "|".join(sorted(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES, key=len, reverse=True))
+TITLE = rf"(?:{TITLES})\.?[\s\p{{Z}}]{{1,2}}"
+NAME_WORD = r"\p{Lu}[\p{L}\p{M}]+"
+# What may stand before a word of a name: initials, particles, and a letter with an apostrophe.
+LEAD = r"(?:\p{Lu}(?:\. ?| )){0,3}(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|zu|ter) ){0,3}(?:\p{L}['’])?"
+NAME_PART = rf"{LEAD}(?!(?:{TITLES}|{'|'.join(NO_NAMES)})(?![\p{{L}}\p{{M}}])){NAME_WORD}"
+TITLED_NAME = rf"(?<![\p{{L}}\p{{M}}])(?:{TITLE}){{1,3}}{NAME_PART}(?:[ \u00a0-]{NAME_PART}){{0,3}}"
 # What counts as an entity, by type; where two could start at one place the first wins.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"[\p{L}\p{M}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])(?=[A-Za-z_-]*[0-9])[0-9A-Za-z_-]{24,}(?![\p{L}\p{N}])",
     "address": r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{N}]|\.[0-9])",
     "phone": r"(?<![\p{N}])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\p{N}])",
     "number": r"(?<![\p{N}.])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{N}])|(?<![\p{N}.,])[0-9](?:[ -]?[0-9]){8,18}(?![\p{N}])",
-    "name": rf"(?<=(?<![\p{{L}}])(?:{TITLES})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+# In documents that name a person, every capitalised word may be a mention.
+ANY_OR_WORD = rf"{ANY}|(?<![\p{{L}}\p{{M}}\p{{N}}]){NAME_WORD}(?![\p{{L}}\p{{M}}\p{{N}}@])"
 # Documents without any of these cannot hold an entity, which spares them the search.
-HINT = rf"[0-9@]|(?:{TITLES})\.? "
+HINT = "[0-9@]"
+TITLE_HINT = rf"(?<![\p{{L}}\p{{M}}]){TITLE}"
 
 
 def entity_type(entity: Column) -> Column:
@@ -84,22 +103,11 @@ def _surrogate(kind: Column, value: Column, gender: Column, attempt: Column, key
     octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.pmod(_byte(digest, i * 5), F.lit(254)) + 1)
 
     def name(script: str) -> Column:
-        part = lambda p: F.initcap(
-            F.concat(
-                F.array_join(
-                    F.transform(
-                        F.sequence(F.lit(0), attempt + 2),
-                        lambda i: F.element_at(
-                            F.array(*map(F.lit, SYLLABLES[script])),
-                            F.pmod(_byte(digest, i * 7 + p * 3), F.lit(len(SYLLABLES[script]))) + 1,
-                        ),
-                    ),
-                    "",
-                ),
-                F.when((gender == "f") & F.lit(p == 0), ENDINGS[script][1]).otherwise(ENDINGS[script][0]),
-            )
+        syllable = lambda i: F.element_at(
+            F.array(*map(F.lit, SYLLABLES[script])), F.pmod(_byte(digest, i * 7), F.lit(len(SYLLABLES[script]))) + 1
         )
-        return F.when(value.contains(" "), F.concat_ws(" ", part(0), part(1))).otherwise(part(0))
+        ending = F.when(gender == "f", ENDINGS[script][1]).otherwise(ENDINGS[script][0])
+        return F.initcap(F.concat(F.array_join(F.transform(F.sequence(F.lit(0), attempt + 2), syllable), ""), ending))
 
     named = (
         F.when(value.rlike(r"^\p{IsCyrillic}"), name("cyrillic"))
@@ -145,13 +153,46 @@ def _formatted(entity: Column, kind: Column, surrogate: Column) -> Column:
         ),
         "",
     )
-    shouted = (F.upper(entity) == entity) & kind.isin("email", "name")
+    shouted = (F.upper(entity) == entity) & (kind == "email")
     return F.when(kind.isin("phone", "number"), woven).when(shouted, F.upper(surrogate)).otherwise(surrogate)
 
 
+def _entities(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``entity``, ``kind``, ``value`` of all entities, and what a word of a name says of gender.
+
+    A name gives a row for each of its words, with the lower-case word as entity.
+    """
+    text, entity, kind = F.col("text"), F.col("entity"), F.col("kind")
+    search = lambda hint, pattern: F.when(text.rlike(hint), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    phrases = (
+        docs.select("doc_id", F.explode(F.array_distinct(F.concat(search(HINT, ANY), search(TITLE_HINT, TITLED_NAME)))).alias("entity"))
+        .withColumn("kind", entity_type(entity))
+        .withColumn("titled", F.when(kind == "name", entity))
+    )
+    name = F.regexp_replace(entity, rf"^(?:{TITLE})+", "")
+    words = F.when(kind == "name", F.regexp_extract_all(name, F.lit(NAME_WORD), F.lit(0))).otherwise(F.array(entity))
+    has_title = lambda titles: F.coalesce(F.col("titled").rlike(rf"^(?:{'|'.join(titles)})(?![\p{{L}}\p{{M}}])"), F.lit(False))
+    return (
+        phrases.select("doc_id", "kind", "titled", F.posexplode(words).alias("place", "entity"))
+        .withColumn("value", canonical(entity, kind))
+        .select(
+            "doc_id",
+            F.when(kind == "name", F.col("value")).otherwise(entity).alias("entity"),
+            "kind",
+            "value",
+            has_title(FEMALE_TITLES).alias("female"),
+            (has_title(MALE_TITLES) | (F.col("place") > 0)).alias("male_or_surname"),
+        )
+    )
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """The columns of ``docs`` with surrogates in ``text``, and ``n_replaced``, the places changed.
 
+    A person's name is found by a title before it. Each of its words has one surrogate, which
+    replaces every capitalised mention in that document: the full name, the surname or the given name,
+    with or without a title. Initials stay.
+
     ``key`` is a secret: the same key gives the same surrogates for the same table. A null text
     stays null with 0 places, as does a text without entities. Repeated rows are changed alike. A
     column named ``n_replaced`` is replaced. Entities travel as distinct values, so one that fills a
@@ -159,48 +200,47 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     text = F.col("text")
-    entities = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    found = (
-        docs.select("doc_id", "text")
-        .where(text.rlike(HINT))
-        .select(
-            "doc_id",
-            F.explode(F.array_distinct(entities)).alias("entity"),
-            text.rlike(rf"(?:{'|'.join(FEMALE_TITLES)})\.? ").alias("any_female"),
-            F.when(text.rlike(rf"(?:{'|'.join(FEMALE_TITLES)})\.? "), text).alias("_text"),
-        )
-        .withColumn("kind", entity_type(F.col("entity")))
-        .withColumn("value", canonical(F.col("entity"), F.col("kind")))
-    )
-    is_female = F.col("any_female") & (F.col("kind") == "name") & F.exists(
-        F.array(*[F.lit(t) for t in FEMALE_TITLES]),
-        lambda t: F.col("_text").contains(F.concat(t, F.lit(" "), F.col("entity")))
-        | F.col("_text").contains(F.concat(t, F.lit(". "), F.col("entity"))),
-    )
-    found = found.select("doc_id", "entity", "kind", "value", is_female.alias("female")).checkpoint()
-    people = found.groupBy("kind", "value").agg(F.when(F.max("female"), "f").otherwise("m").alias("gender"))
+    found = _entities(docs).checkpoint()
+    is_female = F.bool_or("female") & ~F.bool_or("male_or_surname")
+    people = found.groupBy("kind", "value").agg(F.when(is_female, "f").otherwise("m").alias("gender"))
     surrogates = assign_surrogates(people, key)
     spellings = found.select("entity", "kind", "value").distinct().join(surrogates, ["kind", "value"])
     spellings = spellings.select("entity", _formatted(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new"))
     per_doc = (
-        found.select("doc_id", "entity")
-        .distinct()
+        found.groupBy("doc_id", "entity")
+        .agg(F.bool_or(F.col("kind") == "name").alias("is_name"))
         .join(spellings, "entity")
         .groupBy("doc_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("entity", "new"))).alias("_new"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("entity", "new"))).alias("_new"), F.bool_or("is_name").alias("_named"))
         .withColumnRenamed("doc_id", "_id")
     )
     joined = docs.join(per_doc, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     pieces = joined.withColumns(
         {
-            "_between": F.when(F.col("_new").isNotNull(), F.split(text, ANY, -1)),
-            "_found": F.when(F.col("_new").isNotNull(), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))),
+            "_between": F.when(F.col("_named"), F.split(text, ANY_OR_WORD, -1)).when(~F.col("_named"), F.split(text, ANY, -1)),
+            "_found": F.when(F.col("_named"), F.regexp_extract_all(text, F.lit(ANY_OR_WORD), F.lit(0))).when(
+                ~F.col("_named"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
+            ),
         }
     )
-    rewritten = F.array_join(
-        F.zip_with("_between", "_found", lambda b, e: F.concat(b, F.coalesce(F.element_at(F.col("_new"), e), F.lit("")))), ""
+
+    def replacement(e: Column) -> Column:
+        word = F.element_at(F.col("_new"), F.lower(e))
+        return F.when(~is_word(e), F.element_at(F.col("_new"), e)).when(F.upper(e) == e, F.upper(word)).otherwise(word)
+
+    is_word = lambda e: ~e.rlike("[0-9@]")
+    pieces = pieces.withColumn("_put", F.transform("_found", replacement))
+    # The words of one name are one place.
+    goes_on = lambda i: (
+        is_word(F.get("_found", i))
+        & is_word(F.get("_found", i - 1))
+        & F.get("_put", i - 1).isNotNull()
+        & F.get("_between", i).rlike(rf"^(?:[ \u00a0-]{LEAD}|['’])$")
     )
+    places = F.filter("_put", lambda new, i: new.isNotNull() & ~(F.col("_named") & (i > 0) & F.coalesce(goes_on(i), F.lit(False))))
+    put = F.zip_with("_put", "_found", lambda new, e: F.coalesce(new, e))
+    rewritten = F.array_join(F.zip_with("_between", put, lambda b, e: F.concat(b, F.coalesce(e, F.lit("")))), "")
     return pieces.select(
         *[F.coalesce(rewritten, text).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_replaced"],
-        F.coalesce(F.size("_found"), F.lit(0)).cast("long").alias("n_replaced"),
+        F.coalesce(F.size(places), F.lit(0)).cast("long").alias("n_replaced"),
     )

@@ -36,6 +36,25 @@ def test_surrogates_keep_form_and_identity(spark):
     assert new == [r["text"] for r in replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()]
 
 
+def test_every_mention_of_a_name_gets_its_surrogate(spark):
+    # The people are made up for the test.
+    texts = [
+        "Mrs Lena Brook met us. Lena Brook said that Brook's plan holds. LENA BROOK left.",
+        "Dr Omar Field came. Then Mr Field and Omar Field spoke to Prof. Dr. J. van der Berg-Stone.",
+        "Omar walks over the Field.",
+    ]
+    rows = replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()
+    new = [r["text"] for r in rows]
+    for name in ("lena", "brook", "omar", "field", "berg", "stone"):
+        assert name not in (new[0] + new[1]).lower()
+    lena, brook = new[0].split()[1], new[0].split()[2]
+    assert new[0] == f"Mrs {lena} {brook} met us. {lena} {brook} said that {brook}'s plan holds. {lena.upper()} {brook.upper()} left."
+    omar, field = new[1].split()[1:3]
+    assert new[1].startswith(f"Dr {omar} {field} came. Then Mr {field} and {omar} {field} spoke to Prof. Dr. J. van der ")
+    assert len({lena, brook, omar, field}) == 4 and new[2] == texts[2]
+    assert [r["n_replaced"] for r in rows] == [4, 4, 0]
+
+
 def test_sample_prefers_the_target(spark):
     texts = [prose(i, 80) for i in range(60)] + [" ".join(f"spam{j % 7}" for j in range(80)) for _ in range(20)] + odd_texts()[:3]
     docs = documents(spark, texts)
