@@ -26,6 +26,18 @@ UNITS = (
     "second seconds minute minutes hour hours day days week weeks month months year years dollar dollars euro euros "
     "cent cents percent degrees celsius fahrenheit volts watts"
 ).split()
+# Words that a number goes on after, with "and" or without: one hundred and five.
+SCALES = "hundred thousand million billion".split()
+# Words that are no names though they open sentences.
+COMMON_WORDS = (
+    "a an the this that these those here there some any each every all both no not one only another other many much more most few several "
+    "i you he she it we they my your his her its our their who whom whose which what when where why how if then so because although though "
+    "while since until unless whether as and or but nor yet also however therefore thus hence in on at by for from to of with without into "
+    "onto over under after before during between among through about against along around near is are was were be been being am do does "
+    "did has have had can could should would shall must might let calculate compute find determine solve write give given suppose assume "
+    "consider choose select explain describe answer question show prove name list state use using read complete identify imagine once "
+    "today yesterday tomorrow now later first second next last finally"
+).split()
 
 NUMBER, UNIT, NAME = 1, 2, 3
 # Window hashes are first looked up in a table of this many bits, whatever the benchmark's size.
@@ -37,20 +49,23 @@ def _word_hashes(words: list[str]) -> np.ndarray:
 
 
 _NUMBER_HASHES, _UNIT_HASHES = _word_hashes(NUMBER_WORDS), _word_hashes(UNITS)
+_SCALE_HASHES, _COMMON_HASHES = _word_hashes(SCALES), _word_hashes(COMMON_WORDS)
+_AND_HASH, _ONE_HASH = (_word_hashes([word])[0] for word in ("and", "one"))
 _PLACEHOLDERS = hashing.mixed(np.arange(1, 5, dtype=np.uint64))
 
 _BYTES = np.arange(256)
 _DIGIT = (_BYTES >= 48) & (_BYTES <= 57)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 _WORD = _DIGIT | _UPPER | (_BYTES >= 97) & (_BYTES <= 122) | (_BYTES >= 128)
-_ENDS = np.isin(_BYTES, [ord(c) for c in ".!?:\"\n"])
+_PARTS = ~(hashing.IS_SPACE | (_BYTES == ord("-")))
 
 
 def template(part: hashing.Slice) -> tuple[hashing.Words, np.ndarray]:
     """Tokens of a slice with placeholders hashed by type, and each token's type (0: as written).
 
     A token is a run of letters and digits; a point or comma between digits belongs to the number.
-    A name starts with one capital inside a sentence.
+    A name starts with one capital and is no common word, wherever it stands. Neighbours of one type
+    with only white space or a hyphen between them are one token: "Mary Ann", "twenty-five".
     """
     data = part.data
     digit = np.zeros(len(data) + 2, bool)
@@ -64,16 +79,29 @@ def template(part: hashing.Slice) -> tuple[hashing.Words, np.ndarray]:
         return found, kind
     kind[np.isin(found.hashes, _UNIT_HASHES)] = UNIT
     kind[_DIGIT[data[starts]] | np.isin(found.hashes, _NUMBER_HASHES)] = NUMBER
-    # A sentence ends in the gap before a token that starts one.
-    ended = np.concatenate([[0], np.cumsum(_ENDS[data] & (blanked == 32))])
-    previous = np.concatenate([[0], ends[:-1]])
-    opens = ended[starts] > ended[np.minimum(previous, starts)]
-    opens[found.first[:-1][found.first[:-1] < len(starts)]] = True
     capitals = np.concatenate([[0], np.cumsum(_UPPER[data])])
     named = _UPPER[data[starts]] & (capitals[ends] - capitals[starts] == 1) & (ends - starts > 1)
-    kind[named & ~opens & (kind == 0)] = NAME
-    found.hashes = np.where(kind > 0, _PLACEHOLDERS[kind], found.hashes)
-    return found, kind
+    kind[named & (kind == 0) & ~np.isin(found.hashes, _COMMON_HASHES)] = NAME
+    # Whether white space or a hyphen is all that parts a token from the one before it.
+    parted = np.concatenate([[0], np.cumsum(_PARTS[data])])
+    joined = np.zeros(len(starts) + 1, bool)
+    joined[1:-1] = (found.doc[1:] == found.doc[:-1]) & (parted[starts[1:]] == parted[ends[:-1]])
+    scale = np.isin(found.hashes, _SCALE_HASHES)
+    one = (found.hashes == _ONE_HASH) & joined[1:]
+    one[:-1] &= scale[1:]
+    ones = (found.hashes == _ONE_HASH) & joined[:-1] & np.concatenate([[False], kind[:-1] == NUMBER])
+    kind[one | ones] = NUMBER
+    # "and" within a number: one hundred and five.
+    linked = (found.hashes == _AND_HASH) & joined[:-1] & joined[1:]
+    linked[1:] &= scale[:-1]
+    linked[:-1] &= (kind[1:] == NUMBER) | (found.hashes[1:] == _ONE_HASH)
+    after = np.flatnonzero(linked[:-1]) + 1
+    kind[after - 1] = kind[after] = NUMBER
+    heads = np.flatnonzero(~(joined[:-1] & (kind > 0) & (kind == np.concatenate([[0], kind[:-1]]))))
+    kind = kind[heads]
+    hashes = np.where(kind > 0, _PLACEHOLDERS[kind], found.hashes[heads])
+    last = np.append(heads[1:], len(starts)) - 1
+    return hashing.Words(starts[heads], ends[last], found.doc[heads], hashes, np.searchsorted(heads, found.first)), kind
 
 
 def _windows(part: hashing.Slice, size: int, min_literal: int):
@@ -92,7 +120,9 @@ def _filter_slots(hashes: np.ndarray) -> np.ndarray:
 def template_windows(texts: DataFrame, id_column: str, size: int, min_literal: int, only: np.ndarray | None) -> DataFrame:
     """``id``, ``window`` (hash), ``place`` and ``slots`` (typed values in order) of template windows.
 
-    ``only`` is a table of ``2**FILTER_BITS`` flags; windows whose flag is not set are left out.
+    ``only`` is a table of ``2**FILTER_BITS`` flags; windows whose flag is not set are left out. Without
+    it the texts are benchmark items: a value at either end of one is null in ``slots``, as words around
+    the item may join it in a document.
     """
     flags = None if only is None else texts.sparkSession.sparkContext.broadcast(np.packbits(only))
 
@@ -105,11 +135,10 @@ def template_windows(texts: DataFrame, id_column: str, size: int, min_literal: i
                     hit = wanted[_filter_slots(hashes)]
                     hashes, at = hashes[hit], at[hit]
                 doc = found.doc[at]
+                ends = set() if wanted is not None else {*found.first[:-1].tolist(), *(found.first[1:] - 1).tolist()}
+                value = lambda j: " ".join(part.data[found.starts[j] : found.ends[j]].tobytes().decode().lower().replace("-", " ").split())
                 slots = [
-                    [
-                        f"{kind[j]}{part.data[found.starts[j]:found.ends[j]].tobytes().decode().lower()}"
-                        for j in (i + np.flatnonzero(kind[i : i + size]))
-                    ]
+                    [None if j in ends else f"{kind[j]}{value(j)}" for j in (i + np.flatnonzero(kind[i : i + size])).tolist()]
                     for i in at
                 ]
                 yield pa.RecordBatch.from_arrays(
@@ -150,7 +179,7 @@ def find_benchmark_items(
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"))
     matches = windows.withColumnRenamed("id", "doc_id").join(items, "window")
     shift = (F.col("place") - F.col("item_place")).alias("shift")
-    pairs = F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours"))
+    pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("theirs"), F.col("slots").alias("ours")), lambda p: p["theirs"].isNotNull())
     stretches = matches.groupBy("doc_id", "item_id", shift).agg(
         F.countDistinct("item_place").alias("matched"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),

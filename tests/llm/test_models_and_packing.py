@@ -86,6 +86,20 @@ def test_leaks_with_changed_values(spark):
     assert find_benchmark_items(spark.createDataFrame([], SCHEMA), benchmark).collect() == []
 
 
+def test_leaks_whose_new_values_have_other_lengths(spark):
+    item = "At the mill a farmer grinds 25 sacks of wheat. Ann buys half of them and sells the rest at the old market"
+    texts = [
+        item.replace("25", new).replace("Ann", name)
+        for new, name in [("twenty-five", "Ann"), ("25", "Mary Ann"), ("one hundred and five", "Tom"), ("forty one", "Mary Ann")]
+    ]
+    # A name before the item, other line breaks.
+    second = "Ann buys a loaf of bread at the old market and then Ann sells half of it to the miller"
+    texts += ["Greetings " + second.replace("a loaf", "a\nloaf")]
+    benchmark = spark.createDataFrame([(1, item), (2, second)], "item_id long, text string")
+    found = find_benchmark_items(documents(spark, [*texts, prose(4, 60)]), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)}
+
+
 def test_packing_is_an_exact_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = odd_texts() + [prose(i, 40 * (i % 9 + 1)) for i in range(60)] + ["Don't İstanbul's ΣΑΣ <|endoftext|>. é ﬁn 12,5"]
