@@ -7,7 +7,7 @@ one to one from question to document, as they do when a question was only given
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -60,19 +60,50 @@ _WORD = _DIGIT | _UPPER | (_BYTES >= 97) & (_BYTES <= 122) | (_BYTES >= 128)
 _PARTS = ~(hashing.IS_SPACE | (_BYTES == ord("-")))
 
 
-def template(part: hashing.Slice) -> tuple[hashing.Words, np.ndarray]:
-    """Tokens of a slice with placeholders hashed by type, and each token's type (0: as written).
+# Signs that tell one calculation from another, with a random value each.
+_SIGNS = np.where(np.isin(_BYTES, [ord(c) for c in "+-*/=<>^%"]), hashing.mixed(np.arange(256, 512, dtype=np.uint64)), np.uint64(0))
 
-    A token is a run of letters and digits; a point or comma between digits belongs to the number.
-    A name starts with one capital and is no common word, wherever it stands. Neighbours of one type
-    with only white space or a hyphen between them are one token: "Mary Ann", "twenty-five".
-    """
+
+def _tokens(part: hashing.Slice) -> hashing.Words:
+    """Runs of letters and digits; a point or comma between digits belongs to the number."""
     data = part.data
     digit = np.zeros(len(data) + 2, bool)
     digit[1:-1] = _DIGIT[data]
     inner = digit[:-2] & digit[2:] & ((data == 46) | (data == 44))
     blanked = np.where(_WORD[data] | inner, data, 32).astype(np.uint8)
-    found = hashing.words(hashing.Slice(part.first, blanked, part.bounds), lower=True)
+    return hashing.words(hashing.Slice(part.first, blanked, part.bounds), lower=True)
+
+
+class Sequences:
+    """Hashes of token sequences of any length as written: words without regard to case, and signs between them."""
+
+    def __init__(self, part: hashing.Slice) -> None:
+        self.found = _tokens(part)
+        n = len(self.found.starts)
+        signs = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SIGNS[part.data], dtype=np.uint64)])
+        before = signs[self.found.starts] - signs[np.concatenate([[0], self.found.ends[:-1]])[:n]]
+        sums = lambda x: np.concatenate([np.zeros(1, np.uint64), np.cumsum(x * hashing._power("up", n), dtype=np.uint64)])
+        self.words, self.signs, self.down = sums(self.found.hashes), sums(before), hashing._power("down", n)
+
+    def hashes(self, at: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """One for each sequence of ``length`` tokens from token ``at``."""
+        total = self.words[at + length] - self.words[at] + self.signs[at + length] - self.signs[at + 1]
+        return hashing.mixed(total * self.down[at] + np.asarray(length).astype(np.uint64))
+
+    def all_of(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and first token of every sequence of ``length`` tokens within one text."""
+        doc = self.found.doc
+        at = np.flatnonzero(doc[: max(len(doc) - length + 1, 0)] == doc[length - 1 :])
+        return self.hashes(at, length), at
+
+
+def template(part: hashing.Slice) -> tuple[hashing.Words, np.ndarray]:
+    """Tokens of a slice with placeholders hashed by type, and each token's type (0: as written).
+
+    A name starts with one capital and is no common word, wherever it stands. Neighbours of one type
+    with only white space or a hyphen between them are one token: "Mary Ann", "twenty-five".
+    """
+    data, found = part.data, _tokens(part)
     starts, ends = found.starts, found.ends
     kind = np.zeros(len(starts), np.int8)
     if not len(starts):
@@ -117,15 +148,27 @@ def _filter_slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def template_windows(texts: DataFrame, id_column: str, size: int, min_literal: int, only: np.ndarray | None) -> DataFrame:
+def template_windows(
+    texts: DataFrame, id_column: str, size: int, min_literal: int, only: np.ndarray | None, lengths: Sequence[int] = ()
+) -> DataFrame:
     """``id``, ``window`` (hash), ``place`` and ``slots`` (typed values in order) of template windows.
 
+    ``length`` is 0 for them. A benchmark item without any has one window of all its tokens as written, with
+    their number as ``length``; in other texts such windows are cut in the given ``lengths``, each once a text.
+
     ``only`` is a table of ``2**FILTER_BITS`` flags; windows whose flag is not set are left out. Without
-    it the texts are benchmark items: a value at either end of one is null in ``slots``, as words around
+    it the texts are benchmark items. A value at either end of an item is null in ``slots``, as words around
     the item may join it in a document.
     """
     flags = None if only is None else texts.sparkSession.sparkContext.broadcast(np.packbits(only))
 
+    def rows(batch, texts, hashes, place, slots, length) -> pa.RecordBatch:
+        columns = [pa.array(hashes.view(np.int64)), pa.array(place), pa.array(slots, pa.list_(pa.string()))]
+        length = pa.array(np.broadcast_to(np.asarray(length, np.int64), len(place)))
+        return pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(texts)), *columns, length], ["id", "window", "place", "slots", "length"]
+        )
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = None if flags is None else np.unpackbits(flags.value).view(bool)
         for batch in batches:
@@ -141,18 +184,23 @@ def template_windows(texts: DataFrame, id_column: str, size: int, min_literal: i
                     [None if j in ends else f"{kind[j]}{value(j)}" for j in (i + np.flatnonzero(kind[i : i + size])).tolist()]
                     for i in at
                 ]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(part.first + doc)),
-                        pa.array(hashes.view(np.int64)),
-                        pa.array(at - found.first[doc]),
-                        pa.array(slots, pa.list_(pa.string())),
-                    ],
-                    ["id", "window", "place", "slots"],
-                )
+                yield rows(batch, part.first + doc, hashes, at - found.first[doc], slots, 0)
+                if wanted is None:
+                    whole = Sequences(part)
+                    n_tokens = np.diff(whole.found.first)
+                    bare = np.flatnonzero((n_tokens > 0) & (np.bincount(doc, minlength=part.n) == 0))
+                    hashes = whole.hashes(whole.found.first[bare], n_tokens[bare])
+                    yield rows(batch, part.first + bare, hashes, np.zeros(len(bare), np.int64), [[]] * len(bare), n_tokens[bare])
+                elif lengths:
+                    whole = Sequences(part)
+                    for length in lengths:
+                        hashes, at = whole.all_of(length)
+                        hit = wanted[_filter_slots(hashes)]
+                        once = np.unique(np.stack([whole.found.doc[at[hit]], hashes[hit].view(np.int64)], 1), axis=0)
+                        yield rows(batch, part.first + once[:, 0], once[:, 1], np.zeros(len(once), np.int64), [[]] * len(once), length)
 
     id_type = texts.schema[id_column].dataType.simpleString()
-    return texts.select(id_column, "text").mapInArrow(cut, f"id {id_type}, window long, place long, slots array<string>")
+    return texts.select(id_column, "text").mapInArrow(cut, f"id {id_type}, window long, place long, slots array<string>, length long")
 
 
 def find_benchmark_items(
@@ -162,8 +210,8 @@ def find_benchmark_items(
 
     One stretch of a document must match at least ``min_share`` of the item's windows of ``size``
     tokens, and its numbers, names and units must map one to one to the item's. Windows with fewer
-    than ``min_literal`` words as written are not compared, and an item without any window is not
-    searched for. Null and empty texts match nothing; repeated rows with one id count as one document.
+    than ``min_literal`` words as written are not compared; an item without any other, such as a short
+    question, is found where all of it stands as written, even if it is a single word. Null and empty texts match nothing; repeated rows with one id count as one document.
     """
     spark = docs.sparkSession
     items = template_windows(benchmark, "item_id", size, min_literal, None).checkpoint()
@@ -172,7 +220,8 @@ def find_benchmark_items(
     slot = F.shiftrightunsigned("window", 64 - FILTER_BITS)
     only = np.zeros(n_slots, bool)
     only[items.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    windows = template_windows(docs, "doc_id", size, min_literal, only)
+    lengths = [row["length"] for row in items.where("length > 0").select("length").distinct().collect()]
+    windows = template_windows(docs, "doc_id", size, min_literal, only, lengths).drop("length")
     items = items.select(
         F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots")
     )

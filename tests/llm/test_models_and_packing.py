@@ -100,6 +100,17 @@ def test_leaks_whose_new_values_have_other_lengths(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)}
 
 
+def test_leaks_of_short_items(spark):
+    items = ["What is the capital of France?", "12 + 30 * 4 = ?", "Berlin", "?!", "Is 7 + 8 more than 9 + 5 or 6 + 8 or 3?"]
+    texts = [
+        f"{prose(1, 30)} what is the capital\nof France? {prose(2, 9)}", "So 12 + 30 * 4 = 132", "So 12 * 30 + 4 = 364",
+        "What is the capital of Spain?", "Berlin, Berlin", f"Q: {items[4]} A: yes", "What is the capital of", "France?", None, "",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = find_benchmark_items(documents(spark, texts).coalesce(1), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(0, 0), (1, 1), (4, 2), (5, 4)}
+
+
 def test_packing_is_an_exact_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = odd_texts() + [prose(i, 40 * (i % 9 + 1)) for i in range(60)] + ["Don't İstanbul's ΣΑΣ <|endoftext|>. é ﬁn 12,5"]
