@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm import hashing
@@ -160,23 +160,43 @@ def _best_temperature(scores: np.ndarray, classes: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
+def _equal_share(counts: list[int], total: int) -> int:
+    """The most rows each language may give so that all together give at most ``total``; at least 1."""
+    left = total
+    for i, n in enumerate(sorted(counts)):
+        share = left // (len(counts) - i)
+        if n > share:
+            return max(share, 1)
+        left -= n
+    return max(counts)
+
+
 def fit_languages(docs: DataFrame, sample_rows: int = 6000) -> LanguageModel | None:
     """A model learned from the rows of ``docs`` with a ``lang``; None if there are none.
 
-    Document frequencies cover every row. The weights are learned from at most ``sample_rows``
-    rows, drawn by hash: ``TRAINERS`` parts are trained side by side and their weights
-    averaged, and a fifth part sets the temperature.
+    Document frequencies cover every row. The weights are learned from about ``sample_rows`` distinct
+    texts, drawn by hash with an equal share for each language, so that a rare one gives all it has:
+    ``TRAINERS`` parts are trained side by side and their weights averaged, and a fifth part sets the
+    temperature.
     """
-    labelled = docs.where("lang is not null").select("text", "lang")
-    languages = [row["lang"] for row in labelled.select("lang").distinct().orderBy("lang").collect()]
+    drawn = F.xxhash64(F.coalesce("text", F.lit("")), F.lit("sample"))
+    labelled = docs.where("lang is not null").select("text", "lang", drawn.alias("drawn"))
+    counts = labelled.select("lang", "drawn").distinct().groupBy("lang").agg(F.count("*").alias("n_texts")).checkpoint()
+    n_texts = {row["lang"]: row["n_texts"] for row in counts.orderBy("lang").collect()}
+    languages = list(n_texts)
     if not languages:
         return None
     idf = inverse_frequencies(docs)
-    drawn = F.xxhash64(F.coalesce("text", F.lit("")), F.lit("sample"))
-    sample = labelled.withColumn("drawn", drawn).orderBy("drawn", "text", "lang").limit(sample_rows)
-    sample = sample.withColumn("trainer", F.pmod("drawn", F.lit(TRAINERS + 1)).cast("int")).checkpoint()
+    # Hashes are spread evenly, so the lowest part of them is that part of a language's texts.
+    place = F.shiftrightunsigned("drawn", 1) / F.lit(2.0**63)
+    share = F.lit(_equal_share(list(n_texts.values()), sample_rows)) / F.col("n_texts")
+    sample = labelled.join(F.broadcast(counts), "lang").where(place <= share)
+    sample = sample.groupBy("lang", "drawn").agg(F.min("text").alias("text"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("drawn"))
+    sample = sample.select("text", "lang", "drawn", ((rank - 1) % (TRAINERS + 1)).alias("trainer")).checkpoint()
 
     def vectors(table: pa.Table) -> tuple[list, np.ndarray]:
+        table = table.sort_by("drawn")
         texts = table.column("text").combine_chunks()
         found = [v for part in hashing.slices(texts) for v in _vectors(part, idf)]
         return found, np.array([languages.index(lang) for lang in table.column("lang").to_pylist()])

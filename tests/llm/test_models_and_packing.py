@@ -75,6 +75,15 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert fit_languages(documents(spark, ["no label"])) is None
 
 
+def test_a_rare_language_is_learned(spark):
+    to_greek = str.maketrans("abcdefghijklmnopqrstuvwxyz", "αβψδεφγηιξκλμνοπχρστθωςχυζ")
+    texts = [prose(i, 12) for i in range(1500)] + [prose(i, 12).lower().translate(to_greek) for i in range(8)]
+    docs = documents(spark, texts, ["en"] * 1500 + ["el"] * 8)
+    new = documents(spark, [prose(5000, 12), prose(5001, 12).lower().translate(to_greek)])
+    found = identify_languages(new, fit_languages(docs, sample_rows=60)).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["en", "el"]
+
+
 def test_leaks_with_changed_values(spark):
     item = "A baker in Bremen sells 12 loaves for 30 euros each morning and keeps 12 more for the poor of the old town"
     changed = item.replace("Bremen", "Lisbon").replace("12", "45").replace("30", "81")
