@@ -21,9 +21,15 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters or in no language the model is sure of."""
+    """Drops documents without letters or in no language the model is sure of.
+
+    The model learns from the ``lang`` column. If that is null throughout, every document with a letter stays.
+    """
     checkpoint_root(spark)
-    named = language.identify_languages(docs, language.fit_languages(docs))
+    model = language.fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    named = language.identify_languages(docs, model)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return named.where(known).select(docs.columns)
 

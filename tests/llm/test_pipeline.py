@@ -17,6 +17,11 @@ def test_one_copy_of_a_repeated_text_stays(spark):
     assert [i for i in range(12) if footer in left[i]] == [0]
 
 
+def test_documents_without_any_language_label_stay(spark):
+    docs = documents(spark, [prose(1, 30), "Привет", "12 34", "!?", "", None])
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
+
+
 @pytest.mark.parametrize("rows", ["none", "odd"])
 def test_stages_take_odd_rows(spark, tmp_path, rows):
     texts = odd_texts() + [prose(70 + i, 80) for i in range(6)] + [prose(9, 60)] * 12 if rows == "odd" else []
