@@ -13,37 +13,62 @@ from paddock.functions.names import file_name_of_path
 from paddock.schema import REPORT_FILES
 
 
-def read_inbox(spark: SparkSession, inbox_dir: str, glob: str = "*") -> DataFrame:
-    """Every file under ``inbox_dir`` (subfolders included) as ``(path, modified_at, length, content)``.
+def list_inbox(spark: SparkSession, inbox_dir: str, glob: str = "*") -> DataFrame:
+    """``path`` and ``size`` of every file under ``inbox_dir`` (subfolders included), without opening any.
 
-    Each delivery lands in its own subfolder, so a corrected file under an old name is a new
-    path. ``glob`` narrows the listing by file name before any file is opened. The driver lists only
-    the inbox folder itself; executors list and read each delivery. Empty files and names
-    starting with ``_`` or ``.``, which Spark's own file source hides, are read like any other.
+    ``glob`` narrows the listing by file name. The driver lists only the inbox folder itself; executors
+    list each delivery. Empty files and names starting with ``_`` or ``.``, which Spark's own file
+    source hides, are listed like any other.
     """
     scheme = inbox_dir.partition("://")[0] + "://" if "://" in inbox_dir else ""
     authority = inbox_dir.removeprefix(scheme).partition("/")[0] if scheme not in ("", "file://") else ""
 
-    def read(batches):
+    def walk(batches):
         filesystem, _ = open_path(inbox_dir)
         for batch in batches:
             for entry in batch.column(0).to_pylist():
                 (top,) = filesystem.get_file_info([entry])
                 deep = top.type == FileType.Directory
-                for info in filesystem.get_file_info(FileSelector(entry, recursive=True)) if deep else [top]:
-                    if info.type != FileType.File or not fnmatchcase(info.base_name, glob):
-                        continue
-                    with filesystem.open_input_stream(info.path) as stream:
-                        content = stream.read()
-                    path = f"{scheme}{authority}{info.path}" if info.path.startswith("/") else f"{scheme}{info.path}"
-                    columns = [[path], [info.mtime], [len(content)], [content]]
-                    types = [pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.binary()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], REPORT_FILES.names)
+                infos = filesystem.get_file_info(FileSelector(entry, recursive=True)) if deep else [top]
+                infos = [info for info in infos if info.type == FileType.File and fnmatchcase(info.base_name, glob)]
+                paths = [f"{scheme}{authority if info.path.startswith('/') else ''}{info.path}" for info in infos]
+                sizes = [info.size for info in infos]
+                yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["path", "size"])
 
     filesystem, root = open_path(inbox_dir)
     entries = [(info.path,) for info in filesystem.get_file_info(FileSelector(root))]
     listed = spark.createDataFrame(entries, "entry string")
-    return listed.repartition(max(len(entries), 1)).mapInArrow(read, REPORT_FILES)
+    return listed.repartition(max(len(entries), 1)).mapInArrow(walk, "path string, size long")
+
+
+def read_files(listed: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """The files of a listing (column ``path``) as ``(path, modified_at, length, content)``.
+
+    They are dealt over ``n_tasks`` tasks (default: four for each core), whatever folders they lie in.
+    """
+
+    def read(batches):
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                filesystem, inner = open_path(path)
+                (info,) = filesystem.get_file_info([inner])
+                with filesystem.open_input_stream(inner) as stream:
+                    content = stream.read()
+                columns = [[path], [info.mtime], [len(content)], [content]]
+                types = [pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], REPORT_FILES.names)
+
+    n_tasks = n_tasks or 4 * listed.sparkSession.sparkContext.defaultParallelism
+    return listed.select("path").repartition(n_tasks).mapInArrow(read, REPORT_FILES)
+
+
+def read_inbox(spark: SparkSession, inbox_dir: str, glob: str = "*") -> DataFrame:
+    """Every file under ``inbox_dir`` (subfolders included) as ``(path, modified_at, length, content)``.
+
+    Each delivery lands in its own subfolder, so a corrected file under an old name is a new
+    path. Files are listed first (see :func:`list_inbox`) and then read by all tasks alike.
+    """
+    return read_files(list_inbox(spark, inbox_dir, glob))
 
 
 def scan_inbox(files: DataFrame) -> DataFrame:

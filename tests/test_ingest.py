@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from paddock.operators import parse
 from paddock.plans.ingest import append_inbox, ingest_inbox, merge_lines
 from paddock.schema import LINE_COLUMNS, MEASURES, REPORT_FILES, REPORT_HEADER_NAMES, SALE_LINES
+from paddock.sources.inbox import read_inbox
 from paddock.streaming import ingest_stream, init_table
 from paddock.streaming.ingest import append_new_rows
 from tests.conftest import normalize_rows
@@ -230,6 +231,15 @@ def test_stream_archives_processed_files(spark, tmp_path):
     assert len(archived) >= 1
 
 
+def test_files_of_one_folder_are_read_by_several_tasks(spark, tmp_path):
+    folder = tmp_path / "inbox" / "delivery"
+    folder.mkdir(parents=True)
+    for i in range(40):
+        (folder / f"{i}.csv").write_text(str(i))
+    read = read_inbox(spark, str(tmp_path / "inbox")).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(int(r["content"]) for r in read) == list(range(40)) and len({r["task"] for r in read}) > 1
+
+
 def test_batch_ingest_of_a_folder_moves_files_after_commit(spark, tmp_path):
     files, expected = random_reports(12, 5)
     inbox, archive = str(tmp_path / "inbox"), str(tmp_path / "archive")
