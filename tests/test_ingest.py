@@ -231,6 +231,32 @@ def test_stream_archives_processed_files(spark, tmp_path):
     assert len(archived) >= 1
 
 
+@pytest.mark.parametrize("available_now", [True, False])
+def test_stream_takes_hidden_and_empty_files(spark, tmp_path, monkeypatch, available_now):
+    monkeypatch.setattr("paddock.streaming.ingest.INTERVAL", 1)
+    rng = random.Random(21)
+    lines = [random_line(rng, "Roma", dt.date(2025, 4, 7)) for _ in range(3)]
+    inbox, table, quarantine = tmp_path / "inbox", str(tmp_path / "t"), str(tmp_path / "q")
+    inbox.mkdir()
+    stored = lines_df(spark, [random_line(rng, "Dubbo", dt.date(2024, 1, 8))])
+    init_table(stored, table)
+    args = dict(inbox_dir=str(inbox), table_path=table, checkpoint_path=str(tmp_path / "ck"), quarantine_path=quarantine)
+    query = None if available_now else ingest_stream(spark, **args, available_now=False)
+    (inbox / "Dubbo_07-04-2025.csv").write_bytes(b"")
+    (inbox / "_Roma_07-04-2025.csv").write_bytes(render(lines, rng))
+    if query is None:
+        ingest_stream(spark, **args).awaitTermination()
+    else:
+        for _ in range(40):
+            if len(stored_lines(spark, table)) > 1 or query.awaitTermination(1):
+                break
+        query.processAllAvailable()
+        query.stop()
+    batch = merge_lines(stored, parse.report_lines(read_inbox(spark, str(inbox)))).collect()
+    assert stored_lines(spark, table) == normalize_rows(batch) and len(batch) > 1
+    assert [r["file_name"] for r in spark.read.parquet(quarantine).collect()] == ["Dubbo_07-04-2025.csv"]
+
+
 def test_files_of_one_folder_are_read_by_several_tasks(spark, tmp_path):
     folder = tmp_path / "inbox" / "delivery"
     folder.mkdir(parents=True)
