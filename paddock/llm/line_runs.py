@@ -15,6 +15,8 @@ from paddock.session import fresh_work_dir
 EDGE_SPACE = " \t\n\x0b\f\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HASH = ["h1", "h2"]
+# Runs of one level before they are merged, and the most text that a batch should hold.
+FANOUT, BATCH_BYTES = 4, 64 << 30
 
 
 def line_key(line: Column) -> Column:
@@ -41,7 +43,7 @@ class LineRuns:
     the runs before they are counted.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_docs: int, fanout: int = 4):
+    def __init__(self, spark: SparkSession, folder: str, min_docs: int, fanout: int = FANOUT):
         self.spark, self.folder, self.min_docs, self.fanout = spark, folder, min_docs, fanout
         self.levels: list[list[str]] = [[]]
         self.written = 0
@@ -76,20 +78,26 @@ class LineRuns:
         return self._merged(runs).where(F.col("n_docs") >= self.min_docs).select(*HASH)
 
 
+def batches_for(n_bytes: int) -> int:
+    """Batches for so much text: enough for one compaction at least."""
+    return max(FANOUT + 1, -(-n_bytes // BATCH_BYTES))
+
+
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, n_batches: int = 2, keep_first: bool = False
+    docs: DataFrame, min_docs: int = 10, min_chars: int = 1, n_batches: int | None = None, keep_first: bool = False
 ) -> DataFrame:
     """Every document without the lines whose key occurs in at least ``min_docs`` documents.
 
     Returns the columns of ``docs`` with ``text`` cleaned, and a struct ``line_counts``
-    (``n_lines`` before, ``n_dropped``). Documents enter the runs in ``n_batches`` batches, and
-    the result does not depend on how many. A line counts once per row it occurs in. A null or
+    (``n_lines`` before, ``n_dropped``). Documents enter the runs in ``n_batches`` batches (default:
+    by the bytes of text, see :func:`batches_for`), and the result does not depend on how many. A line counts once per row it occurs in. A null or
     empty text has one empty line and is returned as empty. Blank lines stay unless ``min_chars``
     is 0. With ``keep_first``, a repeated line stays in the document with the smallest id that has it, so
     that a text with many copies is not lost whole. Columns that the operator also uses (``line_counts``) are replaced.
     """
     spark = docs.sparkSession
     folder = fresh_work_dir(spark, "line-runs")
+    n_batches = n_batches or batches_for(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     line_hashes(docs, min_chars).withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(n_batches))).write.partitionBy(
         "batch"
     ).parquet(f"{folder}/hashes")

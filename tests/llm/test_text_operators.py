@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.llm.line_rules import clean_lines
-from paddock.llm.line_runs import LineRuns, drop_repeated_lines, line_hashes
+from paddock.llm.line_runs import LineRuns, batches_for, drop_repeated_lines, line_hashes
 from paddock.llm.repeated_phrases import drop_repeated_phrases
 from paddock.llm.sharding import shard_documents
 from paddock.session import fresh_work_dir
@@ -56,6 +56,15 @@ def test_runs_are_compacted(spark):
     assert runs.repeated().count() == 3
 
 
+def test_default_batches_are_compacted(spark, monkeypatch):
+    merged = []
+    write = LineRuns._write
+    monkeypatch.setattr(LineRuns, "_write", lambda self, counted: merged.append(len(self.levels[0])) or write(self, counted))
+    drop_repeated_lines(documents(spark, [prose(i, 30) for i in range(20)])).collect()
+    assert merged == [0, 1, 2, 3, 4, 0]
+    assert batches_for(0) == 5 and batches_for(10 << 40) == 160
+
+
 def test_repeated_phrases(docs):
     texts = texts_of(docs)
     first: dict[tuple, int] = {}
