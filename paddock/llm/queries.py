@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (
+    alignment,
     language,
     line_rules,
     line_runs,
@@ -26,6 +27,7 @@ from paddock.llm import (
 from paddock.session import checkpoint_root
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +116,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their pairs are in the corpus."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS)
+    return alignment.align_documents(_documents(spark, data_dir), *paths)
