@@ -9,31 +9,37 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.functions.names import file_name_of_path
 from paddock.schema import REPORT_FILES
 
 
+def list_files(inbox_dir: str, entry: str | None = None, glob: str = "*") -> list[tuple[str, int]]:
+    """Path and size of every file under one entry of the inbox folder (default: all of it).
+
+    Empty files and names starting with ``_`` or ``.``, which Spark's own file source hides, are listed
+    like any other.
+    """
+    scheme = inbox_dir.partition("://")[0] + "://" if "://" in inbox_dir else ""
+    authority = inbox_dir.removeprefix(scheme).partition("/")[0] if scheme not in ("", "file://") else ""
+    filesystem, root = open_path(inbox_dir)
+    (top,) = filesystem.get_file_info([entry or root])
+    infos = filesystem.get_file_info(FileSelector(top.path, recursive=True)) if top.type == FileType.Directory else [top]
+    infos = [info for info in infos if info.type == FileType.File and fnmatchcase(info.base_name, glob)]
+    return [(f"{scheme}{authority if info.path.startswith('/') else ''}{info.path}", info.size) for info in infos]
+
+
 def list_inbox(spark: SparkSession, inbox_dir: str, glob: str = "*") -> DataFrame:
     """``path`` and ``size`` of every file under ``inbox_dir`` (subfolders included), without opening any.
 
     ``glob`` narrows the listing by file name. The driver lists only the inbox folder itself; executors
-    list each delivery. Empty files and names starting with ``_`` or ``.``, which Spark's own file
-    source hides, are listed like any other.
+    list each delivery (see :func:`list_files`).
     """
-    scheme = inbox_dir.partition("://")[0] + "://" if "://" in inbox_dir else ""
-    authority = inbox_dir.removeprefix(scheme).partition("/")[0] if scheme not in ("", "file://") else ""
 
     def walk(batches):
-        filesystem, _ = open_path(inbox_dir)
         for batch in batches:
             for entry in batch.column(0).to_pylist():
-                (top,) = filesystem.get_file_info([entry])
-                deep = top.type == FileType.Directory
-                infos = filesystem.get_file_info(FileSelector(entry, recursive=True)) if deep else [top]
-                infos = [info for info in infos if info.type == FileType.File and fnmatchcase(info.base_name, glob)]
-                paths = [f"{scheme}{authority if info.path.startswith('/') else ''}{info.path}" for info in infos]
-                sizes = [info.size for info in infos]
-                yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["path", "size"])
+                paths, sizes = zip(*list_files(inbox_dir, entry, glob) or [(None, None)])
+                listed = pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["path", "size"])
+                yield listed.drop_null()
 
     filesystem, root = open_path(inbox_dir)
     entries = [(info.path,) for info in filesystem.get_file_info(FileSelector(root))]
@@ -41,24 +47,28 @@ def list_inbox(spark: SparkSession, inbox_dir: str, glob: str = "*") -> DataFram
     return listed.repartition(max(len(entries), 1)).mapInArrow(walk, "path string, size long")
 
 
-def read_files(listed: DataFrame, n_tasks: int | None = None) -> DataFrame:
+def read_file(path: str) -> pa.RecordBatch:
+    """One file as a row ``(path, modified_at, length, content)``."""
+    filesystem, inner = open_path(path)
+    (info,) = filesystem.get_file_info([inner])
+    with filesystem.open_input_stream(inner) as stream:
+        content = stream.read()
+    columns = [[path], [info.mtime], [len(content)], [content]]
+    types = [pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], REPORT_FILES.names)
+
+
+def read_files(listed: DataFrame) -> DataFrame:
     """The files of a listing (column ``path``) as ``(path, modified_at, length, content)``.
 
-    They are dealt over ``n_tasks`` tasks (default: four for each core), whatever folders they lie in.
+    They are dealt over four tasks for each core, whatever folders they lie in.
     """
 
     def read(batches):
         for batch in batches:
-            for path in batch.column(0).to_pylist():
-                filesystem, inner = open_path(path)
-                (info,) = filesystem.get_file_info([inner])
-                with filesystem.open_input_stream(inner) as stream:
-                    content = stream.read()
-                columns = [[path], [info.mtime], [len(content)], [content]]
-                types = [pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], REPORT_FILES.names)
-
-    n_tasks = n_tasks or 4 * listed.sparkSession.sparkContext.defaultParallelism
+            yield from map(read_file, batch.column(0).to_pylist())
+
+    n_tasks = 4 * listed.sparkSession.sparkContext.defaultParallelism
     return listed.select("path").repartition(n_tasks).mapInArrow(read, REPORT_FILES)
 
 
@@ -71,12 +81,6 @@ def read_inbox(spark: SparkSession, inbox_dir: str, glob: str = "*") -> DataFram
     return read_files(list_inbox(spark, inbox_dir, glob))
 
 
-def scan_inbox(files: DataFrame) -> DataFrame:
-    """Keep the files ingestion takes: names ending ``.csv`` (case counts), not ``combined*``."""
-    name = file_name_of_path("path")
-    return files.where(name.endswith(".csv") & ~name.startswith("combined"))
-
-
 def open_path(path: str):
     """The file system of ``path`` and the path on it. Names are taken as they are, not as URLs, so
     spaces, ``#`` and letters of any script are fine."""
@@ -88,6 +92,16 @@ def open_path(path: str):
     return filesystem, f"{root.rstrip('/')}/{inner}"
 
 
+def archived_path(path: str, source_root: str, archive_root: str) -> str:
+    """Where a file under ``source_root`` goes in the archive: the same place under ``archive_root``."""
+    _, source = open_path(source_root)
+    _, own = open_path(path)
+    inner = own.removeprefix(source.rstrip("/") + "/")
+    if inner == own:
+        raise ValueError(f"{own} is not under {source}")
+    return f"{archive_root.rstrip('/')}/{inner}"
+
+
 def move_files(paths: DataFrame, source_root: str, archive_root: str) -> None:
     """Move each listed file (column ``path``) from under ``source_root`` to the same place
     under ``archive_root``.
@@ -98,14 +112,10 @@ def move_files(paths: DataFrame, source_root: str, archive_root: str) -> None:
     """
 
     def move_partition(rows):
-        filesystem, source = open_path(source_root)
-        _, target = open_path(archive_root)
+        filesystem, _ = open_path(source_root)
         for row in rows:
             _, path = open_path(row["path"])
-            inner = path.removeprefix(source.rstrip("/") + "/")
-            if inner == path:
-                raise ValueError(f"{path} is not under {source}")
-            moved = f"{target.rstrip('/')}/{inner}"
+            _, moved = open_path(archived_path(row["path"], source_root, archive_root))
             here, there = (info.type != FileType.NotFound for info in filesystem.get_file_info([path, moved]))
             if there and not here:
                 continue

@@ -1,23 +1,14 @@
 """Incremental ingest: report files as they arrive, each once, appending only new rows.
 
-New files of the inbox are packed as Parquet rows, and those are read as a file stream. Each delivery
-lands in its own subfolder, so the same file name under a new folder is a new path and is parsed again,
-while packed paths and the checkpoint make sure every path is processed once across stops and restarts. Each micro-batch is parsed and
-de-duplicated, then anti-joined (NULL-safe, all 14 columns) against the stored rows of the
-reports it touches, and only the missing rows are appended. Replaying a batch after a failure
+Each delivery lands in its own subfolder, so the same file name under a new folder is a new path and is
+parsed again, while the source's log and the checkpoint make sure every path is processed once across stops and
+restarts. Each micro-batch is parsed and de-duplicated, then anti-joined (NULL-safe, all 14 columns) against the
+stored rows of the reports it touches, and only the missing rows are appended. Replaying a batch after a failure
 therefore adds nothing. No watermark is used: reports months late are normal and must count.
-
-Spark's file source never lists empty files or names starting with ``_`` or ``.``. Packing loses none
-of them, and one task reads many reports.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
-
-from pyarrow.fs import FileType
-from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,8 +16,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from paddock.operators import parse
 from paddock.schema import LINE_COLUMNS, REPORT_FILES, SALE_LINES
-from paddock.sources.inbox import list_inbox, move_files, open_path, read_files
+from paddock.sources.inbox import move_files
 from paddock.sources.sinks import MONTH, with_report_month, write_sale_lines
+from paddock.streaming.inbox_source import InboxSource
 
 # Seconds between two looks at the inbox while a query keeps running.
 INTERVAL = 60
@@ -79,25 +71,6 @@ def append_new_rows(batch_lines: DataFrame, table_path: str) -> None:
     )
 
 
-def pack_new_files(spark: SparkSession, inbox_dir: str, packed_path: str, max_files: int | None = None) -> None:
-    """Write the ``.csv`` files under ``inbox_dir`` that ``packed_path`` lacks there as one Parquet delivery.
-
-    Files are known by path. No Parquet file holds more than ``max_files`` of them. After a failure halfway
-    the next call packs what is missing.
-    """
-    new = list_inbox(spark, inbox_dir, "*.csv").select("path")
-    filesystem, folder = open_path(packed_path)
-    first = filesystem.get_file_info([folder])[0].type == FileType.NotFound
-    if not first:
-        known = spark.read.schema(REPORT_FILES).option("recursiveFileLookup", "true").parquet(packed_path)
-        new = new.join(known.select("path"), "path", "left_anti")
-    n_new = new.count()
-    if n_new or first:
-        n_tasks = math.ceil(n_new / max_files) if max_files else min(n_new, 4 * spark.sparkContext.defaultParallelism)
-        writer = read_files(new, max(n_tasks, 1)).write.option("maxRecordsPerFile", max_files or 0)
-        writer.parquet(f"{packed_path}/delivery-{uuid.uuid4().hex[:12]}")
-
-
 def _process_batch(table_path: str, quarantine_path: str, staging_path: str, inbox_dir: str, archive_dir: str | None):
     def run(files: DataFrame, batch_id: int) -> None:
         spark = files.sparkSession
@@ -110,7 +83,7 @@ def _process_batch(table_path: str, quarantine_path: str, staging_path: str, inb
         rejects.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
         append_new_rows(staged.where(F.col("reason").isNull()), table_path)
         if archive_dir:
-            move_files(files, inbox_dir, archive_dir)
+            move_files(staged.select("path").distinct(), inbox_dir, archive_dir)
 
     return run
 
@@ -129,46 +102,35 @@ def ingest_stream(
 ) -> StreamingQuery:
     """Start the incremental ingest of every report under ``inbox_dir``.
 
-    The inbox holds ``.csv`` files; new ones are packed under ``<checkpoint_path>-packed``, which also tells
-    which paths were taken, so keep it with the checkpoint. With ``packed`` the inbox itself holds Parquet
-    files, each a delivery with a row ``(path, modified_at, length, content)`` for every report file.
+    The inbox holds ``.csv`` files, found in all its subfolders; a file must be complete when it gets its name
+    there. With ``packed`` the inbox holds Parquet files instead, each a delivery with a row
+    ``(path, modified_at, length, content)`` for every report file.
 
-    Files are found recursively from the one inbox folder, so each delivery may land in its
-    own subfolder; with ``archive_dir`` processed files leave the inbox, which keeps the
-    listing as small as the backlog.
+    ``table_path`` must already hold the stored table (see :func:`init_table`). With ``archive_dir`` processed
+    files are moved there once their rows are stored, which keeps the listing as small as the backlog.
 
-    ``table_path`` must already hold the stored table (see :func:`init_table`). With
-    ``archive_dir`` processed files are moved there once their rows are stored.
-    ``max_files_per_trigger`` bounds each batch; ``available_now`` processes what
-    is there and stops, otherwise the query keeps running. ``staging_path`` holds each
-    micro-batch's parsed rows while it is processed (default: ``<checkpoint_path>-staged``).
+    ``available_now`` processes what is there and stops, otherwise the query keeps running and looks for new
+    files every ``INTERVAL`` seconds. ``max_files_per_trigger`` bounds each batch; raw files that are processed with
+    ``available_now`` form one batch, whatever their number. ``staging_path`` holds each micro-batch's parsed
+    rows while it is processed (default: ``<checkpoint_path>-staged``).
     """
-    staging_path = staging_path or f"{checkpoint_path.rstrip('/')}-staged"
-    packed_path = inbox_dir if packed else f"{checkpoint_path.rstrip('/')}-packed"
-    if not packed:
-        pack_new_files(spark, inbox_dir, packed_path, max_files_per_trigger)
-    reader = spark.readStream.format("parquet").schema(REPORT_FILES)
-    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-    if max_files_per_trigger:
-        # Each packed file holds up to that many reports.
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger if packed else 1))
-    if archive_dir and packed:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    checkpoint_path = checkpoint_path.rstrip("/")
+    staging_path = staging_path or f"{checkpoint_path}-staged"
+    if packed:
+        reader = spark.readStream.format("parquet").schema(REPORT_FILES)
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if archive_dir:
+            reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    else:
+        spark.dataSource.register(InboxSource)
+        reader = spark.readStream.format(InboxSource.name()).option("log", f"{checkpoint_path}/inbox")
+        if max_files_per_trigger and not available_now:
+            reader = reader.option("maxFiles", str(max_files_per_trigger))
+        if archive_dir:
+            reader = reader.option("archive", archive_dir)
     process = _process_batch(table_path, quarantine_path, staging_path, inbox_dir, None if packed else archive_dir)
-    writer = reader.load(packed_path).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
-    if available_now:
-        return writer.trigger(availableNow=True).start()
-    query = writer.trigger(processingTime=f"{INTERVAL} seconds").start()
-
-    def keep_packing() -> None:
-        while not query.awaitTermination(INTERVAL):
-            try:
-                pack_new_files(spark, inbox_dir, packed_path, max_files_per_trigger)
-            except Exception:
-                # A query that no longer gets new files must not look alive.
-                query.stop()
-                raise
-
-    if not packed:
-        InheritableThread(target=keep_packing, daemon=True).start()
-    return query
+    writer = reader.load(inbox_dir).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{INTERVAL} seconds"}
+    return writer.trigger(**trigger).start()
