@@ -16,6 +16,7 @@ from paddock.functions.text import strip_text
 from paddock.operators import parse
 from paddock.schema import LINE_COLUMNS, SALE_LINES
 from paddock.session import fresh_work_dir
+from paddock.sources.compaction import finish_merges
 from paddock.sources.inbox import move_files, read_inbox
 from paddock.sources.sinks import write_by_category, write_sale_lines
 from paddock.sources.tables import Warehouse
@@ -176,6 +177,7 @@ def append_inbox(
     only for the reports the inbox touches. Files move to ``archive_dir`` after the append
     commits. Returns the stored table.
     """
+    finish_merges(spark, table_path)
     files = read_inbox(spark, inbox_dir, "*.csv")
     parse.stage_reports(files).write.mode("overwrite").parquet(f"{work_dir}/staged")
     staged = spark.read.parquet(f"{work_dir}/staged")

@@ -135,3 +135,6 @@ TABLES = {
 
 # Partition column of the stored table: the first day of the report's month.
 MONTH = "report_month"
+
+# The stored table as written: the line columns and the partition column.
+STORED_LINES = StructType(SALE_LINES.fields + [StructField(MONTH, DateType())])

@@ -12,20 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
 
 from paddock.operators import parse
-from paddock.schema import LINE_COLUMNS, REPORT_FILES, SALE_LINES
+from paddock.schema import LINE_COLUMNS, MONTH, REPORT_FILES, STORED_LINES
+from paddock.sources.compaction import finish_merges
 from paddock.sources.inbox import move_files
-from paddock.sources.sinks import MONTH, with_report_month, write_sale_lines
+from paddock.sources.sinks import with_report_month, write_sale_lines
 from paddock.streaming.inbox_source import InboxSource
 
 # Seconds between two looks at the inbox while a query keeps running.
 INTERVAL = 60
 
-# The stored table as written: the 14 line columns and the month partition column.
-STORED_LINES = StructType(SALE_LINES.fields + [StructField(MONTH, DateType())])
-
 
 def init_table(lines: DataFrame, table_path: str) -> None:
     """Create the stored table from existing lines, one copy of each whole row."""
@@ -114,6 +111,7 @@ def ingest_stream(
     ``available_now`` form one batch, whatever their number. ``staging_path`` holds each micro-batch's parsed
     rows while it is processed (default: ``<checkpoint_path>-staged``).
     """
+    finish_merges(spark, table_path)
     checkpoint_path = checkpoint_path.rstrip("/")
     staging_path = staging_path or f"{checkpoint_path}-staged"
     if packed:
