@@ -78,20 +78,42 @@ def metric_partials(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     return lines.groupBy(*by).agg(*partial_sums())
 
 
+def price_totals(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The sums to store per group. Added up over any groups and divided by the added heads they give the metrics."""
+    return metric_partials(lines, by).select(
+        *by,
+        "lines",
+        "heads",
+        (F.col("lw_sum") * 100).alias("sum_lw"),
+        (F.col("ckg_sum") / 100).alias("sum_ckg_lw"),
+        F.col("dollar_sum").alias("sum_per_head"),
+    )
+
+
+def partials_of_totals(totals: DataFrame) -> DataFrame:
+    """Stored sums as partial sums, for :func:`combined_sums`."""
+    sums = {"lw_sum": F.col("sum_lw") / 100, "ckg_sum": F.col("sum_ckg_lw") * 100, "dollar_sum": F.col("sum_per_head")}
+    return totals.withColumns(sums)
+
+
 def weighted_metrics(lines: DataFrame, by: Sequence[str] = (), wanted: Sequence[str] = METRICS) -> DataFrame:
     """The metrics per group (or over all rows when ``by`` is empty), with heads and lines."""
     sums = lines.groupBy(*by).agg(*partial_sums())
     return sums.select(*by, "lines", "heads", *metrics_from_sums(wanted=wanted))
 
 
-def summary_with_total(selection: DataFrame, by: str = "weight_range", total_label: str = "Grand Total") -> DataFrame:
+def summary_with_total(
+    selection: DataFrame, by: str = "weight_range", total_label: str = "Grand Total", sums: Sequence[Column] | None = None
+) -> DataFrame:
     """Metrics per weight range plus a total row computed from the lines, in one aggregation.
 
+    Where ``selection`` holds partial sums, pass ``combined_sums()`` as ``sums``.
+
     ``rollup`` expands each row into its group and the total before the partial aggregate,
     so the selection is scanned once. Spark's rollup over no rows yields no rows, which is
     what an empty selection must give.
     """
-    sums = selection.rollup(by).agg(*partial_sums(), F.grouping(by).alias("_total"))
+    sums = selection.rollup(by).agg(*(sums or partial_sums()), F.grouping(by).alias("_total"))
     return order_summary(
         sums.select(
             F.when(F.col("_total") == 1, F.lit(total_label)).otherwise(F.col(by)).alias(by),
@@ -109,11 +131,16 @@ def order_summary(summary: DataFrame, by: str = "weight_range", partition: Seque
     return summary.select(*partition, pos.alias("pos"), by, "is_total", *METRICS)
 
 
-def weekly_metrics(history: DataFrame, by: Sequence[str] = ("weight_range",), wanted: Sequence[str] = METRICS) -> DataFrame:
-    """Metrics per Monday-start week and group; groups whose head sum is 0 are left out."""
+def weekly_metrics(
+    history: DataFrame, by: Sequence[str] = ("weight_range",), wanted: Sequence[str] = METRICS, sums: Sequence[Column] | None = None
+) -> DataFrame:
+    """Metrics per Monday-start week and group; groups whose head sum is 0 are left out.
+
+    Where ``history`` holds partial sums, pass ``combined_sums()`` as ``sums``.
+    """
     from paddock.operators.selection import with_week
 
-    sums = with_week(history).groupBy("week", *by).agg(*partial_sums())
+    sums = with_week(history).groupBy("week", *by).agg(*(sums or partial_sums()))
     return sums.where(F.col("heads") != 0).select("week", *by, *metrics_from_sums(wanted=wanted))
 
 

@@ -67,6 +67,8 @@ LINE_COLS = (
     "min_lwt_ckg, max_lwt_ckg, avg_lwt_ckg, avg_lwt_change, min_per_head, max_per_head, avg_per_head"
 )
 
+_KEYS = ("saleyard", "report_date", "category", "weight_range", "sale_prefix")
+
 NORMALIZED_LINES = f"WITH {DASHBOARD_CTES} SELECT * FROM norm"
 
 USER_FAVOURITES = f"""
@@ -505,6 +507,59 @@ SELECT DISTINCT * FROM (
 )
 """
 
+REFRESH_PRICE_TOTALS = f"""
+WITH merged AS ({INGEST_REPORTS})
+SELECT {", ".join(f"coalesce({_trim(c)}, 'nan') AS {c}" if c != "report_date" else c for c in _KEYS)},
+  count(*) AS lines, coalesce(sum(head_count), 0) AS heads,
+  coalesce(100 * sum(CASE WHEN avg_lwt_ckg <> 0 THEN avg_per_head / avg_lwt_ckg * head_count END), 0) AS sum_lw,
+  coalesce(sum(avg_lwt_ckg * head_count) / 100, 0) AS sum_ckg_lw, coalesce(sum(avg_per_head * head_count), 0) AS sum_per_head
+FROM merged GROUP BY 1, 2, 3, 4, 5
+"""
+
+_OWN_LINES = LINE_COLS.removeprefix("saleyard, ")
+
+LINE_HISTORY = f"""
+WITH {PARSE_CTES},
+files AS (
+  SELECT *, row_number() OVER w AS v, lead(modified_at) OVER w AS next_at
+  FROM (SELECT DISTINCT {_trim('saleyard')} AS yard, report_date AS day, path, modified_at FROM parsed JOIN report_files USING (path))
+  WINDOW w AS (PARTITION BY yard, day ORDER BY modified_at, path)
+),
+held AS (
+  SELECT DISTINCT yard AS saleyard, {_OWN_LINES}, v, modified_at AS since, next_at FROM parsed JOIN files USING (path)
+  UNION ALL
+  SELECT DISTINCT {_trim('l.saleyard')}, {_OWN_LINES}, 0, NULL, f.modified_at
+  FROM price_lines l LEFT JOIN files f ON f.yard = {_trim('l.saleyard')} AND f.day = l.report_date AND f.v = 1
+),
+runs AS (SELECT *, v - row_number() OVER (PARTITION BY {LINE_COLS} ORDER BY v) AS run FROM held)
+SELECT {LINE_COLS}, (array_agg(since ORDER BY v))[1] AS valid_from, (array_agg(next_at ORDER BY v DESC))[1] AS valid_to
+FROM runs GROUP BY {LINE_COLS}, run
+"""
+
+_ARRIVED = f"""
+SELECT {_trim('saleyard')} AS saleyard, report_date FROM price_lines WHERE report_date IS NOT NULL
+UNION SELECT {_trim('saleyard')}, report_date FROM parsed
+"""
+
+REPAIR_LEDGER = (
+    f"WITH {PARSE_CTES}, arrived AS ({_ARRIVED}), repaired AS (SELECT saleyard, strftime(report_date, '%d/%m/%Y') AS report_date FROM arrived), "
+    + PLAN_FETCHES.strip().removeprefix("WITH").replace("fetch_ledger", "repaired")
+)
+
+TRACK_REPORTS = f"""
+WITH {PARSE_CTES}, {CLEAN_LISTING_CTES},
+known AS (
+  SELECT saleyard, report_date, 1 AS listed, 0 AS fetched, 0 AS deliveries, 0 AS rejected, 0 AS lines FROM clean
+  UNION ALL SELECT {_trim('saleyard')}, {_label_date(_trim('report_date'))}, 0, 1, 0, 0, 0 FROM fetch_ledger
+  UNION ALL SELECT DISTINCT ON (path) {_trim('saleyard')}, report_date, 0, 0, 1, 0, 0 FROM parsed
+  UNION ALL SELECT {_trim('saleyard')}, report_date, 0, 0, 0, 1, 0 FROM checked WHERE reason IS NOT NULL
+  UNION ALL SELECT {_trim('saleyard')}, report_date, 0, 0, 0, 0, 1 FROM price_lines
+)
+SELECT saleyard, report_date, max(listed) = 1 AS listed, max(fetched) = 1 AS fetched, CAST(sum(deliveries) AS BIGINT) AS deliveries,
+  CAST(sum(rejected) AS BIGINT) AS rejected, CAST(sum(lines) AS BIGINT) AS lines
+FROM known WHERE report_date IS NOT NULL GROUP BY 1, 2
+"""
+
 _NUMBERS = {c: f"CASE WHEN NOT isnan({c}) THEN {c} END" for c in _MEASURES}
 _OUT_OF_ORDER = " OR ".join(
     f"coalesce({_NUMBERS[f'{a}_{unit}']} > {_NUMBERS[f'{b}_{unit}']}, false)"
@@ -712,6 +767,10 @@ def sql_by_job() -> dict[str, str]:
         "ingest_reports_stream": INGEST_REPORTS,
         "daily_update": DAILY_UPDATE,
         "replace_reports": REPLACE_REPORTS,
+        "refresh_price_totals": REFRESH_PRICE_TOTALS,
+        "line_history": LINE_HISTORY,
+        "repair_ledger": REPAIR_LEDGER,
+        "track_reports": TRACK_REPORTS,
         "line_audit": LINE_AUDIT,
         "head_change_trend": HEAD_CHANGE_TREND,
         "export_csv_store": EXPORT_CSV_STORE,

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from paddock.plans import acquisition, audit, csv_store, daily, dashboard, ingest, market
+from paddock.plans import acquisition, audit, csv_store, daily, dashboard, history, ingest, market, totals, tracking
 from paddock.plans.reference_sql import sql_by_job
 from tests.conftest import assert_same_rows
 
@@ -45,6 +45,10 @@ JOBS = {
     "ingest_reports": ingest.ingest_reports,
     "daily_update": daily.daily_update,
     "replace_reports": ingest.replace_reports,
+    "refresh_price_totals": totals.refresh_price_totals,
+    "line_history": history.line_history,
+    "repair_ledger": tracking.repair_ledger,
+    "track_reports": tracking.track_reports,
     "line_audit": audit.line_audit,
     "head_change_trend": market.head_change_trend,
     "export_csv_store": csv_store.export_csv_store,
