@@ -9,6 +9,7 @@ is linear in the number of possible cuts.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from unicodedata import is_normalized
@@ -43,43 +44,50 @@ class WordTokenizer:
         self.plain = Tokenizer.from_file(path)
         self.plain.normalizer = normalizers.Sequence([])
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # Ids of the words in use, and of those in use before; words that stay in use move on.
         self.ids: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         vocabulary = self.full.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, i in vocabulary.items():
             self.ends_sentence[i] = token.removesuffix("</w>").endswith((".", "!", "?"))
 
     def _learn(self, words: set[bytes]) -> None:
-        """Adds the ids of new words."""
+        """Adds the ids of new words, and of their stems, so that ``the`` and ``the.`` are encoded once."""
         whole, parts, plain = [], {}, set()
         for word in words:
             text = word.decode()
             stem = text.rstrip(MARKS)
+            if not stem.isalpha():
+                whole.append(text)
+                continue
             tail = text[len(stem) :]
-            lower = stem.lower() if stem.isascii() else stem[:1].lower() + stem[1:]
-            if stem.isalpha() and len(lower) == len(stem) and lower == lower.lower() and is_normalized("NFC", lower):
-                parts[word] = (lower.encode(), tail.encode())
-                plain.add(lower)
+            lower = stem if stem.isascii() else stem[:1].lower() + stem[1:]
+            if lower is stem or len(lower) == len(stem) and lower == lower.lower() and is_normalized("NFC", lower):
+                parts[word] = lower.encode(), tail.encode()
+                if parts[word][0] not in self.ids:
+                    plain.add(lower)
+                if tail and parts[word][1] not in self.ids:
+                    whole.append(tail)
             else:
                 whole.append(text)
-        tails = {tail.decode() for _, tail in parts.values() if tail}
-        known = {b"": b""}
-        for tokenizer, texts in ((self.plain, list(plain)), (self.full, list(tails)), (self.full, whole)):
+        for tokenizer, texts in ((self.plain, list(plain)), (self.full, list(set(whole)))):
             for start in range(0, len(texts), 10_000):
                 some = texts[start : start + 10_000]
                 encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-                known.update((text.encode(), np.array(e.ids, "<u4").tobytes()) for text, e in zip(some, encoded))
-        self.ids.update((text.encode(), known[text.encode()]) for text in whole)
-        self.ids.update((word, known[stem] + known[tail]) for word, (stem, tail) in parts.items())
+                self.ids.update((text.encode(), array("I", e.ids).tobytes()) for text, e in zip(some, encoded))
+        self.ids.update((word, self.ids[stem] + (self.ids[tail] if tail else b"")) for word, (stem, tail) in parts.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        split = [text.encode().split() for text in texts]
-        new = {word for word in set().union(*split) if word not in self.ids}
-        if len(self.ids) + len(new) > REMEMBERED_WORDS:
-            self.ids.clear()
-            new = set().union(*split)
-        if new:
+        # A-Z become a-z in any surroundings; the case of other letters is the tokenizer's affair.
+        split = [text.encode().lower().split() for text in texts]
+        if len(self.ids) > REMEMBERED_WORDS // 2:
+            self.ids, self.older = {}, self.ids
+        new = set().union(*split) - self.ids.keys()
+        again = new & self.older.keys()
+        self.ids.update((word, self.older[word]) for word in again)
+        if new := new - again:
             self._learn(new)
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
