@@ -19,7 +19,7 @@ from paddock.llm.components import connected_components
 from paddock.session import fresh_work_dir
 
 # Hashes retained for every document, and for the ones that share enough of them with others.
-COARSE, FINE = 64, 512
+COARSE, FINE = 64, 2048
 
 
 def least_shared(size: int) -> int:

@@ -50,6 +50,12 @@ def test_groups_equal_all_pairs(spark):
     assert len({c for _, c in found.values()}) < len(texts)
 
 
+def test_groups_of_documents_longer_than_a_sketch(spark, monkeypatch):
+    monkeypatch.setattr("paddock.llm.near_duplicates.FINE", 200)
+    near = family(3, 900, [0, 9, 18, 27, 36, 45, 60]) + family(4, 500, [0, 5, 40, 10])
+    compare(documents(spark, near + [prose(100 + i, 400) for i in range(5)]), 4)
+
+
 def test_chain_of_copies_is_one_group(spark):
     words = prose(11, 400).replace("\n", " ").split()
     chain = []
