@@ -18,29 +18,28 @@ from paddock.llm import hashing
 
 
 def _buckets(part: hashing.Slice, n_buckets: int, orders: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and text index of every n-gram of a slice, A-Z taken as a-z."""
+    """Bucket and text index of every n-gram of a slice, A-Z taken as a-z. Each order has its own ``n_buckets``."""
     found = hashing.words(part, lower=True)
-    grams = [(found.hashes, found.doc)]
-    for k in orders:
-        if k > 1:
-            hashes, at = hashing.windows(found.hashes, found.doc, k)
-            grams.append((hashes, found.doc[at]))
-    grams = grams if 1 in orders else grams[1:]
-    hashes, doc = (np.concatenate(x) for x in zip(*grams))
-    return (hashes % np.uint64(n_buckets)).astype(np.int64), doc
+    buckets, docs = [], []
+    for i, k in enumerate(orders):
+        hashes, at = hashing.windows(found.hashes, found.doc, k)
+        buckets.append((hashes % np.uint64(n_buckets)).astype(np.int64) + i * n_buckets)
+        docs.append(found.doc[at])
+    return np.concatenate(buckets), np.concatenate(docs)
 
 
 def ngram_counts(docs: DataFrame, n_buckets: int, orders: tuple[int, ...]) -> DataFrame:
     """``bucket``, ``raw``, ``target``: n-grams of all texts, and of those where ``is_target`` holds."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        raw, target = np.zeros(n_buckets, np.int64), np.zeros(n_buckets, np.int64)
+        size = len(orders) * n_buckets
+        raw, target = np.zeros(size, np.int64), np.zeros(size, np.int64)
         for batch in batches:
             chosen = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), bool)
             for part in hashing.slices(batch.column(0)):
                 bucket, doc = _buckets(part, n_buckets, orders)
-                raw += np.bincount(bucket, minlength=n_buckets)
-                target += np.bincount(bucket[chosen[part.first + doc]], minlength=n_buckets)
+                raw += np.bincount(bucket, minlength=size)
+                target += np.bincount(bucket[chosen[part.first + doc]], minlength=size)
         used = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), pa.array(raw[used]), pa.array(target[used])], ["bucket", "raw", "target"]
@@ -50,16 +49,18 @@ def ngram_counts(docs: DataFrame, n_buckets: int, orders: tuple[int, ...]) -> Da
     return counted.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
 
 
-def log_ratios(counts: DataFrame, n_buckets: int, smoothing: float) -> np.ndarray:
-    """Log ratio of target to raw probability per bucket; ``n_buckets`` numbers at most reach the driver.
+def log_ratios(counts: DataFrame, n_buckets: int, smoothing: tuple[float, ...]) -> np.ndarray:
+    """Log ratio of target to raw probability per bucket; ``n_buckets`` numbers for each order at most reach the driver.
 
-    ``smoothing`` counts are added to both sides, so that rare n-grams say little.
+    Each order's ``smoothing`` is added to the counts of both sides, so that rare n-grams say little.
     """
     found = counts.toPandas()
-    share = found["target"].sum() / max(found["raw"].sum(), 1)
-    ratios = np.zeros(n_buckets)
-    ratios[found["bucket"]] = np.log((found["target"] + smoothing) / (found["raw"] * share + smoothing))
-    return ratios
+    raw, target = np.zeros((2, len(smoothing), n_buckets))
+    for counted, name in ((raw, "raw"), (target, "target")):
+        np.put(counted, found["bucket"].to_numpy(np.int64), found[name].to_numpy(np.int64))
+    share = target.sum(axis=1, keepdims=True) / np.maximum(raw.sum(axis=1, keepdims=True), 1)
+    added = np.array(smoothing)[:, None]
+    return np.log((target + added) / (raw * share + added)).ravel()
 
 
 def resample_documents(
@@ -67,19 +68,21 @@ def resample_documents(
     target_ids: DataFrame,
     keep_share: float = 0.8,
     n_buckets: int = 1 << 18,
-    orders: tuple[int, ...] = (1,),
-    smoothing: float = 3.0,
+    orders: tuple[int, ...] = (1, 2),
+    smoothing: tuple[float, ...] = (3.0, 30.0),
+    target_rows: int = 100_000,
     seed: int = 1,
 ) -> DataFrame:
     """``doc_id``, ``log_weight``, ``sample_key`` and ``selected`` for every document.
 
-    ``target_ids`` (``doc_id``) names the documents that stand for the target corpus. About
+    ``target_ids`` (``doc_id``) names the documents that stand for the target corpus; beyond ``target_rows`` of them
+    those with the lowest hashes do, so that their list can go to every task and no text is shuffled. About
     ``keep_share`` of all rows is selected: the ones with the highest keys, cut at a percentile
     that is exact to one row in 100,000. A null or empty text has weight 0. Without target documents
-    every weight is 0 and the sample is uniform. Rows with the same id draw the same noise.
+    every weight is 0 and the sample is uniform. Rows with the same id draw the same noise. Other columns are left out.
     """
-    targets = target_ids.select(F.col("doc_id").alias("_id")).distinct()
-    marked = docs.select("doc_id", "text").join(targets, F.col("doc_id") == F.col("_id"), "left")
+    targets = target_ids.select(F.col("doc_id").alias("_id")).distinct().orderBy(F.xxhash64("_id"), "_id").limit(target_rows)
+    marked = docs.select("doc_id", "text").join(F.broadcast(targets), F.col("doc_id") == F.col("_id"), "left")
     counts = ngram_counts(marked.select("text", F.col("_id").isNotNull().alias("is_target")), n_buckets, orders)
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(counts, n_buckets, smoothing).astype(np.float32))
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from paddock.llm import resampling
 from paddock.llm.language import fit_languages, identify_languages, is_held_out
 from paddock.llm.packing import best_cuts, pack_documents
 from paddock.llm.resampling import resample_documents
@@ -64,6 +66,20 @@ def test_sample_prefers_the_target(spark):
     assert abs(len(kept) - 0.7 * len(texts)) <= 2 and not kept & set(range(60, 80))
 
 
+def test_sampling_never_shuffles_texts(spark, tmp_path):
+    # More labels than Spark would send to every task by itself.
+    spark.range(1_500_000).withColumnRenamed("id", "doc_id").write.parquet(f"{tmp_path}/labels")
+    docs = documents(spark, [prose(i, 20) for i in range(9)]).selectExpr("*", "1 AS _id", "2 AS log_weight", "'x' AS selected")
+    plans = []
+    counted = resampling.ngram_counts
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(resampling, "ngram_counts", lambda marked, *a: plans.append(marked._jdf.queryExecution().executedPlan().toString()) or counted(marked, *a))
+        found = resample_documents(docs, spark.read.parquet(f"{tmp_path}/labels"))
+    assert found.count() == 9 and "BroadcastHashJoin" in plans[0]
+    assert not any("Exchange hash" in line and "text" in line for line in plans[0].splitlines()) and "SortMergeJoin" not in plans[0]
+    assert resample_documents(spark.createDataFrame([], SCHEMA), docs).collect() == []
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("held", is_held_out(F.col("doc_id")))
     found = identify_languages(docs, fit_languages(docs.where("not held"), sample_rows=400)).where("held")
