@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins and coalesces
 # shuffle partitions at run time, and splits skewed join partitions. Shuffles start from
@@ -21,6 +21,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# With it, Spark removes an action's shuffle files when the action ends, not when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def build_session(master: str | None = None, app_name: str = "paddock", **conf: str) -> SparkSession:
     """A session with the recommended settings; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)
@@ -34,12 +38,14 @@ def build_session(master: str | None = None, app_name: str = "paddock", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. Only when neither
-    is set (a local session, as in tests) is a folder of our own created and registered.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder. Where neither is set, a local
+    session gets a folder of its own; on a cluster that is an error, since executors could not share it.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="paddock-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir()
@@ -51,3 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job's written outputs."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def write_step(table: DataFrame, path: str) -> DataFrame:
+    """Writes a table that later steps start from, frees the shuffles that led to it, and reads it back."""
+    spark = table.sparkSession
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(table.schema).parquet(path)
