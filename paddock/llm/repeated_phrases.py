@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm import hashing
-from paddock.session import fresh_work_dir
+from paddock.session import fresh_work_dir, write_step
 
 ANCHOR_WORDS = 5
 # Stretches compiled into one automaton (small ones stay in the processor's cache), and documents per
@@ -59,8 +59,9 @@ def shared_anchors(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, pa.array(anchors[new].view(np.int64))], ["doc_id", "anchor"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    # Counting ids needs both columns, so that the count and the join read one and the same shuffle.
-    marks = docs.select("doc_id", "text").mapInArrow(mark, f"doc_id {id_type}, anchor long").repartition("anchor")
+    marks = docs.select("doc_id", "text").mapInArrow(mark, f"doc_id {id_type}, anchor long")
+    # The count needs both columns, and the join's own filter comes first here: so both read one and the same shuffle.
+    marks = marks.where("doc_id is not null and anchor is not null").repartition("anchor")
     counts = marks.groupBy("anchor").agg(F.count("doc_id").alias("n_docs")).where("n_docs > 1")
     return marks.join(counts, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "n_docs")).alias("shared"))
 
@@ -196,12 +197,10 @@ def drop_repeated_phrases(docs: DataFrame, size: int = 13) -> DataFrame:
     keep their case and are joined by one space. A null or empty text gives no words and an empty
     text. ``doc_id`` must be a whole number; rows without one keep all their words.
     """
-    spark = docs.sparkSession
     dealt = stretches(docs, shared_anchors(docs, size), size)
-    folder = fresh_work_dir(spark, "phrases")
-    dealt.write.parquet(folder)
-    dealt = spark.read.schema(dealt.schema).parquet(folder)
-    repeats = locate_repeats(dealt, size)
+    folder = fresh_work_dir(docs.sparkSession, "phrases")
+    dealt = write_step(dealt, f"{folder}/stretches")
+    repeats = write_step(locate_repeats(dealt, size), f"{folder}/repeats")
     marks = dealt.select("doc_id", "place", "shard", F.xxhash64("stretch").alias("stretch_hash")).join(repeats, ["shard", "stretch_hash"])
     earlier = F.filter(F.arrays_zip("places", "firsts"), lambda w: w["firsts"] < F.col("doc_id"))
     starts = F.transform(earlier, lambda w: w["places"] + F.col("place"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm.line_rules import clean_lines
 from paddock.llm.line_runs import LineRuns, batches_for, drop_repeated_lines, line_hashes
-from paddock.llm.repeated_phrases import drop_repeated_phrases
+from paddock.llm.repeated_phrases import drop_repeated_phrases, shared_anchors
 from paddock.llm.sharding import shard_documents
 from paddock.session import fresh_work_dir
 from tests.llm.rows import SCHEMA, documents, family, odd_texts, prose
@@ -81,6 +81,14 @@ def test_repeated_phrases(docs):
         assert found[i] == (len(w), len(gone), left)
 
 
+def test_anchors_are_hashed_and_shuffled_once(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    shared = shared_anchors(docs, 13)
+    shared.collect()
+    plan = shared._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan or plan.count("MapInArrow") == 1
+
+
 def test_common_phrases_are_split_over_shards(docs, monkeypatch):
     whole = {tuple(r) for r in drop_repeated_phrases(docs).collect()}
     monkeypatch.setattr("paddock.llm.repeated_phrases.SPLIT_ABOVE", 1)
