@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import hashing
 from paddock.llm.components import connected_components
-from paddock.session import fresh_work_dir
+from paddock.session import fresh_work_dir, write_step
 
 # Hashes retained for every document, and for the ones that share enough of them with others.
 COARSE, FINE = 64, 2048
@@ -153,12 +153,10 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80)
     each of its lists and with the document most like all others there, then, where a list still
     holds several components, the members of different ones.
     """
-    spark = docs.sparkSession
-    folder = fresh_work_dir(spark, "near-duplicates")
+    folder = fresh_work_dir(docs.sparkSession, "near-duplicates")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+        return write_step(table, f"{folder}/{name}")
 
     sketched = stored(sketches(docs, shingle, COARSE), "sketches")
     same_set = ["n_shingles", "set_1", "set_2"]
