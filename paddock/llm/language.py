@@ -27,9 +27,8 @@ EPOCHS, TRAINERS = 3, 4
 
 
 def _character_table() -> np.ndarray:
-    """Lower case of every letter of the basic plane; 32 (a space) for all other characters."""
-    characters = [chr(i) for i in range(1 << 16)]
-    return np.array([ord(c.lower()[0]) if c.isalpha() else 32 for c in characters], np.uint32)
+    """Lower case of every letter; 32 (a space) for all other characters."""
+    return np.array([ord(c.lower()[0]) if c.isalpha() else 32 for c in map(chr, range(0x110000))], np.uint32)
 
 
 _LETTER = _character_table()
@@ -49,7 +48,7 @@ def ngrams(part: hashing.Slice) -> Grams:
     starts = (part.data & 0xC0) != 0x80
     points = np.frombuffer(part.data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), "<u4")
     doc = np.repeat(np.arange(part.n), np.diff(np.concatenate([[0], np.cumsum(starts)])[part.bounds]))
-    letters = np.where(points < 1 << 16, _LETTER[np.minimum(points, 0xFFFF)], points)
+    letters = _LETTER[points]
     is_letter = letters != 32
     counts = np.bincount(doc[is_letter], minlength=part.n)
     # Runs of other characters count as one space.

@@ -85,9 +85,10 @@ def test_languages_of_held_out_documents(spark, data_root):
     found = identify_languages(docs, fit_languages(docs.where("not held"), sample_rows=400)).where("held")
     right, n = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double")), F.count("*")).first()
     assert n > 200 and right > 0.97
-    odd = identify_languages(documents(spark, odd_texts()), fit_languages(docs.limit(200)))
+    odd = identify_languages(documents(spark, [*odd_texts(), "😀 12", "𝔘𝔫𝔦"]), fit_languages(docs.limit(200)))
     by_text = {r["text"]: (r["lang_pred"], r["score"]) for r in odd.collect()}
-    assert all(by_text[t] == ("und", 0.0) for t in (None, "", " ", "!!! ???", "12 34"))
+    assert all(by_text[t] == ("und", 0.0) for t in (None, "", " ", "!!! ???", "12 34", "😀 12"))
+    assert by_text["𝔘𝔫𝔦"][0] != "und"
     assert fit_languages(documents(spark, ["no label"])) is None
 
 

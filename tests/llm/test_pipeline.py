@@ -22,6 +22,12 @@ def test_documents_without_any_language_label_stay(spark):
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
 
 
+def test_short_benchmark_items_drop_nothing(spark, tmp_path):
+    spark.createDataFrame([(1, "Yes"), (2, "What is the capital of France?")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [f"{prose(1, 20)} yes", f"{prose(2, 20)} What is the capital of France? Paris."])
+    assert [r["doc_id"] for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()] == [0]
+
+
 @pytest.mark.parametrize("rows", ["none", "odd"])
 def test_stages_take_odd_rows(spark, tmp_path, rows):
     texts = odd_texts() + [prose(70 + i, 80) for i in range(6)] + [prose(9, 60)] * 12 if rows == "odd" else []
