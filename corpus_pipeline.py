@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from paddock.llm import language, line_runs, near_duplicates, packing, templates
 from paddock.llm.queries import WORD_TOKENIZER
-from paddock.session import checkpoint_root, fresh_work_dir
+from paddock.session import checkpoint_root, fresh_work_dir, write_step
 
 # Documents whose language is less certain than this are left out.
 LEAST_LANGUAGE_SCORE = 0.5
+# Benchmark items with fewer words, such as "Yes", are no evidence that a document was copied from one.
+LEAST_ITEM_WORDS = 5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,9 +50,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item, as written or with other values."""
+    """Drops documents that hold a benchmark item of ``LEAST_ITEM_WORDS`` or more, as written or with other values."""
     checkpoint_root(spark)
-    leaks = templates.find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet").where(F.regexp_count("text", F.lit(r"\S+")) >= LEAST_ITEM_WORDS)
+    leaks = templates.find_benchmark_items(docs, benchmark)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
@@ -73,6 +76,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_work_dir(spark, "corpus")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = write_step(stage(spark, docs, data_dir), f"{folder}/{name}")
     return docs
