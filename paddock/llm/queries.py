@@ -7,6 +7,7 @@ document (or piece), with checksums where the operator's own output is text.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def private_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with e-mail addresses, numbers, tokens and names replaced by surrogates."""
-    key = os.environ.get("SURROGATE_KEY", "paddock")
+    """Every document with e-mail addresses, numbers, tokens and names replaced by surrogates.
+
+    The key comes from ``SURROGATE_KEY``; without it each run draws its own, so that nobody can repeat the surrogates.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
     return surrogates.replace_personal_data(_documents(spark, data_dir), key).select("doc_id", "text", "n_replaced")
 
 

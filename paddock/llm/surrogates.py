@@ -41,13 +41,16 @@ NAME_WORD = r"\p{Lu}[\p{L}\p{M}]+"
 LEAD = r"(?:\p{Lu}(?:\. ?| )){0,3}(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|zu|ter) ){0,3}(?:\p{L}['’])?"
 NAME_PART = rf"{LEAD}(?!(?:{TITLES}|{'|'.join(NO_NAMES)})(?![\p{{L}}\p{{M}}])){NAME_WORD}"
 TITLED_NAME = rf"(?<![\p{{L}}\p{{M}}])(?:{TITLE}){{1,3}}{NAME_PART}(?:[ \u00a0-]{NAME_PART}){{0,3}}"
+YEAR = "(?:1[89]|20)[0-9]{2}"
+# Digits that are a date or nothing but years are no number of a person.
+NO_DATE = rf"(?!{YEAR}-[01][0-9]-[0-3][0-9](?![0-9])|{YEAR}(?:[ -]{YEAR})+(?![ -]?[0-9]))"
 # What counts as an entity, by type; where two could start at one place the first wins.
 PATTERNS = {
-    "email": r"[\p{L}\p{M}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])(?=[A-Za-z_-]*[0-9])[0-9A-Za-z_-]{24,}(?![\p{L}\p{N}])",
     "address": r"(?<![\p{N}.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\p{N}]|\.[0-9])",
     "phone": r"(?<![\p{N}])(?:\+[0-9]{1,3}[ .-]?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![\p{N}])",
-    "number": r"(?<![\p{N}.])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{N}])|(?<![\p{N}.,])[0-9](?:[ -]?[0-9]){8,18}(?![\p{N}])",
+    "number": r"(?<![\p{N}.])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{N}])|(?<![\p{N}.,])" + NO_DATE + r"[0-9](?:[ -]?[0-9]){8,18}(?![\p{N}])",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # In documents that name a person, every capitalised word may be a mention.

@@ -38,6 +38,13 @@ def test_surrogates_keep_form_and_identity(spark):
     assert new == [r["text"] for r in replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()]
 
 
+def test_dates_and_years_stay(spark):
+    # The account number is made up for the test.
+    texts = ["At 2025-04-16 12:30 sharp", "Years 1990 1991 1992 and 2001-2002-2003.", "Account 4417 1234 5678 9113.", "x" * 1_000_000]
+    rows = replace_personal_data(documents(spark, texts), "key").orderBy("doc_id").collect()
+    assert [r["n_replaced"] for r in rows] == [0, 0, 1, 0] and [r["text"] for r in rows[:2]] == texts[:2]
+
+
 def test_every_mention_of_a_name_gets_its_surrogate(spark):
     # The people are made up for the test.
     texts = [
