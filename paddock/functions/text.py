@@ -23,6 +23,9 @@ WHITESPACE_CHARS = "".join(
 # The same set as a Java regular-expression character class body.
 WHITESPACE = "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE_CHARS)
 
+# Text shown for a missing dimension; it is then an ordinary value.
+MISSING_TEXT = "nan"
+
 _ONLY_WHITESPACE = f"^[{WHITESPACE}]*$"
 
 
@@ -39,6 +42,11 @@ def strip_text(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
+def dimension_text(c: Column | str, missing: str = MISSING_TEXT) -> Column:
+    """A dimension as the analytics read it: trimmed, and text for NULL."""
+    return F.coalesce(strip_text(c), F.lit(missing))
+
+
 def is_blank(c: Column | str) -> Column:
     """True when the text is empty or white space only."""
     return _col(c).rlike(_ONLY_WHITESPACE)

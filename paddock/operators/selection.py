@@ -10,15 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.dates import week_start
-from paddock.functions.text import strip_text
-from paddock.schema import FAVOURITE_SLOTS, LINE_COLUMNS, MONTH
+from paddock.functions.text import MISSING_TEXT, dimension_text
+from paddock.schema import FAVOURITE_SLOTS, LINE_COLUMNS, MONTH, TRIMMED_YARD
 
 # The day ranges the dashboard offers.
 DAY_RANGES = (7, 30, 60, 90, 180)
 
-# Text shown for a missing dimension; it is then an ordinary value.
-MISSING_TEXT = "nan"
-
 # First week of the weekly series.
 SERIES_FLOOR = dt.date(2024, 1, 1)
 
@@ -63,10 +60,14 @@ class DashboardView:
 
 
 def normalize_lines(lines: DataFrame, missing: str = MISSING_TEXT) -> DataFrame:
-    """Lines as the analytics read them: the four text dimensions trimmed, NULL shown as ``nan``."""
+    """Lines as the analytics read them: the four text dimensions trimmed, NULL shown as ``nan``.
+
+    Where the stored table keeps the trimmed yard, that column is the yard, so that yard filters reach its files.
+    """
+    stored = {"saleyard": F.col(TRIMMED_YARD)} if TRIMMED_YARD in lines.columns and missing == MISSING_TEXT else {}
     return lines.select(
         *[
-            F.coalesce(strip_text(c), F.lit(missing)).alias(c) if c in TEXT_DIMENSIONS else F.col(c)
+            stored.get(c, dimension_text(c, missing)).alias(c) if c in TEXT_DIMENSIONS else F.col(c)
             for c in [*LINE_COLUMNS, *(c for c in lines.columns if c == MONTH)]
         ]
     )
@@ -114,6 +115,15 @@ def filter_dimensions(
     return lines
 
 
+def is_selected(view: DashboardView) -> Column:
+    """Whether a normalized line is in the view's day range and passes its four filters."""
+    filters = {"saleyard": view.yard_filter, "category": view.categories, "weight_range": view.weights, "sale_prefix": view.prefixes}
+    selected = F.col("report_date") >= F.lit(view.first_date)
+    for column, values in filters.items():
+        selected &= F.col(column).isin(list(values)) if values else F.lit(True)
+    return selected
+
+
 def user_favourites(favourites: DataFrame) -> DataFrame:
     """Each user's favourite yards ``(user, pos, saleyard)`` from that user's first row.
 

@@ -8,16 +8,16 @@ the default 7-day range, for the user on the first row of the favourites table.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.operators import facets, metrics, reports, selection
 from paddock.operators.metrics import METRICS
 from paddock.operators.selection import DAY_RANGES, DashboardView
-from paddock.schema import LINE_COLUMNS
+from paddock.schema import FAVOURITE_SLOTS, LINE_COLUMNS, MONTH
 from paddock.session import fresh_work_dir
 from paddock.sources.sinks import write_by_category
 from paddock.sources.tables import Warehouse
@@ -26,23 +26,43 @@ from paddock.sources.tables import Warehouse
 SUMMARY_SLOTS = 16
 
 
+def latest_report_date(lines: DataFrame) -> dt.date | None:
+    """The latest report date of stored lines.
+
+    Where they are stored by month and keep that column, the names of the table's folders give the latest
+    month, and only that month is read; an older one follows only if a folder holds no lines.
+    """
+    latest = F.max("report_date")
+    if MONTH not in lines.columns:
+        return lines.agg(latest).first()[0]
+    months = {found[1] for file in lines.inputFiles() if (found := re.search(rf"/{MONTH}=([0-9-]{{10}})/", file))}
+    for month in sorted(months, reverse=True):
+        found = lines.where(F.col(MONTH) == F.lit(dt.date.fromisoformat(month))).agg(latest).first()[0]
+        if found:
+            return found
+    return None
+
+
 def after_latest_report(lines: DataFrame) -> dt.datetime:
     """Midnight at the start of the day after the latest report."""
-    latest = lines.agg(F.max("report_date")).first()[0]
+    latest = latest_report_date(lines)
     return dt.datetime.combine((latest or dt.date(1970, 1, 1)) + dt.timedelta(days=1), dt.time(0))
 
 
 def default_view(wh: Warehouse, days: int = 7) -> DashboardView:
     """The view a user first sees: as of midnight after the latest stored report date, the
     first-listed user's favourites as yard filter, no other filter."""
-    as_of = after_latest_report(wh.price_lines())
-    first = wh.favourites().orderBy("row_no").select("user").first()
-    return DashboardView(as_of=as_of, days=days, user=first["user"] if first else None)
+    as_of = after_latest_report(wh.price_lines(with_month=True))
+    first = wh.favourites().orderBy("row_no").first()
+    if first is None or first["user"] is None:
+        return DashboardView(as_of=as_of, days=days)
+    yards = tuple(first[slot] for slot in FAVOURITE_SLOTS if first[slot])
+    return DashboardView(as_of=as_of, days=days, user=first["user"], favourite_yards=yards)
 
 
 def _load(spark: SparkSession, data_dir: str, view: DashboardView | None):
     wh = Warehouse(spark, data_dir)
-    view = selection.resolve_view(view or default_view(wh), wh.favourites())
+    view = selection.resolve_view(view, wh.favourites()) if view else default_view(wh)
     return wh, view, selection.normalize_lines(wh.price_lines(with_month=True))
 
 
@@ -210,6 +230,24 @@ def export_detail(lines: DataFrame, view: DashboardView, all_filters: bool = Fal
     return scope.join(dates, "report_date", "left_semi").join(yards, "saleyard", "left_semi").select(*LINE_COLUMNS)
 
 
+def stage_scope(lines: DataFrame, view: DashboardView, first_date: dt.date) -> DataFrame | None:
+    """The lines at the view's yards from ``first_date`` on, written to a table of this run's own.
+
+    Everything a run shows or exports lies in it, so the stored lines are read once. The same pass counts
+    the lines that the view selects; without any, there is no table and the result is ``None``.
+    """
+    since = F.col("report_date") >= F.lit(first_date)
+    bound = selection.month_bound(lines, first_date)
+    scope = lines.where(since if bound is None else bound & since).select(*LINE_COLUMNS)
+    selected = Observation()
+    path = f"{fresh_work_dir(lines.sparkSession, 'scope')}/lines"
+    counted = selection.filter_dimensions(scope, view.yard_filter).observe(
+        selected, F.count_if(selection.is_selected(view)).alias("lines")
+    )
+    counted.write.parquet(path)
+    return lines.sparkSession.read.schema(scope.schema).parquet(path) if selected.get.get("lines") else None
+
+
 def write_export(summary: DataFrame, detail: DataFrame, out_dir: str) -> None:
     """Write the summary, the detail rows and the detail split by full category value.
 
@@ -238,12 +276,12 @@ def export_report(
     folder under the checkpoint root when not given. An empty selection writes nothing.
     """
     _, view, lines = _load(spark, data_dir, view)
-    sel = selection.selection_lines(lines, view)
-    detail = export_detail(lines, view, all_filters)
-    if sel.isEmpty():
-        return detail.limit(0)
+    scope = stage_scope(lines, view, view.first_date)
+    if scope is None:
+        return export_detail(lines, view, all_filters).limit(0)
     out_dir = out_dir or fresh_work_dir(spark, "export")
-    write_export(metrics.summary_with_total(sel), detail, out_dir)
+    summary = metrics.summary_with_total(selection.selection_lines(scope, view))
+    write_export(summary, export_detail(scope, view, all_filters), out_dir)
     return spark.read.parquet(f"{out_dir}/detail")
 
 
@@ -257,32 +295,20 @@ def dashboard_refresh(
 ) -> DataFrame:
     """One dashboard run: summary, export, weekly series and reports used, from one load.
 
-    The stored lines and favourites are loaded once; the selection, which feeds the summary,
-    the export keys and the reports used, is persisted for the run. Returns the summary as
-    written. An empty selection writes nothing.
+    The stored lines are read once, from the start of the day range or of the weekly series, whichever is
+    earlier; every output is made from that copy. Returns the summary as written. An empty selection
+    writes nothing.
     """
     _, view, lines = _load(spark, data_dir, view)
-    sel = selection.selection_lines(lines, view).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if sel.isEmpty():
-            return metrics.summary_with_total(sel).limit(0)
-        out_dir = out_dir or fresh_work_dir(spark, "dashboard")
-        summary = metrics.summary_with_total(sel)
-        dates = sel.select("report_date").distinct()
-        yards = sel.select("saleyard").distinct()
-        if all_filters:
-            detail = sel
-        else:
-            scope = selection.filter_dimensions(selection.trailing_days(lines, view), view.yard_filter)
-            detail = scope.join(dates, "report_date", "left_semi").join(yards, "saleyard", "left_semi")
-        write_export(summary, detail, out_dir)
-        if wanted:
-            metrics.weekly_metrics(selection.history_scope(lines, view), ["weight_range"], wanted).write.mode(
-                "overwrite"
-            ).parquet(f"{out_dir}/weekly")
-        reports.report_dates_by_yard(reports.reports_used(sel)).write.mode("overwrite").parquet(
-            f"{out_dir}/reports_used"
-        )
-    finally:
-        sel.unpersist()
+    scope = stage_scope(lines, view, min(view.first_date, view.floor) if wanted else view.first_date)
+    if scope is None:
+        return metrics.summary_with_total(selection.selection_lines(lines, view)).limit(0)
+    out_dir = out_dir or fresh_work_dir(spark, "dashboard")
+    sel = selection.selection_lines(scope, view)
+    write_export(metrics.summary_with_total(sel), export_detail(scope, view, all_filters), out_dir)
+    if wanted:
+        weekly = metrics.weekly_metrics(selection.history_scope(scope, view), ["weight_range"], wanted)
+        weekly.write.mode("overwrite").parquet(f"{out_dir}/weekly")
+    used = reports.report_dates_by_yard(reports.reports_used(sel))
+    used.write.mode("overwrite").parquet(f"{out_dir}/reports_used")
     return spark.read.parquet(f"{out_dir}/summary")

@@ -136,5 +136,8 @@ TABLES = {
 # Partition column of the stored table: the first day of the report's month.
 MONTH = "report_month"
 
-# The stored table as written: the line columns and the partition column.
+# Column of the stored table that holds the trimmed yard. Filters on yards reach the files through it.
+TRIMMED_YARD = "trimmed_yard"
+
+# The stored table as written: the line columns and the partition column. Tables may hold ``TRIMMED_YARD`` too.
 STORED_LINES = StructType(SALE_LINES.fields + [StructField(MONTH, DateType())])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from paddock.schema import LINE_COLUMNS, MONTH, STORED_LINES
 from paddock.sources.inbox import open_path
+from paddock.sources.sinks import keeps_trimmed_yards, with_trimmed_yard
 
 FILE_BYTES = 128 << 20
 MERGES = "_merges"
@@ -100,6 +101,7 @@ def compact_lines(spark: SparkSession, table_path: str, file_bytes: int = FILE_B
     old = {month: files for month, files in month_files(table_path).items() if _has_too_many(files, file_bytes)}
     if not old:
         return []
+    trimmed = keeps_trimmed_yards(spark, table_path)
     own = f"{table_path}/{MERGES}/{uuid.uuid4().hex[:12]}"
     # Merged files come out smaller, so months start with half as many as allowed, and those that still have too many are merged again.
     n_files = {month: max(1, sum(files.values()) // (2 * file_bytes)) for month, files in old.items()}
@@ -107,7 +109,7 @@ def compact_lines(spark: SparkSession, table_path: str, file_bytes: int = FILE_B
     for attempt in range(64):
         paths = [f"{table_path}/{month}/{name}" for month in n_files for name in old[month]]
         rows = spark.read.schema(STORED_LINES).option("basePath", table_path).parquet(*paths)
-        _write_merged(rows, n_files, f"{own}/copy-{attempt}")
+        _write_merged(with_trimmed_yard(rows) if trimmed else rows, n_files, f"{own}/copy-{attempt}")
         copies = month_files(f"{own}/copy-{attempt}")
         merged |= {month: (f"copy-{attempt}", copies[month]) for month in n_files}
         n_files = {month: max(1, n // 2) for month, n in n_files.items() if _has_too_many(copies[month], file_bytes)}

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructField, StructType
 
 from paddock.functions.dates import format_report_date, parse_label_date
 from paddock.functions.names import category_label
-from paddock.functions.text import blank_to_null
+from paddock.functions.text import blank_to_null, dimension_text
 from paddock.functions.values import parse_measure
-from paddock.schema import CSV_HEADERS, LINE_COLUMNS, MONTH
+from paddock.schema import CSV_HEADERS, LINE_COLUMNS, MONTH, TRIMMED_YARD
 
 CSV_FORMAT = {"header": True, "quote": '"', "escape": '"'}
 CSV_FILE_ROWS = 1_000_000
@@ -22,6 +22,20 @@ def with_report_month(lines: DataFrame) -> DataFrame:
     return lines.withColumn(MONTH, F.trunc("report_date", "month"))
 
 
+def keeps_trimmed_yards(spark: SparkSession, path: str) -> bool:
+    """Whether the files of a stored table hold the trimmed yard; a table without files will."""
+    try:
+        return TRIMMED_YARD in spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return True
+        raise
+
+
+def with_trimmed_yard(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(TRIMMED_YARD, dimension_text("saleyard"))
+
+
 def write_sale_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store report lines partitioned by report month, sorted by yard and date in each file.
 
@@ -29,9 +43,14 @@ def write_sale_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> No
     keeps row-group statistics tight for yard and date filters. The ``rebalance`` hint
     clusters rows by month but lets adaptive execution split a large month into several
     tasks and merge small ones, so no month is written by a single task.
+
+    The trimmed yard is stored beside the yard as written. A filter on it skips row groups by their statistics
+    and dictionaries. A table that lacks the column doesn't get it from appended files, since readers
+    rely on its being in all of them.
     """
+    rows = with_report_month(lines.select(*LINE_COLUMNS))
     (
-        with_report_month(lines.select(*LINE_COLUMNS))
+        (with_trimmed_yard(rows) if mode != "append" or keeps_trimmed_yards(lines.sparkSession, path) else rows)
         .hint("rebalance", MONTH)
         .sortWithinPartitions(MONTH, "saleyard", "report_date")
         .write.mode(mode)

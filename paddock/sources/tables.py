@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.functions.dates import format_report_date
-from paddock.schema import LINE_COLUMNS, MONTH, TABLES
+from paddock.schema import LINE_COLUMNS, MONTH, TABLES, TRIMMED_YARD
 
 
 @dataclass(frozen=True)
@@ -32,11 +32,11 @@ class Warehouse:
         """The stored report lines, 14 columns.
 
         ``with_month`` also keeps ``report_month`` where the table is partitioned by it, so that date
-        bounds can leave out whole folders.
+        bounds can leave out whole folders, and the trimmed yard where it is stored.
         """
         lines = self.spark.read.parquet(self.path("price_lines"))
-        month = [MONTH] if with_month and MONTH in lines.columns else []
-        return lines.select(*LINE_COLUMNS, *month)
+        stored = [c for c in (MONTH, TRIMMED_YARD) if with_month and c in lines.columns]
+        return lines.select(*LINE_COLUMNS, *stored)
 
     def report_files(self) -> DataFrame:
         return self.table("report_files")

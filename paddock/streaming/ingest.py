@@ -17,7 +17,7 @@ from paddock.operators import parse
 from paddock.schema import LINE_COLUMNS, MONTH, REPORT_FILES, STORED_LINES
 from paddock.sources.compaction import finish_merges
 from paddock.sources.inbox import move_files
-from paddock.sources.sinks import with_report_month, write_sale_lines
+from paddock.sources.sinks import write_sale_lines
 from paddock.streaming.inbox_source import InboxSource
 
 # Seconds between two looks at the inbox while a query keeps running.
@@ -58,14 +58,7 @@ def missing_rows(batch_lines: DataFrame, table_path: str) -> DataFrame:
 def append_new_rows(batch_lines: DataFrame, table_path: str) -> None:
     """Append the batch's distinct rows that the stored table lacks (see :func:`missing_rows`),
     clustered by month and sorted by yard and date like the rest of the table."""
-    (
-        with_report_month(missing_rows(batch_lines, table_path))
-        .hint("rebalance", MONTH)
-        .sortWithinPartitions(MONTH, "saleyard", "report_date")
-        .write.mode("append")
-        .partitionBy(MONTH)
-        .parquet(table_path)
-    )
+    write_sale_lines(missing_rows(batch_lines, table_path), table_path, "append")
 
 
 def _process_batch(table_path: str, quarantine_path: str, staging_path: str, inbox_dir: str, archive_dir: str | None):
