@@ -6,6 +6,9 @@ document decides whether it stays. Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,13 @@ NAVIGATION = (
     "share", "sign in", "sign up", "skip to content", "subscribe",
 )
 
+# Words of a line that one boilerplate phrase outweighs.
+PHRASE_WORDS = 15
+# Labels on lines of their own that make a menu.
+MENU_LINES = 4
+WORD = r"[^\x20\x09-\x0D]++"
+LABEL = rf"^{SPACE}*+{WORD}(?:{SPACE}++{WORD}){{0,2}}+(?<![\p{{Po}}\p{{Pe}}\p{{Pf}}]){SPACE}*+$"
+
 
 def word_array(text: Column) -> Column:
     """The words of a text: runs of characters other than ASCII white space; none for null."""
@@ -31,25 +41,35 @@ def word_array(text: Column) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """Whether a line breaks a rule; lines without a word never do.
+    """Whether a line breaks a rule by itself; lines without a word never do.
 
-    * Punctuation: two or more words in five end in doubled marks (``!!``) or carry symbols
-      of ``#*$%&|<>``.
-    * Navigation: three or more separators stand between short labels, or the line is one label.
-    * Boilerplate: a known phrase occurs.
+    * Punctuation: two or more words in five end in doubled marks (``!!``) or in a symbol of
+      ``#*$%&|<>``, or are web addresses.
+    * Navigation: three or more separators stand between short labels, or the line is one known label.
+    * Boilerplate: known phrases occur, one for every ``PHRASE_WORDS`` words at least. A sentence about
+      a privacy policy in a long paragraph is prose.
     """
     words = F.regexp_count(line, F.lit(rf"[^\x20\x09-\x0D]+"))
-    marked = F.regexp_count(line, F.lit(r"[#*$%&|<>][\x20\x09-\x0D]|[#*$%&|<>]$|!!"))
+    marked = F.regexp_count(line, F.lit(r"[#*$%&|<>][\x20\x09-\x0D]|[#*$%&|<>]$|!!|://"))
     separators = F.regexp_count(line, F.lit(r" [|>»•·] "))
     known = F.lower(line)
     return (
         (marked * 5 >= F.greatest(words, F.lit(1)) * 2)
         | (separators >= 3) & (separators * 5 >= words)
         | known.rlike(rf"^{SPACE}*({'|'.join(NAVIGATION)}){SPACE}*$")
-        | known.rlike("|".join(BOILERPLATE))
+        | (F.regexp_count(known, F.lit("|".join(BOILERPLATE))) * PHRASE_WORDS >= F.greatest(words, F.lit(1)))
     )
 
 
+def in_menu(i: Column) -> Column:
+    """Whether line ``i`` is one of ``MENU_LINES`` or more labels in a row, in any language.
+
+    The column ``labels`` tells which lines are labels: up to three words without a mark at the end.
+    """
+    runs = [[F.coalesce(F.get("labels", i - back + j), F.lit(False)) for j in range(MENU_LINES)] for back in range(MENU_LINES)]
+    return reduce(or_, (reduce(and_, run) for run in runs))
+
+
 def repeated_words(words: Column) -> dict[str, Column]:
     """Steps that count the words inside 3-word windows found twice or more; add them in order.
 
@@ -92,7 +112,8 @@ def clean_lines(docs: DataFrame, min_words: int = 50, max_repeat: int = 50, min_
         if name == "_windows":
             rows = rows.drop("_hashes")
     with_word = F.filter("_lines", lambda line: F.translate(line, SPACE_CHARS, "") != "")
-    left = F.array_join(F.filter("_lines", lambda line: ~line_fails(line)), "\n")
+    rows = rows.withColumn("labels", F.transform("_lines", lambda line: line.rlike(LABEL)))
+    left = F.array_join(F.filter("_lines", lambda line, i: ~(in_menu(i) | line_fails(line))), "\n")
     chars = lambda column: F.length(F.translate(column, SPACE_CHARS, "")).cast("long")
     rows = rows.select(
         "doc_id",

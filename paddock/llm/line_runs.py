@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.llm.columns import set_aside
 from paddock.session import fresh_work_dir
 
 EDGE_SPACE = " \t\n\x0b\f\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 HASH = ["h1", "h2"]
+# A document's repeated lines are looked up in so many groups, which keeps documents with many lines fast.
+HASH_GROUPS = 256
 # Runs of one level before they are merged, and the most text that a batch should hold.
 FANOUT, BATCH_BYTES = 4, 64 << 30
 
@@ -29,6 +32,10 @@ def key_hash(key: Column) -> Column:
     return F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit("line"), key, F.length(key)).alias("h2"))
 
 
+def _group(h1: Column) -> Column:
+    return F.pmod(h1, F.lit(HASH_GROUPS)).cast("int")
+
+
 def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
     """``doc_id`` and ``hashes``, one row per document: the distinct hashes of its lines' keys."""
     keys = F.array_distinct(F.transform(F.split("text", "\n"), line_key))
@@ -93,7 +100,8 @@ def drop_repeated_lines(
     by the bytes of text, see :func:`batches_for`), and the result does not depend on how many. A line counts once per row it occurs in. A null or
     empty text has one empty line and is returned as empty. Blank lines stay unless ``min_chars``
     is 0. With ``keep_first``, a repeated line stays in the document with the smallest id that has it, so
-    that a text with many copies is not lost whole. Columns that the operator also uses (``line_counts``) are replaced.
+    that a text with many copies is not lost whole. Other columns stay as they are, whatever their names, but for
+    one named ``line_counts``, which is replaced.
     """
     spark = docs.sparkSession
     folder = fresh_work_dir(spark, "line-runs")
@@ -112,20 +120,31 @@ def drop_repeated_lines(
     if keep_first:
         repeated = repeated.join(lines.groupBy(*HASH).agg(F.min("doc_id").alias("first_id")), HASH)
     marks = lines.join(repeated, HASH)
+    if keep_first:
+        marks = marks.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    # Both steps group within the partitions by document.
     found = (
-        (marks.where(~F.col("doc_id").eqNullSafe(F.col("first_id"))) if keep_first else marks)
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct(*HASH)).alias("_repeated"))
-        .withColumnRenamed("doc_id", "_id")
+        marks.repartition("doc_id")
+        .groupBy("doc_id", _group(F.col("h1")).alias("part"))
+        .agg(F.collect_set(F.struct(*HASH)).alias("hashes"))
+        .groupBy(F.col("doc_id").alias("found_id"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("part", "hashes"))).alias("repeated"))
     )
-    text = F.coalesce(F.col("text"), F.lit(""))
-    marked = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").withColumn("_lines", F.split(text, "\n"))
-    is_repeated = lambda line, repeated: F.array_contains(repeated, key_hash(line_key(line)))
-    kept = F.when(
-        F.col("_repeated").isNotNull(), F.filter("_lines", lambda line: ~is_repeated(line, F.col("_repeated")))
-    ).otherwise(F.col("_lines"))
-    n_lines = F.size("_lines").cast("long")
-    return marked.withColumn("_kept", kept).select(
-        *[F.array_join("_kept", "\n").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "line_counts"],
-        F.struct(n_lines.alias("n_lines"), (n_lines - F.size("_kept")).alias("n_dropped")).alias("line_counts"),
+    rows, columns = set_aside(docs)
+    split = rows.withColumn("lines", F.split(F.coalesce(F.col("text"), F.lit("")), "\n"))
+    marked = split.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").withColumn(
+        "hashes", F.when(F.col("repeated").isNotNull(), F.transform("lines", lambda line: key_hash(line_key(line))))
+    )
+
+    def stays(line: Column, i: Column) -> Column:
+        own = F.get("hashes", i)
+        return ~F.coalesce(F.array_contains(F.element_at("repeated", _group(own["h1"])), own), F.lit(False))
+
+    kept = F.when(F.col("repeated").isNotNull(), F.filter("lines", stays)).otherwise(F.col("lines"))
+    n_lines = F.size("lines").cast("long")
+    done = marked.withColumn("kept", kept).select(
+        *[c for c in rows.columns if c != "text"],
+        F.array_join("kept", "\n").alias("text"),
+        F.struct(n_lines.alias("n_lines"), (n_lines - F.size("kept")).alias("n_dropped")).alias("counts"),
     )
+    return done.select(*[columns[c] for c in docs.columns if c != "line_counts"], F.col("counts").alias("line_counts"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.columns import set_aside
 from paddock.session import checkpoint_root
 
 # Titles that announce a person's name, by the gender they carry.
@@ -197,8 +198,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     with or without a title. Initials stay.
 
     ``key`` is a secret: the same key gives the same surrogates for the same table. A null text
-    stays null with 0 places, as does a text without entities. Repeated rows are changed alike. A
-    column named ``n_replaced`` is replaced. Entities travel as distinct values, so one that fills a
+    stays null with 0 places, as does a text without entities. Repeated rows are changed alike. Other
+    columns stay as they are, whatever their names, but for one named ``n_replaced``, which is replaced. Entities travel as distinct values, so one that fills a
     third of all documents is one row.
     """
     checkpoint_root(docs.sparkSession)
@@ -217,7 +218,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("entity", "new"))).alias("_new"), F.bool_or("is_name").alias("_named"))
         .withColumnRenamed("doc_id", "_id")
     )
-    joined = docs.join(per_doc, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    rows, columns = set_aside(docs)
+    joined = rows.join(per_doc, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     pieces = joined.withColumns(
         {
             "_between": F.when(F.col("_named"), F.split(text, ANY_OR_WORD, -1)).when(~F.col("_named"), F.split(text, ANY, -1)),
@@ -243,7 +245,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     places = F.filter("_put", lambda new, i: new.isNotNull() & ~(F.col("_named") & (i > 0) & F.coalesce(goes_on(i), F.lit(False))))
     put = F.zip_with("_put", "_found", lambda new, e: F.coalesce(new, e))
     rewritten = F.array_join(F.zip_with("_between", put, lambda b, e: F.concat(b, F.coalesce(e, F.lit("")))), "")
-    return pieces.select(
-        *[F.coalesce(rewritten, text).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_replaced"],
-        F.coalesce(F.size(places), F.lit(0)).cast("long").alias("n_replaced"),
+    done = pieces.withColumns({"new_text": F.coalesce(rewritten, text), "places": F.coalesce(F.size(places), F.lit(0)).cast("long")})
+    return done.select(
+        *[F.col("new_text").alias(c) if c == "text" else columns[c] for c in docs.columns if c != "n_replaced"],
+        F.col("places").alias("n_replaced"),
     )

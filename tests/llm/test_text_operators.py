@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm.line_rules import clean_lines
+from paddock.llm.line_rules import BOILERPLATE, NAVIGATION, clean_lines
 from paddock.llm.line_runs import LineRuns, batches_for, drop_repeated_lines, line_hashes
 from paddock.llm.repeated_phrases import drop_repeated_phrases, shared_anchors
 from paddock.llm.sharding import shard_documents
+from paddock.llm.surrogates import replace_personal_data
 from paddock.session import fresh_work_dir
 from tests.llm.rows import SCHEMA, documents, family, odd_texts, prose
 
@@ -95,6 +98,53 @@ def test_common_phrases_are_split_over_shards(docs, monkeypatch):
     assert {tuple(r) for r in drop_repeated_phrases(docs).collect()} == whole
 
 
+def is_label(line: str) -> bool:
+    w = words(line)
+    return 1 <= len(w) <= 3 and unicodedata.category(w[-1][-1]) not in ("Po", "Pe", "Pf")
+
+
+def left_by_line_rules(text: str) -> str:
+    """The line rules, one line at a time."""
+    left = []
+    for labels, run in groupby(text.split("\n"), is_label):
+        run = list(run)
+        for line in run:
+            w, low = words(line), line.lower()
+            marks = sum(x[-1] in "#*$%&|<>" for x in w) + line.count("!!") + line.count("://")
+            separators = len(re.findall(r" [|>»•·] ", line))
+            phrases = sum(low.count(p) for p in BOILERPLATE)
+            bad = [
+                labels and len(run) >= 4,
+                marks * 5 >= 2 * max(len(w), 1),
+                separators >= 3 and separators * 5 >= len(w),
+                low.strip(SPACES) in NAVIGATION,
+                phrases * 15 >= max(len(w), 1),
+            ]
+            if not any(bad):
+                left.append(line)
+    return "\n".join(left)
+
+
+def test_line_rule_verdicts(docs):
+    texts = texts_of(docs)
+    for r in clean_lines(docs).collect():
+        text = texts[r["doc_id"]] or ""
+        left = left_by_line_rules(text)
+        assert r["clean_text"] == left
+        chars = lambda t: sum(map(len, words(t)))
+        assert r["kept"] == (not r["base_failed"] and 100 * chars(left) >= 50 * chars(text))
+
+
+def test_one_phrase_does_not_condemn_a_long_line_but_menus_go(spark):
+    paragraph = prose(7, 200).replace("\n", " ") + " Their privacy policy was read aloud."
+    menu = "\n".join(["Startseite", "Über uns", "Новости", "Les produits", "お問い合わせ"])
+    heading = "Two words\n" + prose(8, 80)
+    links = "https://example.org/a https://example.org/b see"
+    rows = clean_lines(documents(spark, [paragraph, f"{menu}\n{paragraph}\n{links}", heading])).orderBy("doc_id").collect()
+    assert [r["clean_text"] for r in rows] == [paragraph, paragraph, heading]
+    assert all(r["kept"] for r in rows)
+
+
 def test_line_rule_counts(docs):
     texts = texts_of(docs)
     found = {r["doc_id"]: r for r in clean_lines(docs).collect()}
@@ -141,6 +191,24 @@ def test_operators_on_an_empty_table_and_clashing_columns(spark):
         assert operator(clash).count() == len(odd_texts())
 
 
+def test_other_columns_come_back_unchanged(spark):
+    working = """_id _new _named _found _between _put _lines _repeated lines kept hashes repeated found_id part first_id
+        h1 h2 input_0 entity kind value surrogate a.b""".split()
+    texts = ["Mrs Lena Brook wrote from lena@example.org\nshared"] + [f"shared\n{i}" for i in range(12)]  # made up for the test
+    docs = documents(spark, texts).select("*", *[F.concat(F.lit(c), "doc_id").alias(c) for c in working])
+    for operator in (drop_repeated_lines, lambda d: replace_personal_data(d, "key")):
+        rows = operator(docs).collect()
+        assert len(rows) == len(texts)
+        assert all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in working)
+        assert rows[0]["source"] in ("web", None)
+
+
+def test_many_repeated_lines_in_long_documents(spark):
+    text = "\n".join(f"line {i}" for i in range(80_000))
+    rows = drop_repeated_lines(documents(spark, [f"{text}\nonly {i}" for i in range(10)])).collect()
+    assert {r["text"] for r in rows} == {f"only {i}" for i in range(10)}
+
+
 def test_checksums_of_sharded_texts(spark):
     rows = shard_documents(documents(spark, ["é", None]), n_shards=2).withColumn("crc", F.crc32(F.col("text").cast("binary"))).collect()
     assert {r["crc"] for r in rows} == {zlib.crc32("é".encode()), None}
