@@ -62,15 +62,15 @@ class Words:
     first: np.ndarray
 
 
-def slices(texts: pa.Array) -> Iterator[Slice]:
-    """The texts in slices of about ``SLICE_BYTES``; nulls count as empty."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[Slice]:
+    """The texts in slices of about ``size`` bytes; nulls count as empty."""
     texts = texts.fill_null("") if texts.null_count else texts
     wide = pa.types.is_large_string(texts.type)
     offsets = np.frombuffer(texts.buffers()[1], np.int64 if wide else np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     i = 0
     while i < len(texts):
-        j = max(i + 1, int(np.searchsorted(offsets, int(offsets[i]) + SLICE_BYTES, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(offsets, int(offsets[i]) + size, "right")) - 1)
         j = min(j, len(texts))
         yield Slice(i, data[offsets[i] : offsets[j]], (offsets[i : j + 1] - offsets[i]).astype(np.int64))
         i = j

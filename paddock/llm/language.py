@@ -20,6 +20,8 @@ from paddock.llm import hashing
 ORDERS = (1, 2, 3)
 N_BUCKETS = 1 << 15
 UNKNOWN = "und"
+# Texts taken at once. Their n-grams need over a hundred times as much memory.
+SLICE_BYTES = 1 << 18
 
 # Learning rate, its offset, and the elastic net: first the part that makes zeros, then the part that shrinks.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.002, 0.0001
@@ -77,7 +79,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n = np.zeros(N_BUCKETS, np.int64), 0
         for batch in batches:
-            for part in hashing.slices(batch.column(0)):
+            for part in hashing.slices(batch.column(0), SLICE_BYTES):
                 grams = ngrams(part)
                 for first in range(0, part.n, 512):
                     inside = (grams.doc >= first) & (grams.doc < first + 512) if part.n > 512 else slice(None)
@@ -197,7 +199,7 @@ def fit_languages(docs: DataFrame, sample_rows: int = 6000) -> LanguageModel | N
     def vectors(table: pa.Table) -> tuple[list, np.ndarray]:
         table = table.sort_by("drawn")
         texts = table.column("text").combine_chunks()
-        found = [v for part in hashing.slices(texts) for v in _vectors(part, idf)]
+        found = [v for part in hashing.slices(texts, SLICE_BYTES) for v in _vectors(part, idf)]
         return found, np.array([languages.index(lang) for lang in table.column("lang").to_pylist()])
 
     def train(table: pa.Table) -> pa.Table:
@@ -237,7 +239,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
         for batch in batches:
             languages = np.full(batch.num_rows, UNKNOWN, object)
             scores = np.zeros(batch.num_rows)
-            for part in hashing.slices(batch.column(place)) if model else ():
+            for part in hashing.slices(batch.column(place), SLICE_BYTES) if model else ():
                 found, letters = model.scores(part)
                 known = part.first + np.flatnonzero(letters)
                 languages[known] = np.array(model.languages, object)[found.argmax(1)[letters > 0]]

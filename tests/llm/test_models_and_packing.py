@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paddock.llm import resampling
+from paddock.llm import language, resampling
+from paddock.llm.hashing import slices
 from paddock.llm.language import fit_languages, identify_languages, is_held_out
 from paddock.llm.packing import best_cuts, pack_documents
 from paddock.llm.resampling import resample_documents
@@ -174,3 +177,13 @@ def test_cuts_are_the_best_ones():
         cuts = best_cuts(places, penalties, 10)
         cost = sum(10 - (b - a) + penalties[list(places).index(b)] for a, b in zip(cuts, cuts[1:]))
         assert cost == best[-1] and max(np.diff(cuts)) <= 10
+
+
+def test_language_scores_need_little_memory():
+    model = language.LanguageModel(["a", "b"], np.ones(language.N_BUCKETS), np.ones((language.N_BUCKETS, 2)), 1.0)
+    texts = pa.array(["made up words for this test " * 100] * 400)
+    tracemalloc.start()
+    n = sum(len(model.scores(part)[0]) for part in slices(texts, language.SLICE_BYTES))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 400 and peak < 64e6
