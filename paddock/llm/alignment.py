@@ -34,7 +34,7 @@ BLOCK_DOCS, BLOCK_ENTRIES, CHUNK_CHARS = 1 << PLACE_BITS, 4_000_000, 500_000
 MEASURES = "n_a long, n_b long, n_groups long, n_links long"
 
 
-def _byte_of_letter() -> dict[str, int]:
+def byte_of_letter() -> dict[str, int]:
     """The letters by which byte-level vocabulary files write bytes: printable ones as they are, others from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
@@ -48,7 +48,7 @@ class ByteLevelTokenizer:
         with open(path, encoding="utf-8") as file:
             model = json.load(file)
         special = {token["content"] for token in model["added_tokens"]}
-        letters = _byte_of_letter()
+        letters = byte_of_letter()
         ranks = {bytes(map(letters.__getitem__, t)): i for t, i in model["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.bytes = [b""] * (max(ranks.values()) + 1)

@@ -16,9 +16,12 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer
+
+from paddock.llm.alignment import byte_of_letter
 
 END_ID = 2
 # Cost of a cut in tokens of padding: after a sentence, and inside one.
@@ -26,7 +29,7 @@ SENTENCE_PENALTY, INNER_PENALTY = 16, 256
 # Without a sentence end for this many tokens, a cut inside the sentence is allowed.
 INNER_STEP = 256
 # Sequences planned at once, and words whose ids a Python worker remembers.
-BLOCK_SEQUENCES, REMEMBERED_WORDS = 256, 1_000_000
+BLOCK_SEQUENCES, REMEMBERED_WORDS = 256, 600_000
 # Marks that may follow a word; none of them starts a contraction.
 MARKS = ".,;:!?*$%&|#<>()[]\""
 
@@ -35,22 +38,28 @@ class WordTokenizer:
     """Token ids of whole texts, with the ids of words seen before taken from memory.
 
     Right for tokenizers whose pieces never cross white space and that ignore case, like the
-    word-end BPE files. Plain words in lower case skip the normalizer; the marks after a word are
-    pieces of their own.
+    word-end BPE files. Plain words in lower case skip the normalizer and go through a faster
+    encoder with the same vocabulary; the marks after a word are pieces of their own.
     """
 
     def __init__(self, path: str):
         self.full = Tokenizer.from_file(path)
-        self.plain = Tokenizer.from_file(path)
-        self.plain.normalizer = normalizers.Sequence([])
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         # Ids of the words in use, and of those in use before; words that stay in use move on.
         self.ids: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         vocabulary = self.full.get_vocab()
         self.ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word = np.zeros(len(self.ends_sentence), bool)
         for token, i in vocabulary.items():
             self.ends_sentence[i] = token.removesuffix("</w>").endswith((".", "!", "?"))
+            self.ends_word[i] = token.endswith("</w>")
+        # Ids follow the order of the merges. A line break, which no word holds, stands for the word's end.
+        letters = byte_of_letter()
+        ranks = {
+            bytes(map(letters.__getitem__, token.removesuffix("</w>"))) + b"\n" * token.endswith("</w>"): i
+            for token, i in self.full.get_vocab(with_added_tokens=False).items()
+        }
+        self.plain = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
 
     def _learn(self, words: set[bytes]) -> None:
         """Adds the ids of new words, and of their stems, so that ``the`` and ``the.`` are encoded once."""
@@ -71,13 +80,21 @@ class WordTokenizer:
                     whole.append(tail)
             else:
                 whole.append(text)
-        for tokenizer, texts in ((self.plain, list(plain)), (self.full, list(set(whole)))):
-            for start in range(0, len(texts), 10_000):
-                some = texts[start : start + 10_000]
-                encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-                self.ids.update((text.encode(), array("I", e.ids).tobytes()) for text, e in zip(some, encoded))
+        whole = list(set(whole))
+        for start in range(0, len(whole), 10_000):
+            some = whole[start : start + 10_000]
+            encoded = self.full.encode_batch_fast(some, add_special_tokens=False)
+            self.ids.update((text.encode(), array("I", e.ids).tobytes()) for text, e in zip(some, encoded))
+        if plain:
+            self._learn_plain(list(plain))
         self.ids.update((word, self.ids[stem] + (self.ids[tail] if tail else b"")) for word, (stem, tail) in parts.items())
 
+    def _learn_plain(self, words: list[str]) -> None:
+        ids = np.array(self.plain.encode_ordinary("\n".join(words) + "\n"), "<u4")
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        data = ids.tobytes()
+        self.ids.update((word.encode(), data[a:b]) for word, a, b in zip(words, [0, *ends], ends))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
         # A-Z become a-z in any surroundings; the case of other letters is the tokenizer's affair.

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paddock.llm import language, resampling
+from paddock.llm import language, packing, resampling
 from paddock.llm.hashing import slices
 from paddock.llm.language import fit_languages, identify_languages, is_held_out
 from paddock.llm.packing import best_cuts, pack_documents
@@ -187,3 +187,12 @@ def test_language_scores_need_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert n == 400 and peak < 64e6
+
+
+def test_words_get_the_ids_of_the_tokenizer_file():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Banana bananas, unbelievably ÉCLAIR éclairs!! don't x1y2 a_b", "straße ΣΟΦΟΣ слова 漢字かな ﬁn e\u0301t\u00e9", "zzzzzz" * 50, ""]
+    tokenizer = packing.WordTokenizer(path)
+    assert tokenizer.plain.name == "words"
+    ids = [np.frombuffer(found, "<u4").tolist() for found in tokenizer.encode(texts)]
+    assert ids == [Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids for text in texts]
