@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paddock.functions.names import category_label
 from paddock.functions.text import strip_text
 from paddock.schema import LINE_COLUMNS, MEASURES
+from paddock.session import tasks_for
 
 REPORT_LINE_KEY = ("saleyard", "report_date", "category", "weight_range", "sale_prefix")
 
@@ -31,8 +32,12 @@ def report_coverage(lines: DataFrame) -> DataFrame:
 
 
 def row_copies(lines: DataFrame) -> DataFrame:
-    """Distinct whole rows (NULL equal to NULL) with the number of times each occurs."""
-    return lines.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    """Distinct whole rows (NULL equal to NULL) with the number of times each occurs.
+
+    Lines are dealt over as many tasks as their number asks for, since a task holds all distinct rows of its share.
+    """
+    n_tasks = max(tasks_for(lines.count()), lines.sparkSession.sparkContext.defaultParallelism)
+    return lines.repartition(n_tasks, *REPORT_LINE_KEY).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:

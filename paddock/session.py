@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -25,6 +26,15 @@ RECOMMENDED_CONF = {
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+# A task of a shuffle of report lines takes about so many, some 250 MB in memory.
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(n_rows: int) -> int:
+    """How many tasks a shuffle of so many report lines needs, so that a task's share doesn't grow with the table."""
+    return max(1, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def build_session(master: str | None = None, app_name: str = "paddock", **conf: str) -> SparkSession:
     """A session with the recommended settings; ``conf`` overrides them."""
     builder = SparkSession.builder.appName(app_name)
