@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,22 +38,23 @@ def month_files(folder: str) -> dict[str, dict[str, int]]:
     return months
 
 
+def _most_files(files: dict[str, int], file_bytes: int) -> int:
+    return max(1, math.ceil(sum(files.values()) / file_bytes))
+
+
 def _has_too_many(files: dict[str, int], file_bytes: int) -> bool:
-    return len(files) > max(1, math.ceil(sum(files.values()) / file_bytes))
+    return len(files) > _most_files(files, file_bytes)
 
 
-def _write_merged(rows: DataFrame, n_files: dict[str, int], path: str) -> None:
-    """Writes each month into at most so many files, a report's lines in one of them."""
+def _write_merged(rows: DataFrame, n_files: dict[str, int], path: str, trimmed: bool) -> None:
+    """Writes each month into at most so many files, a report's lines in one of them. A task writes one file."""
     folder = F.concat(F.lit(f"{MONTH}="), F.coalesce(F.col(MONTH).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
-    share = F.create_map(*[F.lit(x) for month in n_files.items() for x in month])[folder]
-    (
-        rows.withColumn("share", F.pmod(F.xxhash64("saleyard", "report_date"), share))
-        .repartition(sum(n_files.values()), MONTH, "share")
-        .sortWithinPartitions(MONTH, "saleyard", "report_date")
-        .drop("share")
-        .write.partitionBy(MONTH)
-        .parquet(path)
-    )
+    first = dict(zip(n_files, accumulate(n_files.values(), initial=0)))
+    by_month = lambda numbers: F.create_map(*[F.lit(x) for month in numbers.items() for x in month])[folder]
+    file = by_month(first) + F.pmod(F.xxhash64("saleyard", "report_date"), by_month(n_files))
+    dealt = rows.repartitionById(sum(n_files.values()), file.cast("int"))
+    dealt = with_trimmed_yard(dealt) if trimmed else dealt
+    dealt.sortWithinPartitions(MONTH, "saleyard", "report_date").write.partitionBy(MONTH).parquet(path)
 
 
 def _move_in_order(moves: DataFrame) -> None:
@@ -103,16 +105,17 @@ def compact_lines(spark: SparkSession, table_path: str, file_bytes: int = FILE_B
         return []
     trimmed = keeps_trimmed_yards(spark, table_path)
     own = f"{table_path}/{MERGES}/{uuid.uuid4().hex[:12]}"
-    # Merged files come out smaller, so months start with half as many as allowed, and those that still have too many are merged again.
-    n_files = {month: max(1, sum(files.values()) // (2 * file_bytes)) for month, files in old.items()}
+    # A task's share is one file, so months start with as many as their old size allows. Merged files may come out smaller;
+    # months that have too many then are merged again.
+    n_files = {month: _most_files(files, file_bytes) for month, files in old.items()}
     merged: dict[str, tuple[str, dict[str, int]]] = {}
     for attempt in range(64):
         paths = [f"{table_path}/{month}/{name}" for month in n_files for name in old[month]]
         rows = spark.read.schema(STORED_LINES).option("basePath", table_path).parquet(*paths)
-        _write_merged(with_trimmed_yard(rows) if trimmed else rows, n_files, f"{own}/copy-{attempt}")
+        _write_merged(rows, n_files, f"{own}/copy-{attempt}", trimmed)
         copies = month_files(f"{own}/copy-{attempt}")
         merged |= {month: (f"copy-{attempt}", copies[month]) for month in n_files}
-        n_files = {month: max(1, n // 2) for month, n in n_files.items() if _has_too_many(copies[month], file_bytes)}
+        n_files = {month: _most_files(copies[month], file_bytes) for month in n_files if _has_too_many(copies[month], file_bytes)}
         if not n_files:
             break
     note = [{"month": month, "name": name, "copy": None} for month, files in old.items() for name in files]
@@ -127,5 +130,5 @@ def compact_lines(spark: SparkSession, table_path: str, file_bytes: int = FILE_B
 
 def lines_with_files(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored lines, each with the file that holds it: month folder and name."""
-    file = F.regexp_extract("_metadata.file_path", "[^/]+/[^/]+$", 0).alias("file")
+    file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
     return spark.read.schema(STORED_LINES).parquet(table_path).select(*LINE_COLUMNS, file)
