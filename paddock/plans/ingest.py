@@ -53,13 +53,18 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.redelivered_files(Warehouse(spark, data_dir).report_files())
 
 
+def all_lines(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The rows of stored and new lines together, repeated ones too."""
+    return stored.select(*LINE_COLUMNS).unionByName(new_lines.select(*LINE_COLUMNS))
+
+
 def merge_lines(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The distinct rows of stored and new lines together.
 
     ``distinct`` runs as a partial aggregate before the shuffle, so repeated rows (a report
     delivered many times) collapse where they are read, not in one task.
     """
-    return stored.select(*LINE_COLUMNS).unionByName(new_lines.select(*LINE_COLUMNS)).distinct()
+    return all_lines(stored, new_lines).distinct()
 
 
 def ingest_files(

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from paddock.functions.text import strip_text
 from paddock.operators import metrics, parse, selection
 from paddock.operators.selection import DashboardView
-from paddock.plans.ingest import merge_lines
-from paddock.schema import DIMENSIONS, LINE_COLUMNS, MONTH, REPORT_KEY
+from paddock.plans.ingest import all_lines
+from paddock.schema import DIMENSIONS, LINE_COLUMNS, MONTH, REPORT_KEY, TRIMMED_YARD
 from paddock.session import fresh_work_dir
 from paddock.sources.inbox import open_path
-from paddock.sources.sinks import with_report_month
+from paddock.sources.sinks import in_date_order, with_report_month, with_trimmed_yard
 from paddock.sources.tables import Warehouse
 
 KEYS = REPORT_KEY + DIMENSIONS
@@ -36,11 +36,16 @@ def _renewals(path: str) -> dict[int, bool]:
     return {int(f.base_name.removeprefix("renewal=")): d.is_file for f, d in zip(folders, done)}
 
 
-def store_totals(lines: DataFrame, path: str) -> None:
-    """Adds a renewal with the totals of these lines, each distinct whole row counted once. They must be all lines of their reports."""
-    totals = metrics.price_totals(selection.normalize_lines(lines.select(*LINE_COLUMNS).distinct()), KEYS)
+def line_totals(lines: DataFrame, n_rows: int) -> DataFrame:
+    """The totals of these lines, about ``n_rows``, each distinct whole row counted once. The lines are shuffled once."""
+    rows = in_date_order(with_trimmed_yard(lines.select(*LINE_COLUMNS)), n_rows, TRIMMED_YARD).distinct()
+    return metrics.price_totals(selection.normalize_lines(rows), KEYS)
+
+
+def store_totals(lines: DataFrame, path: str, n_rows: int) -> None:
+    """Adds a renewal with the totals of these lines, about ``n_rows``. They must be all lines of their reports."""
     number = max(_renewals(path), default=-1) + 1
-    clustered = with_report_month(totals).hint("rebalance", MONTH).sortWithinPartitions(MONTH, "saleyard", "report_date")
+    clustered = with_report_month(line_totals(lines, n_rows)).sortWithinPartitions(MONTH, "saleyard", "report_date")
     clustered.write.partitionBy(MONTH).parquet(f"{path}/renewal={number}")
 
 
@@ -69,7 +74,9 @@ def renew_totals(new_lines: DataFrame, stored_lines: DataFrame, path: str) -> No
     if MONTH in stored_lines.columns:
         within &= F.col(MONTH).between(span["first"].replace(day=1), span["last"])
     same_report = (strip_text("saleyard") == F.col("yard")) & (F.col("report_date") == F.col("day"))
-    store_totals(merge_lines(stored_lines.where(within).join(reports, same_report, "left_semi"), new_lines), path)
+    # Most reports are stored with about as many lines as they are delivered with.
+    lines = all_lines(stored_lines.where(within).join(reports, same_report, "left_semi"), new_lines)
+    store_totals(lines, path, 2 * new_lines.count())
 
 
 def refresh_price_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,7 +88,7 @@ def refresh_price_totals(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or fresh_work_dir(spark, "totals")
     path = f"{out_dir}/price_totals"
     if not any(_renewals(path).values()):
-        store_totals(wh.price_lines(), path)
+        store_totals(wh.price_lines(), path, wh.price_lines().count())
     staged = f"{fresh_work_dir(spark, 'totals-staged')}/lines"
     parse.report_lines(wh.report_files()).write.parquet(staged)
     renew_totals(spark.read.parquet(staged), wh.price_lines(with_month=True), path)

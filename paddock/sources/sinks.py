@@ -11,7 +11,8 @@ from paddock.functions.dates import format_report_date, parse_label_date
 from paddock.functions.names import category_label
 from paddock.functions.text import blank_to_null, dimension_text
 from paddock.functions.values import parse_measure
-from paddock.schema import CSV_HEADERS, LINE_COLUMNS, MONTH, TRIMMED_YARD
+from paddock.schema import CSV_HEADERS, DIMENSIONS, LINE_COLUMNS, MONTH, TRIMMED_YARD
+from paddock.session import tasks_for
 
 CSV_FORMAT = {"header": True, "quote": '"', "escape": '"'}
 CSV_FILE_ROWS = 1_000_000
@@ -59,6 +60,26 @@ def write_sale_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> No
     )
 
 
+def in_date_order(lines: DataFrame, n_rows: int, yard: str = "saleyard") -> DataFrame:
+    """Deals about ``n_rows`` lines over tasks by date, yard and dimensions.
+
+    Equal rows meet in one task, as do most lines of a report, and a task has few months. So rows can be made distinct,
+    summed by report and written by month without being shuffled again.
+    """
+    return lines.repartitionByRange(tasks_for(n_rows), "report_date", yard, *DIMENSIONS)
+
+
+def distinct_lines(lines: DataFrame, n_rows: int) -> DataFrame:
+    """One copy of each whole row of these lines, about ``n_rows``, which are shuffled once."""
+    return in_date_order(lines.select(*LINE_COLUMNS), n_rows).distinct()
+
+
+def write_distinct_lines(lines: DataFrame, path: str, n_rows: int) -> None:
+    """Store one copy of each whole row in place of the table at ``path``, laid out as by :func:`write_sale_lines`."""
+    rows = with_trimmed_yard(with_report_month(distinct_lines(lines, n_rows))).sortWithinPartitions(MONTH, "saleyard", "report_date")
+    rows.write.mode("overwrite").partitionBy(MONTH).parquet(path)
+
+
 def write_by_category(lines: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """One output folder per non-null category, split on the full value, in one pass.
 
