@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions.text import strip_text
 from paddock.operators import parse
-from paddock.schema import LINE_COLUMNS
-from paddock.session import fresh_work_dir
+from paddock.schema import LINE_COLUMNS, REPORT_KEY
+from paddock.session import fresh_work_dir, tasks_for
 from paddock.sources.tables import Warehouse
 
 
@@ -28,19 +28,23 @@ def line_versions(stored: DataFrame, delivered: DataFrame, files: DataFrame) ->
         .withColumn("version", F.row_number().over(report))
         .withColumn("next_at", F.lead("modified_at").over(report))
     )
-    first = versions.where("version = 1").select("saleyard", "report_date", F.col("modified_at").alias("next_at"))
-    # A report's stored lines come before its first delivery.
-    stored = stored.withColumn("saleyard", strip_text("saleyard")).join(first, ["saleyard", "report_date"], "left")
-    stored = stored.select(*LINE_COLUMNS, F.lit(0).alias("version"), F.lit(None).cast("timestamp").alias("at"), "next_at")
+    first = versions.where("version = 1").select("saleyard", "report_date", F.col("modified_at").alias("first_at"))
+    no_time = F.lit(None).cast("timestamp")
+    before = stored.withColumn("saleyard", strip_text("saleyard"))
+    before = before.select(*LINE_COLUMNS, F.lit(0).alias("version"), no_time.alias("at"), no_time.alias("next_at"))
     later = delivered.join(versions.select("path", "version", F.col("modified_at").alias("at"), "next_at"), "path")
-    held = stored.unionByName(later.select(*LINE_COLUMNS, "version", "at", "next_at")).distinct()
+    held = before.unionByName(later.select(*LINE_COLUMNS, "version", "at", "next_at"))
+    # Lines are shuffled once, by report; the steps from here on need no other order.
+    held = held.repartition(tasks_for(stored.count() + delivered.count()), *REPORT_KEY).distinct()
     # Versions that follow each other keep the same distance to the line's own count.
     run = F.col("version") - F.row_number().over(Window.partitionBy(*LINE_COLUMNS).orderBy("version"))
     return (
         held.withColumn("run", run)
         .groupBy(*LINE_COLUMNS, "run")
-        .agg(F.min_by("at", "version").alias("valid_from"), F.max_by("next_at", "version").alias("valid_to"))
-        .drop("run")
+        .agg(F.min_by("at", "version").alias("valid_from"), F.max_by("next_at", "version").alias("valid_to"), F.max("version").alias("last"))
+        # A report's stored lines come before its first delivery.
+        .join(first, list(REPORT_KEY), "left")
+        .select(*LINE_COLUMNS, "valid_from", F.when(F.col("last") == 0, F.col("first_at")).otherwise(F.col("valid_to")).alias("valid_to"))
     )
 
 
