@@ -18,7 +18,7 @@ from paddock.schema import LINE_COLUMNS, SALE_LINES
 from paddock.session import fresh_work_dir
 from paddock.sources.compaction import finish_merges
 from paddock.sources.inbox import move_files, read_inbox
-from paddock.sources.sinks import write_by_category, write_sale_lines
+from paddock.sources.sinks import write_by_category, write_distinct_lines, write_sale_lines
 from paddock.sources.tables import Warehouse
 from paddock.streaming.ingest import append_new_rows
 
@@ -94,7 +94,7 @@ def ingest_files(
             archive(staged.select("path").distinct())
         return stored.select(*LINE_COLUMNS)
     table = f"{out_dir}/price_lines.parquet"
-    write_sale_lines(merge_lines(stored, lines), table)
+    write_distinct_lines(all_lines(stored, lines), table, stored.count() + lines.count())
     written = spark.read.parquet(table).select(*LINE_COLUMNS)
     write_by_category(written, f"{out_dir}/by_category").write.mode("overwrite").parquet(
         f"{out_dir}/category_labels"
