@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.schema import FAVOURITES, FETCH_LEDGER, LINE_COLUMNS, SALE_LINES
 from paddock.session import fresh_work_dir
-from paddock.sources.sinks import read_csv_table, write_csv_table, write_sale_lines
+from paddock.sources.sinks import read_csv_table, write_csv_table, write_distinct_lines
 from paddock.sources.tables import Warehouse
 
 # The line file's records, with the date as the text written.
@@ -34,7 +34,8 @@ def import_csv_store(spark: SparkSession, lines_csv: str, ledger_csv: str, favou
     counts as empty. Returns the loaded lines.
     """
     table = f"{out_dir}/price_lines.parquet"
-    write_sale_lines(read_csv_table(spark, lines_csv, SALE_LINES).distinct(), table)
+    lines = read_csv_table(spark, lines_csv, SALE_LINES)
+    write_distinct_lines(lines, table, lines.count())
     read_csv_table(spark, ledger_csv, FETCH_LEDGER).write.mode("overwrite").parquet(f"{out_dir}/fetch_ledger.parquet")
     favourites = read_csv_table(spark, favourites_csv, FAVOURITES, row_number="row_no")
     favourites.write.mode("overwrite").parquet(f"{out_dir}/favourites.parquet")
