@@ -18,7 +18,7 @@ from paddock.schema import LINE_COLUMNS, SALE_LINES
 from paddock.session import fresh_work_dir
 from paddock.sources.compaction import finish_merges
 from paddock.sources.inbox import move_files, read_inbox
-from paddock.sources.sinks import write_by_category, write_distinct_lines, write_sale_lines
+from paddock.sources.sinks import write_by_category, write_distinct_lines
 from paddock.sources.tables import Warehouse
 from paddock.streaming.ingest import append_new_rows
 
@@ -144,7 +144,8 @@ def replace_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     same_report = (strip_text("saleyard") == F.col("yard")) & (F.col("report_date") == F.col("date"))
     others = wh.price_lines().join(reports, same_report, "left_anti")
     table = f"{out_dir}/price_lines.parquet"
-    write_sale_lines(merge_lines(others, lines.join(latest.select("path"), "path", "left_semi")), table)
+    newest = lines.join(latest.select("path"), "path", "left_semi")
+    write_distinct_lines(all_lines(others, newest), table, wh.price_lines().count() + lines.count())
     return spark.read.parquet(table).select(*LINE_COLUMNS)
 
 
