@@ -17,7 +17,7 @@ from paddock.operators import parse
 from paddock.schema import LINE_COLUMNS, MONTH, REPORT_FILES, STORED_LINES
 from paddock.sources.compaction import finish_merges
 from paddock.sources.inbox import move_files
-from paddock.sources.sinks import write_sale_lines
+from paddock.sources.sinks import write_distinct_lines, write_sale_lines
 from paddock.streaming.inbox_source import InboxSource
 
 # Seconds between two looks at the inbox while a query keeps running.
@@ -26,7 +26,7 @@ INTERVAL = 60
 
 def init_table(lines: DataFrame, table_path: str) -> None:
     """Create the stored table from existing lines, one copy of each whole row."""
-    write_sale_lines(lines.select(*LINE_COLUMNS).distinct(), table_path)
+    write_distinct_lines(lines, table_path, lines.count())
 
 
 def missing_rows(batch_lines: DataFrame, table_path: str) -> DataFrame:
