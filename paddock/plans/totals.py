@@ -38,7 +38,7 @@ def _renewals(path: str) -> dict[int, bool]:
 
 def line_totals(lines: DataFrame, n_rows: int) -> DataFrame:
     """The totals of these lines, about ``n_rows``, each distinct whole row counted once. The lines are shuffled once."""
-    rows = in_date_order(with_trimmed_yard(lines.select(*LINE_COLUMNS)), n_rows, TRIMMED_YARD).distinct()
+    rows = in_date_order(with_trimmed_yard(lines.select(*LINE_COLUMNS)), n_rows, (TRIMMED_YARD,)).distinct()
     return metrics.price_totals(selection.normalize_lines(rows), KEYS)
 
 

@@ -60,13 +60,13 @@ def write_sale_lines(lines: DataFrame, path: str, mode: str = "overwrite") -> No
     )
 
 
-def in_date_order(lines: DataFrame, n_rows: int, yard: str = "saleyard") -> DataFrame:
-    """Deals about ``n_rows`` lines over tasks by date, yard and dimensions.
+def in_date_order(lines: DataFrame, n_rows: int, by: tuple[str, ...] = ("saleyard", *DIMENSIONS)) -> DataFrame:
+    """Deals about ``n_rows`` lines over tasks by date, then by the columns ``by``.
 
     Equal rows meet in one task, as do most lines of a report, and a task has few months. So rows can be made distinct,
     summed by report and written by month without being shuffled again.
     """
-    return lines.repartitionByRange(tasks_for(n_rows), "report_date", yard, *DIMENSIONS)
+    return lines.repartitionByRange(tasks_for(n_rows), "report_date", *by)
 
 
 def distinct_lines(lines: DataFrame, n_rows: int) -> DataFrame:
