@@ -21,7 +21,7 @@ ORDERS = (1, 2, 3)
 N_BUCKETS = 1 << 15
 UNKNOWN = "und"
 # Texts taken at once. Their n-grams need over a hundred times as much memory.
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 16
 
 # Learning rate, its offset, and the elastic net: first the part that makes zeros, then the part that shrinks.
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.002, 0.0001
@@ -237,16 +237,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            languages = np.full(batch.num_rows, UNKNOWN, object)
-            scores = np.zeros(batch.num_rows)
-            for part in hashing.slices(batch.column(place), SLICE_BYTES) if model else ():
-                found, letters = model.scores(part)
-                known = part.first + np.flatnonzero(letters)
-                languages[known] = np.array(model.languages, object)[found.argmax(1)[letters > 0]]
-                scores[known] = found.max(1)[letters > 0]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(languages, pa.string()), pa.array(scores)], [*batch.schema.names, "lang_pred", "score"]
-            )
+            for part in hashing.slices(batch.column(place), SLICE_BYTES):
+                languages = np.full(part.n, UNKNOWN, object)
+                scores = np.zeros(part.n)
+                if model:
+                    found, letters = model.scores(part)
+                    known = letters > 0
+                    languages[known] = np.array(model.languages, object)[found.argmax(1)[known]]
+                    scores[known] = found.max(1)[known]
+                rows = batch.slice(part.first, part.n)
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, pa.array(languages, pa.string()), pa.array(scores)], [*rows.schema.names, "lang_pred", "score"]
+                )
 
     schema = docs.limit(0).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     for field in schema:

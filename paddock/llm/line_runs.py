@@ -132,15 +132,15 @@ def drop_repeated_lines(
     )
     rows, columns = set_aside(docs)
     split = rows.withColumn("lines", F.split(F.coalesce(F.col("text"), F.lit("")), "\n"))
-    marked = split.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").withColumn(
-        "hashes", F.when(F.col("repeated").isNotNull(), F.transform("lines", lambda line: key_hash(line_key(line))))
-    )
+    marked = split.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+    # Each line carries its own hash: a caller's filter on the text may copy this expression, which must not hash all lines for each line.
+    hashed = F.transform("lines", lambda line: F.struct(line.alias("line"), key_hash(line_key(line)).alias("hash")))
 
-    def stays(line: Column, i: Column) -> Column:
-        own = F.get("hashes", i)
+    def stays(line: Column) -> Column:
+        own = line["hash"]
         return ~F.coalesce(F.array_contains(F.element_at("repeated", _group(own["h1"])), own), F.lit(False))
 
-    kept = F.when(F.col("repeated").isNotNull(), F.filter("lines", stays)).otherwise(F.col("lines"))
+    kept = F.when(F.col("repeated").isNotNull(), F.filter(hashed, stays)["line"]).otherwise(F.col("lines"))
     n_lines = F.size("lines").cast("long")
     done = marked.withColumn("kept", kept).select(
         *[c for c in rows.columns if c != "text"],

@@ -134,7 +134,8 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, fine: DataFrame, shingle:
     id_type = texts.schema["doc_id"].dataType.simpleString()
     side = lambda table, name, value: table.select(F.col("doc_id").alias(name), F.col(value).alias(f"{value}_{name}"))
     sketch_pairs = pairs.join(side(fine, "a", "sketch"), "a").join(side(fine, "b", "sketch"), "b")
-    compared = sketch_pairs.mapInArrow(compare, f"a {id_type}, b {id_type}, sure boolean").checkpoint()
+    compared = sketch_pairs.mapInArrow(compare, f"a {id_type}, b {id_type}, sure boolean")
+    compared = write_step(compared, fresh_work_dir(texts.sparkSession, "compared-pairs"))
     text_pairs = compared.where("not sure").join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
     verified = text_pairs.mapInArrow(verify, f"a {id_type}, b {id_type}")
     return compared.where("sure").select("a", "b").union(verified).distinct()

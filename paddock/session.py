@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
 
 # With it, Spark removes an action's shuffle files when the action ends, not when the driver next collects garbage.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What Python functions are handed at once. Spark and the worker each hold a few such batches per task.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+STEP_CONF = {FREE_SHUFFLES: "true", BATCH_BYTES: "4m"}
 
 
 # A task of a shuffle of report lines takes about so many, some 250 MB in memory.
@@ -72,10 +75,12 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
 def write_step(table: DataFrame, path: str) -> DataFrame:
     """Writes a table that later steps start from, frees the shuffles that led to it, and reads it back."""
     spark = table.sparkSession
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in STEP_CONF}
+    for key, value in STEP_CONF.items():
+        spark.conf.set(key, value)
     try:
         table.write.parquet(path)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return spark.read.schema(table.schema).parquet(path)

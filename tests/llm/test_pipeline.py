@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import corpus_pipeline
 import pytest
 from paddock.llm.line_runs import drop_repeated_lines
@@ -17,6 +19,16 @@ def test_one_copy_of_a_repeated_text_stays(spark):
     assert [i for i in range(12) if footer in left[i]] == [0]
 
 
+def test_repeated_lines_of_long_documents_take_time_in_proportion(spark):
+    text = "\n".join(f"line {i}" for i in range(4_000))
+    docs = documents(spark, [f"{text}\nonly {i}" for i in range(12)])
+    began = time.monotonic()
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {0: f"{text}\nonly 0"} | {i: f"only {i}" for i in range(1, 12)}
+    # A few seconds; hashing every line anew for each line takes minutes.
+    assert time.monotonic() - began < 30
+
+
 def test_documents_without_any_language_label_stay(spark):
     docs = documents(spark, [prose(1, 30), "Привет", "12 34", "!?", "", None])
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {0, 1}
